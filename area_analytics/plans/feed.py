@@ -5,13 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from area_analytics.layout import MEASURE_LAYOUT
 from area_analytics.operators import quality, reconcile, revisions
 from area_analytics.operators.cleaning import clean_areas
 from area_analytics.operators.ranking import top_density
 from area_analytics.plans.common import counties, states, tracts
 from area_analytics.plans.sql import cleaned_sql, int32_sql
 
-_LATEST_TRACTS = (
+# The latest row of each tract; rows equal in (CensusTract, UpdatedAt) are copies.
+LATEST_TRACTS_SQL = (
     "SELECT * FROM tracts QUALIFY row_number() OVER "
     "(PARTITION BY CensusTract ORDER BY UpdatedAt DESC) = 1"
 )
@@ -47,7 +49,7 @@ def top_density_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_DENSITY_CURRENT_SQL = (
-    f"WITH tracts AS ({_LATEST_TRACTS}), t AS ({cleaned_sql('tracts', 'CensusTract')}) "
+    f"WITH tracts AS ({LATEST_TRACTS_SQL}), t AS ({cleaned_sql('tracts', 'CensusTract')}) "
     "SELECT State, CAST(SUM(TotalPop) AS BIGINT) AS TotalPopulation, COUNT(*) AS NumberOfTracts, "
     "CAST(SUM(TotalPop) AS DOUBLE) / COUNT(*) AS AvgPopulationPerTract FROM t GROUP BY State "
     "ORDER BY AvgPopulationPerTract DESC NULLS LAST, State LIMIT 10"
@@ -60,7 +62,7 @@ def orphan_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORPHAN_TRACTS_SQL = (
-    f"SELECT CensusTract, CensusTract // 100000 AS CountyId, State, County FROM ({_LATEST_TRACTS}) "
+    f"SELECT CensusTract, CensusTract // 100000 AS CountyId, State, County FROM ({LATEST_TRACTS_SQL}) "
     "WHERE CensusTract // 100000 NOT IN (SELECT CensusId FROM counties)"
 )
 
@@ -71,7 +73,7 @@ def county_tract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 COUNTY_TRACT_RECONCILIATION_SQL = (
-    f"WITH cur AS ({_LATEST_TRACTS}), "
+    f"WITH cur AS ({LATEST_TRACTS_SQL}), "
     f"per AS (SELECT CensusTract // 100000 AS CensusId, CAST(SUM({int32_sql()}) AS BIGINT) AS TractSum, "
     "COUNT(*) AS Tracts FROM cur GROUP BY 1), "
     f"cp AS (SELECT CensusId, {int32_sql()} AS CountyPop FROM counties) "
@@ -116,3 +118,20 @@ TOTALPOP_PARSE_FAILURES_SQL = (
     "SELECT 'tracts' AS Source, TotalPop FROM tracts) a "
     f"WHERE TotalPop IS NOT NULL AND ({int32_sql()}) IS NULL GROUP BY Source, TotalPop"
 )
+
+
+def _null_profile_sql(table: str, id_column: str) -> str:
+    columns = [(id_column, "bigint"), *MEASURE_LAYOUT, ("UpdatedAt", "timestamp")]
+    parts = [
+        f"SELECT '{table}' AS TableName, '{name}' AS ColumnName, COUNT(*) AS Rows, "
+        f"COUNT(*) FILTER (WHERE {name} IS NULL) AS Nulls, "
+        + (f"COUNT(*) FILTER (WHERE isnan({name})) AS NaNs " if kind == "double" else "0 AS NaNs ")
+        + f"FROM {table}"
+        for name, kind in columns
+    ]
+    return " UNION ALL ".join(parts)
+
+
+NULL_PROFILE_SQL = (
+    _null_profile_sql("counties", "CensusId") + " UNION ALL " + _null_profile_sql("tracts", "CensusTract")
+)

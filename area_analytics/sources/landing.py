@@ -33,6 +33,7 @@ from area_analytics.functions import (
     strip_line_marks,
 )
 from area_analytics.layout import ID_COLUMNS, INTEGER_COLUMNS, TEXT_COLUMNS, column_type, file_layout
+from area_analytics.operators.cleaning import clean_areas
 
 DATA_STATUSES = ("good", "field_count", "bad_value")
 BAD_STATUSES = ("field_count", "bad_value")
@@ -59,37 +60,34 @@ def _value_ok(name: Column, value: Column) -> Column:
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every line with its file's header, its fields and its status.
 
-    Columns: ``FileName, LineNo, LineId, Text, Kind, Names, Values, Status`` where ``Text`` is
-    the line without byte-order mark and trailing carriage return, ``Names`` the header's column
-    names and ``Values`` the line's fields with null tokens turned into nulls.
+    Columns: ``FileName, LineNo, LineId, Text, Kind, Names, Fields, Values, Status`` where
+    ``Text`` is the line without byte-order mark and trailing carriage return, ``Names`` the
+    header's column names, ``Fields`` the line's field texts and ``Values`` the same fields with
+    null tokens turned into nulls.
+
+    ``headers`` (from :func:`file_headers`) may come from elsewhere, for instance from earlier
+    micro-batches of a stream; by default they are taken from ``lines`` itself.
     """
-    text = strip_line_marks("Line")
-    base = lines.select("FileName", "LineNo", "LineId", text.alias("Text"))
-    headers = (
-        base.where(F.col("LineNo") == 1)
-        .select(
-            "FileName",
-            F.col("Text").alias("HeaderText"),
-            split_csv_line("Text").alias("Names"),
-        )
-        .withColumn("Kind", _kind_of(F.col("Names")))
-    )
-    fields = split_csv_line("Text")
+    base = lines.select(
+        "FileName", "LineNo", "LineId", strip_line_marks("Line").alias("Text")
+    ).withColumn("Fields", split_csv_line("Text"))
+    if headers is None:
+        headers = file_headers(lines)
     joined = base.join(headers, "FileName", "left")
-    values = F.transform(fields, null_if_token)
-    indexed = F.arrays_zip(F.col("Names").alias("n"), values.alias("v"))
+    values = F.transform(F.col("Fields"), null_if_token)
     ids_ok = is_integer_text(F.get(values, 0))
     rest_ok = F.forall(
-        F.slice(indexed, 2, 1_000_000), lambda x: _value_ok(x["n"], x["v"])
+        F.slice(F.arrays_zip(F.col("Names").alias("n"), values.alias("v")), 2, 1_000_000),
+        lambda x: _value_ok(x["n"], x["v"]),
     )
     status = (
         F.when(F.col("LineNo") == 1, F.lit("header"))
         .when(F.col("Text").rlike(r"^\s*$"), F.lit("blank"))
         .when(F.col("Text") == F.col("HeaderText"), F.lit("repeat_header"))
-        .when(F.size(fields) != F.coalesce(F.size("Names"), F.lit(0)), F.lit("field_count"))
+        .when(F.size("Fields") != F.coalesce(F.size("Names"), F.lit(0)), F.lit("field_count"))
         .when(F.col("Kind").isNull() | ~ids_ok | ~rest_ok, F.lit("bad_value"))
         .otherwise(F.lit("good"))
     )
@@ -100,11 +98,22 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "Text",
         "Kind",
         "Names",
+        "Fields",
         values.alias("Values"),
         status.alias("Status"),
     )
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file whose line 1 is present: ``FileName, HeaderText, Names, Kind``."""
+    return (
+        lines.where(F.col("LineNo") == 1)
+        .select("FileName", strip_line_marks("Line").alias("HeaderText"))
+        .withColumn("Names", split_csv_line("HeaderText"))
+        .withColumn("Kind", _kind_of(F.col("Names")))
+    )
+
+
 def field(name: str) -> Column:
     """The value of header column ``name`` in a classified line (null when absent)."""
     return F.get(F.col("Values"), F.array_position(F.col("Names"), name).cast("int") - 1)
@@ -149,3 +158,70 @@ def typed_rows(classified: DataFrame, kind: str) -> DataFrame:
     return classified.where(
         (F.col("Status") == "good") & (F.col("Kind") == kind)
     ).select("FileName", "LineNo", *cols)
+
+
+def clean_typed_rows(classified: DataFrame, kind: str) -> DataFrame:
+    """Typed rows of one kind after the load's cleaning: complete rows, ``TotalPop`` as int.
+
+    ``FileName`` and ``LineNo`` trace each row to its line; they are never null, so cleaning
+    looks at the file's own columns only.
+    """
+    return clean_areas(typed_rows(classified, kind))
+
+
+def infer_types(classified: DataFrame) -> DataFrame:
+    """``Kind, Position, Name, Type``: the type each header column implies over its data lines.
+
+    Uses every data line whose field count equals its header's. Only an empty field is missing
+    here, so a token such as ``NA`` makes its column text. Over the present values the type is
+    ``int`` if all are whole numbers within 32 bits, ``bigint`` within 64 bits, ``double`` if all
+    are decimal numbers, else ``string``; a column with no present value is ``string``.
+
+    Fields are exploded next to their position and reduced with a map-side partial aggregate, so
+    only one row per kind and column leaves each task.
+    """
+    data = classified.where(
+        F.col("Status").isin("good", "bad_value") & F.col("Kind").isNotNull()
+    ).select(
+        "Kind",
+        F.posexplode(F.arrays_zip(F.col("Names").alias("n"), F.col("Fields").alias("v"))).alias(
+            "i", "f"
+        ),
+    )
+    value = F.col("f.v")
+    present = value != ""
+
+    def share(check: Column) -> Column:
+        return F.count(F.when(present & check, True))
+
+    per_column = data.groupBy("Kind", (F.col("i") + 1).cast("int").alias("Position")).agg(
+        F.min("f.n").alias("Name"),
+        F.count(F.when(present, True)).alias("present"),
+        share(is_integer_text(value, 32)).alias("int32"),
+        share(is_integer_text(value, 64)).alias("int64"),
+        share(is_decimal_text(value)).alias("decimal"),
+    )
+    kind_of_type = (
+        F.when(F.col("present") == 0, F.lit("string"))
+        .when(F.col("int32") == F.col("present"), F.lit("int"))
+        .when(F.col("int64") == F.col("present"), F.lit("bigint"))
+        .when(F.col("decimal") == F.col("present"), F.lit("double"))
+        .otherwise(F.lit("string"))
+    )
+    return per_column.select("Kind", "Position", "Name", kind_of_type.alias("Type"))
+
+
+def audit_by_file(classified: DataFrame) -> DataFrame:
+    """``FileName, Kind, DataLines, GoodRows, BadLines, CleanRows`` per delivered file.
+
+    Data lines are neither blank nor a header; good rows load; bad lines are quarantined; clean
+    rows are good rows with every field present. One pass with a map-side partial aggregate.
+    """
+    status = F.col("Status")
+    return classified.groupBy("FileName").agg(
+        F.max("Kind").alias("Kind"),
+        F.count(F.when(status.isin(*DATA_STATUSES), True)).alias("DataLines"),
+        F.count(F.when(status == "good", True)).alias("GoodRows"),
+        F.count(F.when(status.isin(*BAD_STATUSES), True)).alias("BadLines"),
+        F.count(F.when((status == "good") & complete(classified), True)).alias("CleanRows"),
+    )

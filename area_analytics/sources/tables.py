@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 AREA_TABLES = ("states", "counties", "tracts", "landing_lines")
 
@@ -12,6 +14,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def as_instants(df: DataFrame) -> DataFrame:
+    """Timestamps stored without a time zone, which hold UTC times, as ``timestamp`` instants.
+
+    The wall-clock value is moved from UTC to the session's zone and then read in that zone, so
+    the instant is right whatever the session time zone is. Other columns are untouched.
+    """
+    cols = [
+        F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col(f.name))
+        .cast("timestamp")
+        .alias(f.name)
+        if isinstance(f.dataType, TimestampNTZType)
+        else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; columns are pruned and filters pushed at the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return as_instants(spark.read.parquet(table_path(data_dir, name)))
