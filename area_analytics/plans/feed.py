@@ -36,7 +36,7 @@ TRACT_REVISION_COUNTS_SQL = (
     "WITH v AS (SELECT CensusTract, UpdatedAt, COUNT(*) AS copies, any_value(State) AS State "
     "FROM tracts GROUP BY CensusTract, UpdatedAt), "
     "p AS (SELECT CensusTract, COUNT(*) > 1 AS revised, SUM(copies - 1) AS repeats, "
-    "arg_max(State, UpdatedAt) AS State FROM v GROUP BY CensusTract) "
+    "arg_max_null(State, UpdatedAt) AS State FROM v GROUP BY CensusTract) "
     "SELECT State, COUNT(*) AS Tracts, COUNT(*) FILTER (WHERE revised) AS Revised, "
     "CAST(SUM(repeats) AS BIGINT) AS Repeats FROM p GROUP BY State"
 )
