@@ -1,10 +1,9 @@
 """Joins of tracts and counties.
 
 The join on state alone pairs each tract row with every county row of its state, so its output
-grows as the product of the two sides within a state. It is written as a plain equi-join on
-pre-projected columns; with few distinct states one state can hold a large share of both sides,
-and adaptive execution splits such a partition on both sides (skew join) so no single task
-produces one state's pairs alone. The top-k of that join never forms the pairs at all (see
+grows as the product of the two sides within a state. With few distinct states one state can
+hold a large share of both sides; ``join_on_state`` either broadcasts a county side of checked
+size or salts the join, so no single task produces one state's pairs alone. The top-k of that join never forms the pairs at all (see
 ``top_join_rows``).
 """
 
@@ -16,19 +15,58 @@ from pyspark.sql import functions as F
 from area_analytics.operators.ranking import check_n
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df``, dealt round-robin over the cluster's cores when it arrives in fewer partitions.
+
+    A table stored as one small file is read by one task; work that multiplies its rows (a
+    many-to-many join) would then run in that task alone. Large inputs arrive in many splits and
+    are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def join_on_state(
-    tracts: DataFrame, counties: DataFrame, on: tuple[str, ...] = ("State",)
+    tracts: DataFrame,
+    counties: DataFrame,
+    on: tuple[str, ...] = ("State",),
+    broadcast_rows: int = 2_000_000,
+    salts: int = 32,
 ) -> DataFrame:
     """``State, County, TotalPop``: every (tract, county) pair with equal keys.
 
     ``State`` and ``County`` come from the county row, ``TotalPop`` from the tract row. Repeated
     rows multiply; unmatched rows give nothing. Pass ``on=("State", "County")`` to pair each tract
     with the counties of its own name only.
+
+    The county side is counted first. When it has at most ``broadcast_rows`` rows it is copied to
+    every task (a broadcast join): the tract rows never move and each task pairs its own split,
+    so a state holding a third of all tracts is spread over as many tasks as its rows fill.
+    Beyond that bound the join is salted: each tract row gets one of ``salts`` buckets from a hash
+    of its own values (so a retried task puts it in the same bucket), each county row is repeated
+    once per bucket, and both sides are shuffled on (key, bucket). A state's pairs are then made
+    by up to ``salts`` tasks instead of one.
     """
+    if salts < 1:
+        raise ValueError(f"salts must be positive, not {salts!r}")
     keys = list(on)
-    tract_side = tracts.select(*keys, "TotalPop")
     county_side = counties.select(*dict.fromkeys([*keys, "State", "County"]))
-    return tract_side.join(county_side, keys, "inner").select("State", "County", "TotalPop")
+    if county_side.count() <= broadcast_rows:
+        tract_side = spread_over_cores(tracts.select(*keys, "TotalPop"))
+        joined = tract_side.join(F.broadcast(county_side), keys, "inner")
+        return joined.select("State", "County", "TotalPop")
+    spread = [c for c in ("CensusTract", "UpdatedAt") if c in tracts.columns] or ["TotalPop"]
+    tract_side = tracts.select(
+        *keys, "TotalPop", F.pmod(F.xxhash64(*keys, *spread), F.lit(salts)).alias("_salt")
+    )
+    county_side = county_side.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>"))
+    )
+    return tract_side.join(county_side, [*keys, "_salt"], "inner").select(
+        "State", "County", "TotalPop"
+    )
 
 
 def top_join_rows(tracts: DataFrame, counties: DataFrame, n: int = 10) -> DataFrame:

@@ -5,7 +5,8 @@ Spark writes a folder of part files per table, one per task, so no write passes
 unless the caller asks for it (``single_file=True``, meant for reports of bounded size).
 
 CSV options are chosen so that a value written and read back is unchanged: quotes are escaped by
-doubling them (RFC 4180 style), and leading and trailing white space is kept on both sides.
+doubling them (RFC 4180 style), and leading and trailing white space is kept on both sides. A null
+is written as an empty field; like most CSV readers, reading treats an empty text the same way.
 """
 
 from __future__ import annotations

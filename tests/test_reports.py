@@ -130,3 +130,16 @@ def test_top_join_rows_equals_the_full_join_sorted(spark, small):
         .limit(10)
     )
     assert joins.top_join_rows(tracts, counties, 10).collect() == full.collect()
+
+
+def test_salted_join_equals_broadcast_join(spark, tiny):
+    tracts = clean_areas(spark.read.parquet(f"{tiny}/tracts.parquet"))
+    counties = clean_areas(spark.read.parquet(f"{tiny}/counties.parquet"))
+    broadcast = joins.join_on_state(tracts, counties)
+    salted = joins.join_on_state(tracts, counties, broadcast_rows=0, salts=5)
+    assert as_bag(salted.collect()) == as_bag(broadcast.collect())
+    by_county = joins.join_on_state(tracts, counties, on=("State", "County"), broadcast_rows=0)
+    want = oracle(tiny, reports.JOIN_ON_STATE_AND_COUNTY_SQL.replace(
+        "SELECT t.State, t.County, t.CensusTract, t.TotalPop AS TractPop, c.CensusId, c.TotalPop AS CountyPop",
+        "SELECT c.State, c.County, t.TotalPop"))
+    assert as_bag(by_county.collect()) == as_bag(want)
