@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from area_analytics.functions import parse_int32
 from area_analytics.layout import ID_COLUMNS
 from area_analytics.operators import aggregates, joins, ranking
+from area_analytics.plans.common import landing_lines
 from area_analytics.sources import commits
 from area_analytics.sources import landing as lines_mod
 from area_analytics.sources.catalog import publish_table
 from area_analytics.sources.files import write_parquet
-from area_analytics.plans.common import landing_lines
 from area_analytics.workspace import fresh_folder, job_folder
 
 KINDS = tuple(ID_COLUMNS)
@@ -55,20 +55,18 @@ def load_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines_mod.audit_by_file(lines_mod.classify_lines(landing_lines(spark, data_dir)))
 
 
-def _summary_rows(tables: dict[str, DataFrame], with_source: bool = False) -> DataFrame:
-    """``Kind, AreaId, State, County, TotalPop`` (plus the source line if asked) of both kinds."""
-    parts = []
-    for kind, df in tables.items():
-        cols = [
+def _summary_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """``Kind, AreaId, State, County, TotalPop`` of the rows of both kinds."""
+    parts = [
+        df.select(
             F.lit(kind).alias("Kind"),
             F.col(ID_COLUMNS[kind]).alias("AreaId"),
             "State",
             "County",
             "TotalPop",
-        ]
-        if with_source:
-            cols = ["FileName", "LineNo", *cols]
-        parts.append(df.select(*cols))
+        )
+        for kind, df in tables.items()
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -145,9 +143,9 @@ def resume_load(
     twice. ``max_parts`` bounds the parts one run does. The number of parts is fixed by the first
     run and checked by later ones.
     """
-    done = commits.committed_steps(spark, folder)
-    manifest = commits.read_log(spark, folder).where(F.col("Note").startswith("parts="))
-    noted = {r["Note"] for r in manifest.select("Note").distinct().collect()}
+    log = commits.read_log(spark, folder).select("Step", "Note").distinct().collect()
+    done = {r["Step"] for r in log}
+    noted = {r["Note"] for r in log}
     if noted and noted != {f"parts={parts}"}:
         raise ValueError(f"{folder} was started with {sorted(noted)}, not parts={parts}")
     todo = [p for p in range(parts) if p not in done]
@@ -185,13 +183,15 @@ def stored_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
-def resume_load_after_stop(spark: SparkSession, data_dir: str, parts_per_run: int = 3) -> DataFrame:
+def resume_load_after_stop(
+    spark: SparkSession, data_dir: str, parts: int = 4, parts_per_run: int = 2
+) -> DataFrame:
     """Load the delivered lines in several runs, each doing a few parts; the stored rows.
 
     Every run after the first resumes from the committed parts of the ones before.
     """
     folder = fresh_folder(spark, "resumable-load")
     lines = landing_lines(spark, data_dir)
-    while not resume_load(spark, lines, folder, max_parts=parts_per_run):
+    while not resume_load(spark, lines, folder, parts=parts, max_parts=parts_per_run):
         pass
     return stored_load(spark, folder)

@@ -3,17 +3,17 @@
 Lines of one file may arrive in any order, so a line can land before its file's header. Every
 micro-batch therefore:
 
-1. stores the headers it brought (``headers/batch=i``);
-2. classifies its lines, together with the lines still waiting from earlier batches, against
-   every header stored so far (a join on the file name);
+1. takes its lines together with the lines carried from the last committed batch: the header
+   line of every file seen so far and the lines still waiting for their header;
+2. classifies the lines whose file's header is known (a join on the file name);
 3. appends the clean rows of each kind to ``county/batch=i`` and ``tract/batch=i``, and the
    malformed lines to ``quarantine/batch=i``;
-4. keeps the lines whose header has not arrived as the new waiting set (``waiting/batch=i``);
+4. carries the header lines and the lines without a header to ``carried/batch=i``;
 5. commits batch ``i``.
 
 All folders of batch ``i`` derive only from the batch's input and what was committed before it,
 so a replay after a restart rewrites them with the same rows: nothing is lost or stored twice.
-Only lines without a header wait; everything else leaves the state at once.
+The carried state is one header line per file plus the lines whose header has not arrived.
 """
 
 from __future__ import annotations
@@ -51,17 +51,13 @@ def ingest_batch(lines: DataFrame, batch_id: int, folder: str) -> None:
     """Process one micro-batch of delivered lines into the stored tables under ``folder``."""
     spark = lines.sparkSession
     folder = folder.rstrip("/")
-    new_headers = lines_mod.file_headers(lines)
-    here = f"{folder}/headers/batch={batch_id}"
-    new_headers.write.mode("overwrite").parquet(here)
-    headers = _read(
-        spark, [*_committed(spark, folder, "headers", batch_id), here], new_headers.schema
-    )
     previous = commits.latest(spark, folder, before=batch_id)
-    waiting = _read(spark, [previous[1]] if previous else [], lines.schema)
-    todo = lines.unionByName(waiting)
+    carried = _read(spark, [previous[1]] if previous else [], lines.schema)
+    todo = lines.unionByName(carried).persist()
+    headers = lines_mod.file_headers(todo)
     known = headers.select("FileName")
     classified = lines_mod.classify_lines(todo.join(known, "FileName", "left_semi"), headers)
+    classified = classified.persist()
     for kind in KINDS:
         lines_mod.clean_typed_rows(classified, kind).write.mode("overwrite").parquet(
             f"{folder}/{kind}/batch={batch_id}"
@@ -69,9 +65,13 @@ def ingest_batch(lines: DataFrame, batch_id: int, folder: str) -> None:
     lines_mod.bad_lines(classified).write.mode("overwrite").parquet(
         f"{folder}/quarantine/batch={batch_id}"
     )
-    still_waiting = f"{folder}/waiting/batch={batch_id}"
-    todo.join(known, "FileName", "left_anti").write.mode("overwrite").parquet(still_waiting)
-    commits.commit(spark, folder, batch_id, still_waiting)
+    carry = f"{folder}/carried/batch={batch_id}"
+    todo.where(F.col("LineNo") == 1).unionByName(
+        todo.join(known, "FileName", "left_anti")
+    ).write.mode("overwrite").parquet(carry)
+    commits.commit(spark, folder, batch_id, carry)
+    classified.unpersist()
+    todo.unpersist()
 
 
 def stored_rows(spark: SparkSession, folder: str, kind: str, schema: StructType) -> DataFrame:
