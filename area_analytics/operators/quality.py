@@ -87,15 +87,19 @@ def county_of(tract_id: str = "CensusTract") -> F.Column:
 def orphan_tracts(tracts: DataFrame, counties: DataFrame) -> DataFrame:
     """``CensusTract, CountyId, State, County`` for tracts whose county id is not in counties.
 
-    The anti-join runs first, so the latest-row reduction only sees orphan rows.
+    The county ids the tracts name are reduced to distinct values first (a partial aggregate)
+    and anti-joined with the county ids, so the full tract feed is never shuffled on the county
+    key, whose sizes are heavy-tailed. The tracts are then semi-joined with the few orphan ids
+    (adaptive execution broadcasts them once their measured size is small) and only the orphan
+    rows reach the latest-row reduction.
     """
-    orphans = (
-        tracts.select("CensusTract", "State", "County", "UpdatedAt")
-        .withColumn("CountyId", county_of())
-        .join(
-            counties.select(F.col("CensusId").alias("CountyId")),
-            "CountyId",
-            "left_anti",
-        )
+    named = tracts.select("CensusTract", "State", "County", "UpdatedAt").withColumn(
+        "CountyId", county_of()
+    )
+    orphan_ids = (
+        named.select("CountyId")
+        .distinct()
+        .join(counties.select(F.col("CensusId").alias("CountyId")), "CountyId", "left_anti")
     )
+    orphans = named.join(orphan_ids, "CountyId", "left_semi")
     return latest_versions(orphans).select("CensusTract", "CountyId", "State", "County")

@@ -184,15 +184,12 @@ def test_read_csv_null_tokens_types_population(spark, case):
             assert got[key] == value
 
 
-def test_refresh_keeps_clean_rows_and_publishes(spark, case, scratch):
-    folder, (good, _, _, _) = case
-    lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
+def test_refresh_keeps_clean_rows_and_publishes(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/landing_lines.parquet")
     result = landing.refresh(spark, lines, scratch)
     rows = result.rows()
-    clean = [g for g in good]  # good rows that survive cleaning are checked through the audit
-    assert rows.count() == landing.load_audit_by_file(spark, folder).agg({"CleanRows": "sum"}).first()[0] or (
-        rows.count() == 0 and not clean
-    )
+    clean = landing.load_audit_by_file(spark, odd).agg({"CleanRows": "sum"}).first()[0]
+    assert rows.count() == clean
     assert spark.table("county").count() + spark.table("tract").count() == rows.count()
     assert set(result.reports) == {
         "population_by_state", "county_summary", "top_counties", "top_join_rows", "top_density",
@@ -201,18 +198,16 @@ def test_refresh_keeps_clean_rows_and_publishes(spark, case, scratch):
         report.collect()
 
 
-def test_refresh_with_missing_input_keeps_earlier_tables(spark, case, scratch):
-    folder, _ = case
-    landing.refresh(spark, spark.read.parquet(f"{folder}/landing_lines.parquet"), scratch)
+def test_refresh_with_missing_input_keeps_earlier_tables(spark, tiny, scratch):
+    landing.refresh(spark, spark.read.parquet(f"{tiny}/landing_lines.parquet"), scratch)
     before = sorted(spark.table("county").collect())
     with pytest.raises(Exception):
         landing.refresh(spark, spark.read.parquet(f"{scratch}/no-such-input.parquet"), scratch)
     assert sorted(spark.table("county").collect()) == before
 
 
-def test_resume_after_stops_equals_one_load(spark, case, scratch):
-    folder, _ = case
-    lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
+def test_resume_after_stops_equals_one_load(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/landing_lines.parquet")
     target = f"{scratch}/resumable"
     # A stopped run: part 0 written but never committed; its leftovers must not show.
     assert landing.resume_load(spark, lines, target, parts=4, max_parts=0) is False
