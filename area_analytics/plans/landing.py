@@ -104,7 +104,7 @@ def refresh(spark: SparkSession, lines: DataFrame, folder: str) -> RefreshResult
     and the quarantine do not each parse the lines again, and a lost executor recomputes from
     the checkpoint rather than from the raw lines.
     """
-    classified = lines_mod.classify_lines(lines).checkpoint(eager=True)
+    classified = lines_mod.classify_lines(lines).drop("Fields").checkpoint(eager=True)
     quarantine_path = fresh_folder(spark, "quarantine")
     write_parquet(lines_mod.bad_lines(classified), quarantine_path)
     tables = {}
