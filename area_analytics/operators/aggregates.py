@@ -75,3 +75,22 @@ def region_totals(counties: DataFrame, states: DataFrame) -> DataFrame:
             F.sum("TotalPopulation").cast("bigint").alias("TotalPopulation"),
         )
     )
+
+
+COMMUTE_MODES = ("Drive", "Carpool", "Transit", "Walk", "WorkAtHome")
+
+
+def commute_mode_shares(tracts: DataFrame, by: str = "State") -> DataFrame:
+    """Per state, each commute mode's percent weighted by tract population.
+
+    ``State, Population, Drive, Carpool, Transit, Walk, WorkAtHome``: a mode's share is
+    ``sum(mode * TotalPop) / sum(TotalPop)`` over rows with a population, so a large tract counts
+    for more than a small one. States whose rows have no population give null shares.
+    """
+    weighted = tracts.where(F.col("TotalPop").isNotNull())
+    total = F.sum("TotalPop").cast("bigint")
+    shares = [
+        (F.sum(F.col(m) * F.col("TotalPop")) / F.sum("TotalPop").cast("double")).alias(m)
+        for m in COMMUTE_MODES
+    ]
+    return weighted.groupBy(by).agg(total.alias("Population"), *shares)

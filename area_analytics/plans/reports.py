@@ -191,3 +191,18 @@ def approx_distinct_tracts_per_state(spark: SparkSession, data_dir: str) -> Data
 def approx_top_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten states with the most people per tract, within the stated error bound."""
     return approximate.approx_top_density(clean_tracts(spark, data_dir), 10)
+
+
+def commute_mode_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, population-weighted commute mode shares over the cleaned tracts."""
+    return aggregates.commute_mode_shares(clean_tracts(spark, data_dir))
+
+
+COMMUTE_MODE_SHARES_SQL = _CT + (
+    "SELECT State, CAST(SUM(TotalPop) AS BIGINT) AS Population, "
+    + ", ".join(
+        f"SUM({m} * TotalPop) / CAST(SUM(TotalPop) AS DOUBLE) AS {m}"
+        for m in aggregates.COMMUTE_MODES
+    )
+    + " FROM t WHERE TotalPop IS NOT NULL GROUP BY State"
+)

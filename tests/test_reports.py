@@ -31,6 +31,7 @@ SQL_CHECKED = {
     "state_county_stats": (reports.state_county_stats, reports.STATE_COUNTY_STATS_SQL),
     "region_totals": (reports.region_totals, reports.REGION_TOTALS_SQL),
     "state_total_reconciliation": (reports.state_total_reconciliation, reports.STATE_TOTAL_RECONCILIATION_SQL),
+    "commute_mode_shares": (reports.commute_mode_shares, reports.COMMUTE_MODE_SHARES_SQL),
     "dedupe_exact_repeats": (feed.dedupe_exact_repeats, feed.DEDUPE_EXACT_REPEATS_SQL),
     "tract_revision_counts": (feed.tract_revision_counts, feed.TRACT_REVISION_COUNTS_SQL),
     "top_density_current": (feed.top_density_current, feed.TOP_DENSITY_CURRENT_SQL),
@@ -143,3 +144,16 @@ def test_salted_join_equals_broadcast_join(spark, tiny):
         "SELECT t.State, t.County, t.CensusTract, t.TotalPop AS TractPop, c.CensusId, c.TotalPop AS CountyPop",
         "SELECT c.State, c.County, t.TotalPop"))
     assert as_bag(by_county.collect()) == as_bag(want)
+
+
+def test_commute_shares_weight_by_population(spark):
+    # Made-up tracts: a large tract that drives and a small one that walks.
+    df = spark.createDataFrame(
+        [("S", 900, 100.0, 0.0, 0.0, 0.0, 0.0), ("S", 100, 0.0, 0.0, 0.0, 100.0, 0.0),
+         ("T", None, 50.0, 50.0, 0.0, 0.0, 0.0)],
+        "State string, TotalPop int, Drive double, Carpool double, Transit double, Walk double, WorkAtHome double",
+    )
+    got = {r["State"]: r for r in aggregates.commute_mode_shares(df).collect()}
+    assert set(got) == {"S"}
+    assert got["S"]["Population"] == 1000
+    assert got["S"]["Drive"] == 90.0 and got["S"]["Walk"] == 10.0 and got["S"]["Carpool"] == 0.0
