@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL kept beside the jobs.
+"""Building blocks of the SQL statements kept beside the jobs.
 
 Each job that can be stated in plain SQL carries that statement as a constant; the tests run it
 in DuckDB over the same tables and compare. These helpers spell out the load's cleaning once.
