@@ -28,45 +28,61 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     return df
 
 
-def join_on_state(
-    tracts: DataFrame,
-    counties: DataFrame,
-    on: tuple[str, ...] = ("State",),
+def pair_rows(
+    tract_side: DataFrame,
+    county_side: DataFrame,
+    keys: list[str],
+    spread: list[str],
     broadcast_rows: int = 2_000_000,
     salts: int = 32,
 ) -> DataFrame:
-    """``State, County, TotalPop``: every (tract, county) pair with equal keys.
-
-    ``State`` and ``County`` come from the county row, ``TotalPop`` from the tract row. Repeated
-    rows multiply; unmatched rows give nothing. Pass ``on=("State", "County")`` to pair each tract
-    with the counties of its own name only.
+    """Inner equi-join of tract rows with county rows on ``keys``, safe against hot keys.
 
     The county side is counted first. When it has at most ``broadcast_rows`` rows it is copied to
     every task (a broadcast join): the tract rows never move and each task pairs its own split,
-    so a state holding a third of all tracts is spread over as many tasks as its rows fill.
+    so a key holding a third of all tracts is spread over as many tasks as its rows fill.
     Beyond that bound the join is salted: each tract row gets one of ``salts`` buckets from a hash
-    of its own values (so a retried task puts it in the same bucket), each county row is repeated
-    once per bucket, and both sides are shuffled on (key, bucket). A state's pairs are then made
-    by up to ``salts`` tasks instead of one.
+    of its ``spread`` columns (so a retried task puts it in the same bucket), each county row is
+    repeated once per bucket, and both sides are shuffled on (key, bucket). A hot key's pairs are
+    then made by up to ``salts`` tasks instead of one.
     """
     if salts < 1:
         raise ValueError(f"salts must be positive, not {salts!r}")
-    keys = list(on)
-    county_side = counties.select(*dict.fromkeys([*keys, "State", "County"]))
     if county_side.count() <= broadcast_rows:
-        tract_side = spread_over_cores(tracts.select(*keys, "TotalPop"))
-        joined = tract_side.join(F.broadcast(county_side), keys, "inner")
-        return joined.select("State", "County", "TotalPop")
-    spread = [c for c in ("CensusTract", "UpdatedAt") if c in tracts.columns] or ["TotalPop"]
-    tract_side = tracts.select(
-        *keys, "TotalPop", F.pmod(F.xxhash64(*keys, *spread), F.lit(salts)).alias("_salt")
+        return spread_over_cores(tract_side).join(F.broadcast(county_side), keys, "inner")
+    salted_tracts = tract_side.withColumn(
+        "_salt", F.pmod(F.xxhash64(*keys, *spread), F.lit(salts))
     )
-    county_side = county_side.withColumn(
+    salted_counties = county_side.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>"))
     )
-    return tract_side.join(county_side, [*keys, "_salt"], "inner").select(
-        "State", "County", "TotalPop"
-    )
+    return salted_tracts.join(salted_counties, [*keys, "_salt"], "inner").drop("_salt")
+
+
+def _spread_columns(tracts: DataFrame) -> list[str]:
+    return [c for c in ("CensusTract", "UpdatedAt") if c in tracts.columns] or ["TotalPop"]
+
+
+def join_on_state(
+    tracts: DataFrame,
+    counties: DataFrame,
+    on: tuple[str, ...] = ("State",),
+    broadcast_rows: int = 2_000_000,
+    salts: int = 32,
+) -> DataFrame:
+    """``State, County, TotalPop``: every (tract, county) pair with equal keys.
+
+    ``State`` and ``County`` come from the county row, ``TotalPop`` from the tract row. Repeated
+    rows multiply; unmatched rows give nothing. Pass ``on=("State", "County")`` to pair each tract
+    with the counties of its own name only. See :func:`pair_rows` for how hot states are spread.
+    """
+    keys = list(on)
+    spread = _spread_columns(tracts)
+    extra = [c for c in spread if c not in (*keys, "TotalPop")]
+    tract_side = tracts.select(*keys, "TotalPop", *extra)
+    county_side = counties.select(*dict.fromkeys([*keys, "State", "County"]))
+    paired = pair_rows(tract_side, county_side, keys, spread, broadcast_rows, salts)
+    return paired.select("State", "County", "TotalPop")
 
 
 def top_join_rows(tracts: DataFrame, counties: DataFrame, n: int = 10) -> DataFrame:
@@ -99,15 +115,22 @@ def top_join_rows(tracts: DataFrame, counties: DataFrame, n: int = 10) -> DataFr
     )
 
 
-def join_on_state_and_county(tracts: DataFrame, counties: DataFrame) -> DataFrame:
+def join_on_state_and_county(
+    tracts: DataFrame,
+    counties: DataFrame,
+    broadcast_rows: int = 2_000_000,
+    salts: int = 32,
+) -> DataFrame:
     """``State, County, CensusTract, TractPop, CensusId, CountyPop`` for each pair with equal
-    state and county name."""
+    state and county name. County sizes are heavy-tailed, so the join goes through
+    :func:`pair_rows`."""
+    spread = _spread_columns(tracts)
     tract_side = tracts.select(
-        "State", "County", "CensusTract", F.col("TotalPop").alias("TractPop")
+        "State", "County", "CensusTract", F.col("TotalPop").alias("TractPop"),
+        *[c for c in spread if c != "CensusTract"],
     )
     county_side = counties.select(
         "State", "County", "CensusId", F.col("TotalPop").alias("CountyPop")
     )
-    return tract_side.join(county_side, ["State", "County"], "inner").select(
-        "State", "County", "CensusTract", "TractPop", "CensusId", "CountyPop"
-    )
+    paired = pair_rows(tract_side, county_side, ["State", "County"], spread, broadcast_rows, salts)
+    return paired.select("State", "County", "CensusTract", "TractPop", "CensusId", "CountyPop")

@@ -157,3 +157,11 @@ def test_commute_shares_weight_by_population(spark):
     assert set(got) == {"S"}
     assert got["S"]["Population"] == 1000
     assert got["S"]["Drive"] == 90.0 and got["S"]["Walk"] == 10.0 and got["S"]["Carpool"] == 0.0
+
+
+def test_salted_state_and_county_join(spark, odd):
+    tracts = clean_areas(spark.read.parquet(f"{odd}/tracts.parquet"))
+    counties = clean_areas(spark.read.parquet(f"{odd}/counties.parquet"))
+    salted = joins.join_on_state_and_county(tracts, counties, broadcast_rows=0, salts=4)
+    want = oracle(odd, reports.JOIN_ON_STATE_AND_COUNTY_SQL)
+    assert as_bag(salted.collect()) == as_bag(want)
