@@ -22,10 +22,12 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     many-to-many join) would then run in that task alone. Large inputs arrive in many splits and
     are returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a remote session exposes no partition counts; leave the plan as it is
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def pair_rows(
