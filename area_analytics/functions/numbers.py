@@ -17,6 +17,8 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Leading and trailing white space.
 OUTER_SPACE_PATTERN = r"^\s+|\s+$"
+# A whole number of at most nine digits, with optional outer white space: always a 32-bit value.
+SHORT_INTEGER_PATTERN = r"^\s*[+-]?[0-9]{1,9}\s*$"
 
 # Wide enough for every 32-bit value with 18 fractional digits kept before truncation.
 _EXACT_DECIMAL = "decimal(38,18)"
@@ -55,10 +57,17 @@ def parse_int32(c: Column | str) -> Column:
     is truncated toward zero. Null, any other text, and values outside the 32-bit range give
     null. The number is read as an exact decimal rather than a double, so truncation never
     suffers from binary rounding.
+
+    Most delivered values are short whole numbers; those take a direct cast to ``int`` and skip
+    the white-space rewrite and the decimal read.
     """
-    text = strip_outer_space(c)
+    raw = _col(c)
+    text = strip_outer_space(raw)
     exact = text.try_cast(_EXACT_DECIMAL)
-    return F.when(is_decimal_text(text), truncate_toward_zero(exact).try_cast("int"))
+    short = F.trim(raw, F.lit(" \t\n\r\f\u000b")).try_cast("int")
+    return F.when(raw.rlike(SHORT_INTEGER_PATTERN), short).when(
+        is_decimal_text(text), truncate_toward_zero(exact).try_cast("int")
+    )
 
 
 def total_pop_fails(c: Column | str) -> Column:

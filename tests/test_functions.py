@@ -17,6 +17,15 @@ POPULATION_TEXTS = [
     ("1.5E2", 150),
     (" 0012 ", 12),
     ("\t42\n", 42),
+    ("\r\x0b\f7 ", 7),
+    (" -5 ", -5),
+    ("-0", 0),
+    ("000000001", 1),
+    ("999999999", 999999999),
+    ("1234567890", 1234567890),
+    ("0000000000012", 12),
+    ("1 2", None),
+    ("+-3", None),
     (".9", 0),
     ("7.", 7),
     ("+8", 8),
