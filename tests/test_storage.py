@@ -71,9 +71,12 @@ def test_failed_publish_keeps_earlier_table(spark, scratch):
     assert spark.table("kept_test_table").collect() == [(1,)]
 
 
-def test_csv_round_trip_keeps_quotes_commas_and_spaces(spark, scratch):
-    # Made-up labels with a quote, a comma and outer spaces.
-    rows = [(' Al "Big" der ', 10), ("Dale, East", None), ("  ", 3), ("plain", 2**40)]
+def test_csv_round_trip_keeps_quotes_commas_spaces_and_empty_text(spark, scratch):
+    # Made-up labels with a quote, a comma, outer spaces, an empty text and a null.
+    rows = [
+        (' Al "Big" der ', 10), ("Dale, East", None), ("  ", 3), ("plain", 2**40), ("", 4),
+        (None, 5), ('""', 6),
+    ]
     df = spark.createDataFrame(rows, "State string, TotalPopulation bigint")
     target = f"{scratch}/report.csv"
     write_csv(spark.range(2), target)
