@@ -77,7 +77,7 @@ def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the state population report as a CSV folder with a header; read it back."""
     target = fresh_folder(spark, "export") + "/population_by_state.csv"
     write_csv(aggregates.state_totals(clean_counties(spark, data_dir)), target)
-    return read_csv(spark, target, REPORT_SCHEMAS["population_by_state"])
+    return read_csv(spark, target, REPORT_SCHEMAS["population_by_state"], empty_is_null=False)
 
 
 def export_reports(counties: DataFrame, tracts: DataFrame, folder: str) -> dict[str, str]:
@@ -104,7 +104,9 @@ def export_census_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = export_reports(
         clean_counties(spark, data_dir), clean_tracts(spark, data_dir), fresh_folder(spark, "export")
     )
-    return read_csv(spark, paths["pop_density"], REPORT_SCHEMAS["pop_density"])
+    return read_csv(
+        spark, paths["pop_density"], REPORT_SCHEMAS["pop_density"], empty_is_null=False
+    )
 
 
 def merge_current(spark: SparkSession, batch: DataFrame, folder: str, step: int | None = None) -> str:

@@ -6,8 +6,9 @@ unless the caller asks for it (``single_file=True``, meant for reports of bounde
 
 CSV options are chosen so that a value written and read back is unchanged: quotes are escaped by
 doubling them (RFC 4180 style), and leading and trailing white space is kept on both sides. A null
-is written as an empty field and an empty text as a quoted empty field (``""``); reading keeps the
-two apart, so both survive a round trip.
+is written as an empty field and an empty text as a quoted empty field (``""``). Reading delivered
+files treats both as null, as Spark does by default; reading an export back with
+``empty_is_null=False`` keeps the two apart, so both survive the round trip.
 """
 
 from __future__ import annotations
@@ -71,16 +72,20 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     null_tokens: Iterable[str] = (),
+    empty_is_null: bool = True,
 ) -> DataFrame:
     """Read CSV files with a header.
 
-    An empty field is null and a quoted empty field (``""``) is empty text. Without ``schema``
-    the column types are inferred over all rows. With ``null_tokens`` every listed field text
-    becomes null before typing, the way larger-than-memory loaders read ``NA``-style tokens; then
-    the fields are read as text and cast to the declared types.
+    An empty field is null. A quoted empty field (``""``) is null too, unless ``empty_is_null``
+    is false; then it is empty text. Without ``schema`` the column types are inferred over all
+    rows. With ``null_tokens`` every listed field text becomes null before typing, the way
+    larger-than-memory loaders read ``NA``-style tokens; then the fields are read as text and cast
+    to the declared types.
     """
-    # With no null token set, only an empty unquoted field reads as null; ``""`` stays empty text.
-    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", None)
+    reader = spark.read.options(**CSV_OPTIONS)
+    if not empty_is_null:
+        # With no null text set, only an empty unquoted field reads as null; ``""`` stays empty.
+        reader = reader.option("nullValue", None)
     tokens = tuple(null_tokens)
     if not tokens:
         if schema is None:

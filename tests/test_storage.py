@@ -81,8 +81,10 @@ def test_csv_round_trip_keeps_quotes_commas_spaces_and_empty_text(spark, scratch
     target = f"{scratch}/report.csv"
     write_csv(spark.range(2), target)
     write_csv(df, target, single_file=True)
-    back = read_csv(spark, target, "State string, TotalPopulation bigint")
+    back = read_csv(spark, target, "State string, TotalPopulation bigint", empty_is_null=False)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    delivered = read_csv(spark, target, "State string, TotalPopulation bigint")
+    assert delivered.where("TotalPopulation IN (4, 5)").select("State").collect() == [(None,), (None,)]
     header = open(glob.glob(f"{target}/*.csv")[0]).readline().strip()
     assert header == "State,TotalPopulation"
 
