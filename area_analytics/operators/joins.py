@@ -11,9 +11,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from area_analytics.operators.ranking import check_n
 
+# Bytes a row costs in memory beyond its values (row header and null bits), and the bytes held
+# for a value of fixed width. Used to bound the size of a side before it is broadcast.
+ROW_OVERHEAD_BYTES = 16
+FIXED_VALUE_BYTES = 8
+
+
+def rows_and_bytes(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and an upper estimate of their size in memory, from one aggregate pass.
+
+    Text and binary values count their exact byte length, every other value a fixed word, and
+    each row a fixed header. The pass is a map-side partial aggregate, so only one row per task
+    is shuffled.
+    """
+    widths = [
+        F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0))
+        if isinstance(f.dataType, (StringType, BinaryType))
+        else F.lit(FIXED_VALUE_BYTES)
+        for f in df.schema.fields
+    ]
+    per_row = F.lit(ROW_OVERHEAD_BYTES)
+    for width in widths:
+        per_row = per_row + width
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(per_row.cast("bigint")).alias("bytes")).first()
+    return row["rows"], row["bytes"] or 0
+
 
 def spread_over_cores(df: DataFrame) -> DataFrame:
     """``df``, dealt round-robin over the cluster's cores when it arrives in fewer partitions.
@@ -37,11 +63,13 @@ def pair_rows(
     spread: list[str],
     broadcast_rows: int = 2_000_000,
     salts: int = 32,
+    broadcast_bytes: int = 256 * 1024 * 1024,
 ) -> DataFrame:
     """Inner equi-join of tract rows with county rows on ``keys``, safe against hot keys.
 
-    The county side is counted first. When it has at most ``broadcast_rows`` rows it is copied to
-    every task (a broadcast join): the tract rows never move and each task pairs its own split,
+    The county side is measured first (:func:`rows_and_bytes`). When it has at most
+    ``broadcast_rows`` rows and ``broadcast_bytes`` bytes it is copied to every task (a broadcast
+    join): the tract rows never move and each task pairs its own split,
     so a key holding a third of all tracts is spread over as many tasks as its rows fill.
     Beyond that bound the join is salted: each tract row gets one of ``salts`` buckets from a hash
     of its ``spread`` columns (so a retried task puts it in the same bucket), each county row is
@@ -50,7 +78,8 @@ def pair_rows(
     """
     if salts < 1:
         raise ValueError(f"salts must be positive, not {salts!r}")
-    if county_side.count() <= broadcast_rows:
+    rows, size = rows_and_bytes(county_side)
+    if rows <= broadcast_rows and size <= broadcast_bytes:
         return spread_over_cores(tract_side).join(F.broadcast(county_side), keys, "inner")
     salted_tracts = tract_side.withColumn(
         "_salt", F.pmod(F.xxhash64(*keys, *spread), F.lit(salts))
@@ -71,6 +100,7 @@ def join_on_state(
     on: tuple[str, ...] = ("State",),
     broadcast_rows: int = 2_000_000,
     salts: int = 32,
+    broadcast_bytes: int = 256 * 1024 * 1024,
 ) -> DataFrame:
     """``State, County, TotalPop``: every (tract, county) pair with equal keys.
 
@@ -83,7 +113,7 @@ def join_on_state(
     extra = [c for c in spread if c not in (*keys, "TotalPop")]
     tract_side = tracts.select(*keys, "TotalPop", *extra)
     county_side = counties.select(*dict.fromkeys([*keys, "State", "County"]))
-    paired = pair_rows(tract_side, county_side, keys, spread, broadcast_rows, salts)
+    paired = pair_rows(tract_side, county_side, keys, spread, broadcast_rows, salts, broadcast_bytes)
     return paired.select("State", "County", "TotalPop")
 
 
@@ -122,6 +152,7 @@ def join_on_state_and_county(
     counties: DataFrame,
     broadcast_rows: int = 2_000_000,
     salts: int = 32,
+    broadcast_bytes: int = 256 * 1024 * 1024,
 ) -> DataFrame:
     """``State, County, CensusTract, TractPop, CensusId, CountyPop`` for each pair with equal
     state and county name. County sizes are heavy-tailed, so the join goes through
@@ -134,5 +165,7 @@ def join_on_state_and_county(
     county_side = counties.select(
         "State", "County", "CensusId", F.col("TotalPop").alias("CountyPop")
     )
-    paired = pair_rows(tract_side, county_side, ["State", "County"], spread, broadcast_rows, salts)
+    paired = pair_rows(
+        tract_side, county_side, ["State", "County"], spread, broadcast_rows, salts, broadcast_bytes
+    )
     return paired.select("State", "County", "CensusTract", "TractPop", "CensusId", "CountyPop")

@@ -146,6 +146,25 @@ def test_salted_join_equals_broadcast_join(spark, tiny):
     assert as_bag(by_county.collect()) == as_bag(want)
 
 
+def test_rows_and_bytes_counts_text_bytes_exactly(spark):
+    # Made-up rows: a two-byte letter, a null text and an empty text.
+    df = spark.createDataFrame([("\u00e9", 1), (None, 2), ("", 3)], "s string, n int")
+    rows, size = joins.rows_and_bytes(df)
+    assert rows == 3
+    assert size == 3 * (joins.ROW_OVERHEAD_BYTES + joins.FIXED_VALUE_BYTES) + 2
+    assert joins.rows_and_bytes(df.limit(0)) == (0, 0)
+
+
+def test_byte_bound_turns_the_broadcast_into_a_salted_join(spark, tiny):
+    tracts = clean_areas(spark.read.parquet(f"{tiny}/tracts.parquet"))
+    counties = clean_areas(spark.read.parquet(f"{tiny}/counties.parquet"))
+    broadcast = joins.join_on_state(tracts, counties)
+    salted = joins.join_on_state(tracts, counties, broadcast_bytes=0, salts=3)
+    assert "_salt" in salted._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" not in broadcast._jdf.queryExecution().executedPlan().toString()
+    assert as_bag(salted.collect()) == as_bag(broadcast.collect())
+
+
 def test_commute_shares_weight_by_population(spark):
     # Made-up tracts: a large tract that drives and a small one that walks.
     df = spark.createDataFrame(
