@@ -127,6 +127,28 @@ def _part_of(parts: int):
     return F.pmod(F.xxhash64("FileName"), F.lit(parts))
 
 
+# Log step of the lines dealt into parts; the parts themselves are steps 0, 1, ...
+STAGED_STEP = -1
+
+
+def _stage_parts(spark: SparkSession, lines: DataFrame, folder: str, parts: int) -> str:
+    """Deal ``lines`` into part folders in one pass and commit them; the staged folder.
+
+    The part is a hash of the file name, which no scan can filter on, so without this every part
+    would read all lines again. Once staged, a part reads only its own folder (partition pruning).
+    A stop before the commit leaves nothing trusted, and the next run writes the folder again.
+    """
+    path = f"{folder.rstrip('/')}/staged"
+    (
+        lines.withColumn("Part", _part_of(parts).cast("int"))
+        .write.mode("overwrite")
+        .partitionBy("Part")
+        .parquet(path)
+    )
+    commits.commit(spark, folder, STAGED_STEP, path, f"parts={parts}")
+    return path
+
+
 def resume_load(
     spark: SparkSession,
     lines: DataFrame,
@@ -142,17 +164,25 @@ def resume_load(
     point: the next run skips committed parts and redoes the rest, so no line is lost or stored
     twice. ``max_parts`` bounds the parts one run does. The number of parts is fixed by the first
     run and checked by later ones.
+
+    Before the first part, the lines are dealt into part folders in one pass and committed, so
+    each part reads its own lines only and the input is scanned once in all.
     """
-    log = commits.read_log(spark, folder).select("Step", "Note").distinct().collect()
+    # The log holds one row per committed step: the parts and the staging, a few rows.
+    log = commits.read_log(spark, folder).select("Step", "Path", "Note").distinct().collect()
     done = {r["Step"] for r in log}
     noted = {r["Note"] for r in log}
     if noted and noted != {f"parts={parts}"}:
         raise ValueError(f"{folder} was started with {sorted(noted)}, not parts={parts}")
+    staged = next((r["Path"] for r in log if r["Step"] == STAGED_STEP), None)
     todo = [p for p in range(parts) if p not in done]
     for count, part in enumerate(todo):
         if max_parts is not None and count >= max_parts:
             return False
-        classified = lines_mod.classify_lines(lines.where(_part_of(parts) == part))
+        if staged is None:
+            staged = _stage_parts(spark, lines, folder, parts)
+        part_lines = spark.read.parquet(staged).where(F.col("Part") == part).drop("Part")
+        classified = lines_mod.classify_lines(part_lines)
         rows = reduce(
             DataFrame.unionByName,
             [
@@ -175,9 +205,8 @@ def resume_load(
 
 def stored_load(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of every committed part of a resumable load."""
-    paths = sorted(
-        {r["Path"] for r in commits.read_log(spark, folder).select("Path").distinct().collect()}
-    )
+    log = commits.read_log(spark, folder).where(F.col("Step") != STAGED_STEP)
+    paths = sorted({r["Path"] for r in log.select("Path").distinct().collect()})
     if not paths:
         raise RuntimeError(f"nothing committed under {folder}")
     return spark.read.parquet(*paths)

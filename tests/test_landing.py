@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from area_analytics.plans import landing
+from area_analytics.sources import commits
 from area_analytics.sources import landing as lines_mod
 from tests.helpers import as_bag
 
@@ -222,5 +223,8 @@ def test_resume_after_stops_equals_one_load(spark, odd, scratch):
         once.select("Kind", "AreaId", "TotalPop").collect()
     )
     assert stored.groupBy("FileName", "LineNo").count().where("count > 1").count() == 0
+    log = commits.read_log(spark, target)
+    assert log.where(f"Step = {landing.STAGED_STEP}").count() == 1
+    assert sorted(r["Step"] for r in log.where("Step >= 0").collect()) == [0, 1, 2, 3]
     with pytest.raises(ValueError):
         landing.resume_load(spark, lines, target, parts=5)
