@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from area_analytics.functions import parse_int32
 from area_analytics.layout import ID_COLUMNS
@@ -181,7 +182,10 @@ def resume_load(
             return False
         if staged is None:
             staged = _stage_parts(spark, lines, folder, parts)
-        part_lines = spark.read.parquet(staged).where(F.col("Part") == part).drop("Part")
+        staged_schema = StructType([*lines.schema.fields, StructField("Part", IntegerType())])
+        part_lines = (
+            spark.read.schema(staged_schema).parquet(staged).where(F.col("Part") == part).drop("Part")
+        )
         classified = lines_mod.classify_lines(part_lines)
         rows = reduce(
             DataFrame.unionByName,

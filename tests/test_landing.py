@@ -207,6 +207,13 @@ def test_refresh_with_missing_input_keeps_earlier_tables(spark, tiny, scratch):
     assert sorted(spark.table("county").collect()) == before
 
 
+def test_resume_with_no_lines_stores_nothing(spark, odd, scratch):
+    empty = spark.read.parquet(f"{odd}/landing_lines.parquet").limit(0)
+    target = f"{scratch}/resumable-empty"
+    assert landing.resume_load(spark, empty, target, parts=3) is True
+    assert landing.stored_load(spark, target).count() == 0
+
+
 def test_resume_after_stops_equals_one_load(spark, odd, scratch):
     lines = spark.read.parquet(f"{odd}/landing_lines.parquet")
     target = f"{scratch}/resumable"
