@@ -103,9 +103,17 @@ def refresh(spark: SparkSession, lines: DataFrame, folder: str) -> RefreshResult
     be read or a write fails, the error is raised and the earlier tables stay as they were.
     The classified lines are checkpointed once (to the shared checkpoint folder), so the kinds
     and the quarantine do not each parse the lines again, and a lost executor recomputes from
-    the checkpoint rather than from the raw lines.
+    the checkpoint rather than from the raw lines. The checkpoint keeps a line's text only when
+    the line is quarantined.
     """
-    classified = lines_mod.classify_lines(lines).drop("Fields").checkpoint(eager=True)
+    classified = lines_mod.classify_lines(lines)
+    # Only quarantined lines are needed as text later; loaded lines are read from their values.
+    quarantined = F.col("Status").isin(*lines_mod.BAD_STATUSES)
+    classified = (
+        classified.drop("Fields")
+        .withColumn("Text", F.when(quarantined, F.col("Text")))
+        .checkpoint(eager=True)
+    )
     quarantine_path = fresh_folder(spark, "quarantine")
     write_parquet(lines_mod.bad_lines(classified), quarantine_path)
     tables = {}
