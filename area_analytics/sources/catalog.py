@@ -36,8 +36,17 @@ def publish_table(
 
 
 def point_table(spark: SparkSession, name: str, path: str) -> None:
-    """Make ``name`` an external Parquet table over the files at ``path``."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
+    """Make ``name`` an external Parquet table over the files at ``path``.
+
+    An earlier external table of that name is replaced; dropping it removes only the catalog
+    entry, never its files. Any other object of that name (a managed table, whose files a drop
+    would delete, or a view) is left alone and an error is raised.
+    """
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} exists as a {kind.lower()} table; not replacing it")
+        spark.sql(f"DROP TABLE {_quoted(name)}")
     spark.catalog.createTable(name, path=path, source="parquet")
 
 

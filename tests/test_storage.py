@@ -64,6 +64,16 @@ def test_publish_replaces_table_and_is_seen_by_a_new_session(spark, scratch):
     assert sorted(spark.read.parquet(location).collect()) == sorted(second.collect())
 
 
+def test_publish_never_replaces_a_managed_table(spark, scratch):
+    spark.createDataFrame([(7,)], "k int").write.mode("overwrite").saveAsTable("managed_test_table")
+    try:
+        with pytest.raises(ValueError):
+            publish_table(spark.createDataFrame([(1,)], "k int"), "managed_test_table", f"{scratch}/m")
+        assert spark.table("managed_test_table").collect() == [(7,)]
+    finally:
+        spark.sql("DROP TABLE IF EXISTS managed_test_table")
+
+
 def test_failed_publish_keeps_earlier_table(spark, scratch):
     publish_table(spark.createDataFrame([(1,)], "k int"), "kept_test_table", f"{scratch}/k")
     with pytest.raises(Exception):
