@@ -101,19 +101,21 @@ def refresh(spark: SparkSession, lines: DataFrame, folder: str) -> RefreshResult
     Each kind is stored as Snappy Parquet in a new version folder under ``folder`` and then
     published as table ``county`` or ``tract``, replacing the earlier table. If the input cannot
     be read or a write fails, the error is raised and the earlier tables stay as they were.
-    The classified lines are checkpointed once (to the shared checkpoint folder), so the kinds
-    and the quarantine do not each parse the lines again, and a lost executor recomputes from
-    the checkpoint rather than from the raw lines. The checkpoint keeps a line's text only when
-    the line is quarantined.
+    The classified lines are written once as Parquet under the shared checkpoint folder and read
+    back, so the kinds and the quarantine do not each parse the lines again, and a lost executor
+    recomputes from those files rather than from the raw lines. Parquet (unlike an RDD
+    checkpoint) is computed in a single pass, stores each file's repeated header names once per
+    page dictionary, and lets each reader take only its own columns. A line's text is kept only
+    when the line is quarantined.
     """
     classified = lines_mod.classify_lines(lines)
     # Only quarantined lines are needed as text later; loaded lines are read from their values.
     quarantined = F.col("Status").isin(*lines_mod.BAD_STATUSES)
-    classified = (
-        classified.drop("Fields")
-        .withColumn("Text", F.when(quarantined, F.col("Text")))
-        .checkpoint(eager=True)
+    staged = fresh_folder(spark, "classified-lines")
+    write_parquet(
+        classified.drop("Fields").withColumn("Text", F.when(quarantined, F.col("Text"))), staged
     )
+    classified = spark.read.parquet(staged)
     quarantine_path = fresh_folder(spark, "quarantine")
     write_parquet(lines_mod.bad_lines(classified), quarantine_path)
     tables = {}
