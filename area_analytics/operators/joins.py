@@ -19,6 +19,8 @@ from area_analytics.operators.ranking import check_n
 # for a value of fixed width. Used to bound the size of a side before it is broadcast.
 ROW_OVERHEAD_BYTES = 16
 FIXED_VALUE_BYTES = 8
+# Most top-k candidate rows (state and population) copied to every task without measuring them.
+MAX_BROADCAST_CANDIDATES = 100_000
 
 
 def rows_and_bytes(df: DataFrame) -> tuple[int, int]:
@@ -128,7 +130,9 @@ def top_join_rows(tracts: DataFrame, counties: DataFrame, n: int = 10) -> DataFr
 
     Every surviving tract yields at least one row, and the order of step 2 is a prefix of the
     final order, so a tract below the cut cannot reach the result; ties at the cut give
-    identical rows, of which step 2 keeps enough. Step 3 broadcasts at most ``n`` rows.
+    identical rows, of which step 2 keeps enough. Step 3 broadcasts the ``n`` candidates when
+    ``n`` is at most ``MAX_BROADCAST_CANDIDATES``; for a larger ``n`` adaptive execution chooses
+    the join from the candidates' measured size.
     """
     n = check_n(n)
     county_states = counties.select("State").distinct()
@@ -138,9 +142,10 @@ def top_join_rows(tracts: DataFrame, counties: DataFrame, n: int = 10) -> DataFr
         .orderBy(F.col("TotalPop").desc_nulls_last(), F.col("State").asc())
         .limit(n)
     )
+    if n <= MAX_BROADCAST_CANDIDATES:
+        candidates = F.broadcast(candidates)
     return (
-        F.broadcast(candidates)
-        .join(counties.select("State", "County"), "State")
+        candidates.join(counties.select("State", "County"), "State")
         .select("State", "County", "TotalPop")
         .orderBy(F.col("TotalPop").desc_nulls_last(), F.col("State").asc(), F.col("County").asc())
         .limit(n)

@@ -146,6 +146,19 @@ def test_salted_join_equals_broadcast_join(spark, tiny):
     assert as_bag(by_county.collect()) == as_bag(want)
 
 
+def test_top_join_rows_beyond_the_broadcast_bound(spark, tiny):
+    tracts = clean_areas(spark.read.parquet(f"{tiny}/tracts.parquet"))
+    counties = clean_areas(spark.read.parquet(f"{tiny}/counties.parquet"))
+    n = joins.MAX_BROADCAST_CANDIDATES + 1
+    full = joins.join_on_state(tracts, counties)
+    assert full.count() < n
+    order = [
+        joins.F.col("TotalPop").desc_nulls_last(), joins.F.col("State"), joins.F.col("County")
+    ]
+    got = joins.top_join_rows(tracts, counties, n)
+    assert got.collect() == full.orderBy(*order).collect()
+
+
 def test_rows_and_bytes_counts_text_bytes_exactly(spark):
     # Made-up rows: a two-byte letter, a null text and an empty text.
     df = spark.createDataFrame([("\u00e9", 1), (None, 2), ("", 3)], "s string, n int")
