@@ -5,15 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from area_analytics.llm.decontamination import contamination
+from area_analytics.llm.mixing import Mix
+from area_analytics.llm.sharding import shuffled
 from area_analytics.llm.simhash import near_duplicates
 from area_analytics.sources.tables import table_path
 
 
-def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "documents"))
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in ten-word windows of benchmark items, and of which."""
+    found = contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), window=10)
+    ends = F.filter("spans", lambda _, k: k % 2 == 1)
+    starts = F.filter("spans", lambda _, k: k % 2 == 0)
+    total = F.aggregate(F.zip_with(ends, starts, lambda b, a: b - a), F.lit(0).cast("long"), lambda s, x: s + x)
+    return found.select(
+        "doc_id", "n_words", total.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+        (total > 0).alias("contaminated"),
+    )
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's 64-bit fingerprint and its group of near duplicates (4 bits or fewer apart)."""
-    found = near_duplicates(documents(spark, data_dir), shingle=4, distance=4)
+    found = near_duplicates(table(spark, data_dir, "documents"), shingle=4, distance=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources, weighted 5, 2, 1 in turn, takes of each document."""
+    return Mix(table(spark, data_dir, "documents")).documents()
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in eight shards of a corpus shuffled as a whole."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return shuffled(table(spark, data_dir, "documents"), shards=8).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from area_analytics.llm.words import slices
 from area_analytics.workspace import fresh_folder
@@ -41,8 +42,7 @@ def map_texts(
 
     Texts are never null there, and a slice has about a megabyte of text or one longer text.
     """
-    spark = docs.sparkSession
-    fields = spark.createDataFrame([], schema).schema
+    fields = StructType.fromDDL(schema)
     types = [(f.name, _arrow_type(f.dataType.simpleString())) for f in fields]
     arrow = pa.schema(types)
 
@@ -59,6 +59,20 @@ def map_texts(
     return docs.mapInArrow(run, fields)
 
 
+def filter_texts(docs: DataFrame, keep: Callable[[pa.Array], Iterable[bool]]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose texts ``keep`` answers with true.
+
+    ``keep`` gets the texts of a slice, null ones as empty; the rows themselves stay as they are.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [flag for part in slices(batch) for flag in keep(part.column("text"))]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def _arrow_type(name: str) -> pa.DataType:
     if name.startswith("array<"):
         return pa.list_(_arrow_type(name[6:-1]))

@@ -74,6 +74,7 @@ class Texts:
         offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
         raw = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
         raw = raw[offsets[0] : offsets[-1]]
+        self.raw = raw
         self.data = LOWER[raw] if lower else raw
         self.offsets = offsets - offsets[0]
 
@@ -109,8 +110,23 @@ class Words(Texts):
         at = np.flatnonzero(np.arange(len(self.starts)) + n <= self.first[self.text + 1])
         return at, range_hashes(hashes, at, at + n)
 
-    def word(self, k: int) -> bytes:
-        return self.data[self.starts[k] : self.ends[k]].tobytes()
+    def run(self, k: int, n: int) -> list[bytes]:
+        """``n`` words from word ``k`` on."""
+        return [self.data[a:b].tobytes() for a, b in zip(self.starts[k : k + n], self.ends[k : k + n])]
+
+    def without(self, cut: np.ndarray) -> list[str]:
+        """The texts without the words that ``cut`` marks and what stands between two such words."""
+        gone = np.zeros(len(self.data) + 1, dtype=np.int64)
+        ends = self.ends.copy()
+        joined = cut[:-1] & cut[1:] & (self.text[:-1] == self.text[1:])
+        ends[:-1][joined] = self.starts[1:][joined]
+        np.add.at(gone, self.starts[cut], 1)
+        np.add.at(gone, ends[cut], -1)
+        kept = np.cumsum(gone[:-1]) == 0
+        return [
+            self.raw[a:b][kept[a:b]].tobytes().decode("utf-8", "replace")
+            for a, b in zip(self.offsets, self.offsets[1:])
+        ]
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
