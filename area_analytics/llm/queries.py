@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from area_analytics.llm.decontamination import contamination
 from area_analytics.llm.mixing import Mix
+from area_analytics.llm.quality import quality
 from area_analytics.llm.sharding import shuffled
 from area_analytics.llm.simhash import near_duplicates
+from area_analytics.llm.toxicity import toxicity, train
 from area_analytics.sources.tables import table_path
 
 
@@ -16,6 +18,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, from its style and its source's record, and the verdict."""
+    found = quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    return found.withColumn("keep", F.col("score") >= 0.5)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stand in ten-word windows of benchmark items, and of which."""
     found = contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), window=10)
@@ -52,3 +60,12 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; a third of the documents is held out from training."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    return toxicity(docs, train(docs, labels.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans"
+    )
