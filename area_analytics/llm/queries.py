@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from area_analytics.llm.decontamination import contamination
@@ -10,6 +10,7 @@ from area_analytics.llm.mixing import Mix
 from area_analytics.llm.quality import quality
 from area_analytics.llm.sharding import shuffled
 from area_analytics.llm.simhash import near_duplicates
+from area_analytics.llm.substrings import drop_repeats
 from area_analytics.llm.toxicity import toxicity, train
 from area_analytics.sources.tables import table_path
 
@@ -18,6 +19,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def covered(spans: str) -> Column:
+    """How much the spans of a column (start, end, start, end ...) cover."""
+    signed = F.transform(spans, lambda edge, k: F.when(k % 2 == 1, edge).otherwise(-edge))
+    return F.aggregate(signed, F.lit(0).cast("long"), lambda total, edge: total + edge)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, from its style and its source's record, and the verdict."""
     found = quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
@@ -27,9 +34,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stand in ten-word windows of benchmark items, and of which."""
     found = contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), window=10)
-    ends = F.filter("spans", lambda _, k: k % 2 == 1)
-    starts = F.filter("spans", lambda _, k: k % 2 == 0)
-    total = F.aggregate(F.zip_with(ends, starts, lambda b, a: b - a), F.lit(0).cast("long"), lambda s, x: s + x)
+    total = covered("spans")
     return found.select(
         "doc_id", "n_words", total.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
@@ -69,3 +74,11 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity(docs, train(docs, labels.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans"
     )
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without runs of 20 words that an earlier document has."""
+    return drop_repeats(table(spark, data_dir, "documents"), window=20).select(
+        "doc_id", "n_words", covered("spans").alias("n_removed"),
+        F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"),
+    )
