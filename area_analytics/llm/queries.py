@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from area_analytics.llm.decontamination import contamination
 from area_analytics.llm.mixing import Mix
 from area_analytics.llm.quality import quality
+from area_analytics.llm.repeats import drop_repeated_bytes
 from area_analytics.llm.sharding import shuffled
 from area_analytics.llm.simhash import near_duplicates
 from area_analytics.llm.substrings import drop_repeats
@@ -82,3 +83,11 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", covered("spans").alias("n_removed"),
         F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"),
     )
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without 400-byte strings that stand anywhere else, too."""
+    return drop_repeated_bytes(table(spark, data_dir, "documents"), length=400).select(
+        "doc_id", "n_bytes", covered("spans").alias("n_removed"),
+        (F.size("spans") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
