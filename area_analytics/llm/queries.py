@@ -12,6 +12,7 @@ from area_analytics.llm.repeats import drop_repeated_bytes
 from area_analytics.llm.sharding import shuffled
 from area_analytics.llm.simhash import near_duplicates
 from area_analytics.llm.substrings import drop_repeats
+from area_analytics.llm.templates import drop_templates
 from area_analytics.llm.toxicity import toxicity, train
 from area_analytics.sources.tables import table_path
 
@@ -91,3 +92,10 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", covered("spans").alias("n_removed"),
         (F.size("spans") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def boilerplate_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without lines whose template recurs in ten documents or more."""
+    return drop_templates(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", F.size("dropped").cast("long").alias("n_dropped"), "kept"
+    )
