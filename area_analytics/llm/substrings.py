@@ -114,7 +114,7 @@ def repeated_keys(docs: DataFrame, window: int = WINDOW, width: int = WIDTH) ->
         .repartition("part").sortWithinPartitions("part").mapInArrow(merge, "part long, bits binary")
     )
     bits = np.zeros(ROWS * width // 8, dtype=np.uint8)
-    for number, found in merged.toLocalIterator():
+    for number, found in merged.collect():
         bits[number * part // 8 : (number + 1) * part // 8] = np.frombuffer(found, np.uint8)
     return list(bits.reshape(ROWS, -1))
 

@@ -128,7 +128,7 @@ def drop_templates(docs: DataFrame, depth: int = DEPTH, documents: int = DOCUMEN
         return {"doc_id": batch.column("doc_id"), "n_lines": np.diff(edges), "dropped": dropped, "kept": kept}
 
     return map_texts(
-        rows.join(broadcast_if_small(own, 16 + 8 * F.size("lines")), "at", "left").drop("at"), cut,
+        rows.join(own, "at", "left").drop("at"), cut,
         "doc_id long, n_lines long, dropped array<bigint>, kept string",
     )
 
