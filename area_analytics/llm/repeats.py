@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from area_analytics.llm.substrings import _slide
 from area_analytics.llm.suffixes import sorted_suffixes
-from area_analytics.llm.tables import broadcast_if_small, map_texts, stored
+from area_analytics.llm.tables import map_texts, stored
 from area_analytics.llm.words import Texts, range_hashes
 
 LENGTH = 400
@@ -157,7 +157,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return out
 
     mixed = stored(repeated.where("mixed").groupBy("at").agg(F.collect_set("key").alias("keys")), "mixed-keys")
-    texts = rows.select("at", "text").join(broadcast_if_small(mixed, 16 + 8 * F.size("keys")), "at").select("text", "keys")
+    texts = rows.select("at", "text").join(mixed, "at").select("text", "keys")
     compared = stored(
         map_texts(texts, cut_out, "key long, whole long, anchor int, bytes binary")
         .groupBy("key", "whole", "anchor").agg(F.count("*").alias("n"), F.max("bytes").alias("bytes")),
@@ -196,9 +196,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             kept[row] = np.frombuffer(kept[row], np.uint8)[~gone].tobytes()
         return {"doc_id": batch.column("doc_id"), "n_bytes": sizes, "spans": spans, "kept": kept}
 
-    size = 16 + 24 * F.size("wholes")
     return map_texts(
-        rows.join(broadcast_if_small(covers, size), "at", "left").drop("at"), cut,
+        rows.join(covers, "at", "left").drop("at"), cut,
         "doc_id long, n_bytes long, spans array<bigint>, kept binary",
     )
 
