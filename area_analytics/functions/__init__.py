@@ -5,7 +5,6 @@ from area_analytics.functions.numbers import (
     is_integer_text,
     parse_int32,
     total_pop_fails,
-    truncate_toward_zero,
 )
 from area_analytics.functions.text import (
     NULL_TOKENS,
@@ -23,5 +22,4 @@ __all__ = [
     "split_csv_line",
     "strip_line_marks",
     "total_pop_fails",
-    "truncate_toward_zero",
 ]

@@ -20,8 +20,10 @@ OUTER_SPACE_PATTERN = r"^\s+|\s+$"
 # A whole number of at most nine digits, with optional outer white space: always a 32-bit value.
 SHORT_INTEGER_PATTERN = r"^\s*[+-]?[0-9]{1,9}\s*$"
 
-# Wide enough for every 32-bit value with 18 fractional digits kept before truncation.
-_EXACT_DECIMAL = "decimal(38,18)"
+# The same as DECIMAL_PATTERN, in groups: sign, digits before and after the point, exponent.
+_PARTS_PATTERN = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+# Stands for an exponent beyond 64 bits.
+_FAR = 10**9
 
 
 def _col(c: Column | str) -> Column:
@@ -45,9 +47,22 @@ def is_integer_text(c: Column | str, bits: int = 64) -> Column:
     return text.rlike(INTEGER_PATTERN) & text.try_cast(target).isNotNull()
 
 
-def truncate_toward_zero(c: Column) -> Column:
-    """Drop the fractional part of a decimal value, toward zero (12.7 -> 12, -12.7 -> -12)."""
-    return F.when(c < 0, F.ceil(c)).otherwise(F.floor(c))
+def _whole_part(text: Column) -> Column:
+    """The digits before the decimal point of decimal text, as a number; null beyond ten digits.
+
+    The point is moved by the exponent in the text itself, so no digit is lost to rounding however
+    long the number is.
+    """
+    part = [F.regexp_extract(text, _PARTS_PATTERN, k) for k in range(5)]
+    power = F.when(part[4] == "", F.lit(0)).otherwise(
+        F.coalesce(part[4].try_cast("int"), F.when(part[4].startswith("-"), -_FAR).otherwise(_FAR))
+    ).cast("bigint")
+    digits = F.regexp_replace(F.concat(part[2], part[3]), "^0+", "")
+    size = F.length(part[2]) + power - (F.length(part[2]) + F.length(part[3]) - F.length(digits))
+    whole = F.rpad(F.substring(digits, F.lit(1), F.greatest(size, F.lit(0)).cast("int")), F.least(size, F.lit(10)).cast("int"), "0")
+    return F.when((digits == "") | (size <= 0), F.lit(0).cast("bigint")).when(
+        size <= 10, F.concat(part[1], whole).try_cast("bigint")
+    )
 
 
 def parse_int32(c: Column | str) -> Column:
@@ -55,18 +70,16 @@ def parse_int32(c: Column | str) -> Column:
 
     Outer white space is ignored; the rest must be a decimal number (exponent allowed). The value
     is truncated toward zero. Null, any other text, and values outside the 32-bit range give
-    null. The number is read as an exact decimal rather than a double, so truncation never
-    suffers from binary rounding.
+    null. The digits are cut in the text, so truncation never suffers from rounding.
 
     Most delivered values are short whole numbers; those take a direct cast to ``int`` and skip
-    the white-space rewrite and the decimal read.
+    the white-space rewrite and the reading by parts.
     """
     raw = _col(c)
     text = strip_outer_space(raw)
-    exact = text.try_cast(_EXACT_DECIMAL)
     short = F.trim(raw, F.lit(" \t\n\r\f\u000b")).try_cast("int")
     return F.when(raw.rlike(SHORT_INTEGER_PATTERN), short).when(
-        is_decimal_text(text), truncate_toward_zero(exact).try_cast("int")
+        is_decimal_text(text), _whole_part(text).try_cast("int")
     )
 
 

@@ -17,8 +17,9 @@ NULL_TOKENS = ("", " ", "NA", "N/A", "NULL", "null")
 # A byte-order mark at the start of a line, or a carriage return at its end.
 _LINE_MARKS = "^﻿|\r\\z"
 # A comma followed by an even number of double quotes up to the end of the line, i.e. a comma
-# that is not inside a quoted field.
-_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# that is not inside a quoted field. The quantifiers never give back what they took, so a line with
+# very many quotes needs no deep recursion.
+_FIELD_SEPARATOR = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def _col(c: Column | str) -> Column:

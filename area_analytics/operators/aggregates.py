@@ -81,16 +81,15 @@ COMMUTE_MODES = ("Drive", "Carpool", "Transit", "Walk", "WorkAtHome")
 
 
 def commute_mode_shares(tracts: DataFrame, by: str = "State") -> DataFrame:
-    """Per state, each commute mode's percent weighted by tract population.
+    """Per state, each commute mode's percent of all workers.
 
-    ``State, Population, Drive, Carpool, Transit, Walk, WorkAtHome``: a mode's share is
-    ``sum(mode * TotalPop) / sum(TotalPop)`` over rows with a population, so a large tract counts
-    for more than a small one. States whose rows have no population give null shares.
+    ``State, Employed, Drive, Carpool, Transit, Walk, WorkAtHome``: modes are given as percents of a
+    tract's workers, so a mode's share is ``sum(mode * Employed) / sum(Employed)``. States without
+    workers give null shares.
     """
-    weighted = tracts.where(F.col("TotalPop").isNotNull())
-    total = F.sum("TotalPop").cast("bigint")
+    total = F.sum("Employed")
     shares = [
-        (F.sum(F.col(m) * F.col("TotalPop")) / F.sum("TotalPop").cast("double")).alias(m)
+        F.try_divide(F.sum(F.col(m) * F.col("Employed")), total.cast("double")).alias(m)
         for m in COMMUTE_MODES
     ]
-    return weighted.groupBy(by).agg(total.alias("Population"), *shares)
+    return tracts.groupBy(by).agg(total.alias("Employed"), *shares)

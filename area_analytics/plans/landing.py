@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from area_analytics.functions import parse_int32
-from area_analytics.layout import ID_COLUMNS
+from area_analytics.layout import ID_COLUMNS, column_type, file_layout
+from area_analytics.functions.text import NULL_TOKENS
 from area_analytics.operators import aggregates, joins, ranking
+from area_analytics.operators.cleaning import clean_areas
 from area_analytics.plans.common import landing_lines
 from area_analytics.sources import commits
 from area_analytics.sources import landing as lines_mod
-from area_analytics.sources.catalog import publish_table
-from area_analytics.sources.files import write_parquet
+from area_analytics.sources.catalog import publish_tables
+from area_analytics.sources.files import read_csv, write_parquet
 from area_analytics.workspace import fresh_folder, job_folder
 
 KINDS = tuple(ID_COLUMNS)
@@ -98,9 +100,10 @@ def standard_reports(county: DataFrame, tract: DataFrame) -> dict[str, DataFrame
 def refresh(spark: SparkSession, lines: DataFrame, folder: str) -> RefreshResult:
     """Load delivered lines: parse, quarantine, clean, store, publish and report.
 
-    Each kind is stored as Snappy Parquet in a new version folder under ``folder`` and then
-    published as table ``county`` or ``tract``, replacing the earlier table. If the input cannot
-    be read or a write fails, the error is raised and the earlier tables stay as they were.
+    Each kind is stored as Snappy Parquet in a new version folder under ``folder``. Once both are
+    stored they are published as tables ``county`` and ``tract``, replacing the earlier tables. If
+    the input cannot be read or a write fails, the error is raised and both stay as they were. Then
+    the standard reports are computed on the published tables and stored under ``folder``.
     The classified lines are written once as Parquet under the shared checkpoint folder and read
     back, so the kinds and the quarantine do not each parse the lines again, and a lost executor
     recomputes from those files rather than from the raw lines. Parquet (unlike an RDD
@@ -118,14 +121,43 @@ def refresh(spark: SparkSession, lines: DataFrame, folder: str) -> RefreshResult
     classified = spark.read.parquet(staged)
     quarantine_path = fresh_folder(spark, "quarantine")
     write_parquet(lines_mod.bad_lines(classified), quarantine_path)
-    tables = {}
-    for kind in KINDS:
-        rows = lines_mod.clean_typed_rows(classified, kind).drop("FileName", "LineNo")
-        name = TABLE_NAMES[kind]
-        publish_table(rows, name, f"{folder.rstrip('/')}/{name}")
-        tables[kind] = spark.table(name)
-    quarantine = spark.read.parquet(quarantine_path)
-    return RefreshResult(tables, quarantine, standard_reports(tables["county"], tables["tract"]))
+    rows = {kind: lines_mod.clean_typed_rows(classified, kind).drop("FileName", "LineNo") for kind in KINDS}
+    return _publish(spark, rows, spark.read.parquet(quarantine_path), folder)
+
+
+def _publish(
+    spark: SparkSession, rows: dict[str, DataFrame], quarantine: DataFrame, folder: str
+) -> RefreshResult:
+    """Store and publish the clean ``rows`` of each kind, then store the reports on them."""
+    root = folder.rstrip("/")
+    names = {TABLE_NAMES[kind]: df for kind, df in rows.items()}
+    publish_tables(names, {name: f"{root}/{name}" for name in names})
+    tables = {kind: spark.table(TABLE_NAMES[kind]) for kind in rows}
+    reports = {}
+    for name, report in standard_reports(tables["county"], tables["tract"]).items():
+        write_parquet(report.coalesce(1), f"{root}/reports/{name}")
+        reports[name] = spark.read.parquet(f"{root}/reports/{name}")
+    return RefreshResult(tables, quarantine, reports)
+
+
+def load_csv(spark: SparkSession, county_path: str, tract_path: str, folder: str) -> RefreshResult:
+    """Load a county and a tract CSV file (or folder of files) with headers, as ``refresh`` does.
+
+    Columns are typed by name, and null tokens are null. A row with a value that its column can't
+    hold is incomplete, so it is dropped; nothing is quarantined, as Spark's reader splits the lines.
+    """
+    rows = {}
+    for kind, path in (("county", county_path), ("tract", tract_path)):
+        names = spark.read.option("header", "true").csv(path).columns
+        missing = {name for name, _ in file_layout(kind)} - set(names)
+        if missing:
+            raise ValueError(f"{path} has no columns {sorted(missing)}")
+        known = {name for name, _ in file_layout(kind)}
+        types = {n: "bigint" if n == ID_COLUMNS[kind] else column_type(n) if n in known else "string" for n in names}
+        schema = ", ".join(f"`{name}` {kind_}" for name, kind_ in types.items())
+        rows[kind] = clean_areas(read_csv(spark, path, schema, null_tokens=NULL_TOKENS))
+    none = spark.createDataFrame([], "FileName string, LineNo int, Line string, Reason string")
+    return _publish(spark, rows, none, folder)
 
 
 def refresh_census_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,39 +229,26 @@ def resume_load(
             spark.read.schema(staged_schema).parquet(staged).where(F.col("Part") == part).drop("Part")
         )
         classified = lines_mod.classify_lines(part_lines)
-        rows = reduce(
-            DataFrame.unionByName,
-            [
-                lines_mod.clean_typed_rows(classified, kind)
-                .select(
-                    "FileName",
-                    "LineNo",
-                    F.lit(kind).alias("Kind"),
-                    F.col(ID_COLUMNS[kind]).alias("AreaId"),
-                    "TotalPop",
-                )
-                for kind in KINDS
-            ],
-        )
         path = f"{folder.rstrip('/')}/data/part={part}"
-        write_parquet(rows, path)
+        for kind in KINDS:
+            write_parquet(lines_mod.clean_typed_rows(classified, kind), f"{path}/{kind}")
         commits.commit(spark, folder, part, path, f"parts={parts}")
     return True
 
 
-def stored_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of every committed part of a resumable load."""
+def stored_load(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The clean rows of one kind in every committed part of a resumable load, with all columns."""
     log = commits.read_log(spark, folder).where(F.col("Step") != STAGED_STEP)
     paths = sorted({r["Path"] for r in log.select("Path").distinct().collect()})
     if not paths:
         raise RuntimeError(f"nothing committed under {folder}")
-    return spark.read.parquet(*paths)
+    return spark.read.parquet(*(f"{path}/{kind}" for path in paths))
 
 
 def resume_load_after_stop(
     spark: SparkSession, data_dir: str, parts: int = 4, parts_per_run: int = 2
 ) -> DataFrame:
-    """Load the delivered lines in several runs, each doing a few parts; the stored rows.
+    """Load the delivered lines in several runs, each doing a few parts; which rows are stored.
 
     Every run after the first resumes from the committed parts of the ones before.
     """
@@ -237,4 +256,9 @@ def resume_load_after_stop(
     lines = landing_lines(spark, data_dir)
     while not resume_load(spark, lines, folder, parts=parts, max_parts=parts_per_run):
         pass
-    return stored_load(spark, folder)
+    return reduce(DataFrame.unionByName, [
+        stored_load(spark, folder, kind).select(
+            "FileName", "LineNo", F.lit(kind).alias("Kind"), F.col(ID_COLUMNS[kind]).alias("AreaId"), "TotalPop"
+        )
+        for kind in KINDS
+    ])

@@ -199,10 +199,10 @@ def commute_mode_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMMUTE_MODE_SHARES_SQL = _CT + (
-    "SELECT State, CAST(SUM(TotalPop) AS BIGINT) AS Population, "
+    "SELECT State, CAST(SUM(Employed) AS BIGINT) AS Employed, "
     + ", ".join(
-        f"SUM({m} * TotalPop) / CAST(SUM(TotalPop) AS DOUBLE) AS {m}"
+        f"SUM({m} * Employed) / NULLIF(CAST(SUM(Employed) AS DOUBLE), 0) AS {m}"
         for m in aggregates.COMMUTE_MODES
     )
-    + " FROM t WHERE TotalPop IS NOT NULL GROUP BY State"
+    + " FROM t GROUP BY State"
 )

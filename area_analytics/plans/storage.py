@@ -7,6 +7,7 @@ stored, read back, so the result shows exactly what a later reader gets.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from area_analytics.operators import aggregates, joins, ranking, revisions
 from area_analytics.plans.common import clean_counties, clean_tracts, tracts
@@ -56,21 +57,16 @@ def publish_area_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("county")
 
 
-def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    publish_table(df, name, f"{fresh_folder(spark, 'published')}/{name}")
-    return spark.table(name)
-
-
-def top_n_counties(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
+def top_n_counties(spark: SparkSession, n: int = 6, table: str = "county") -> DataFrame:
     """The ``n`` most populous county rows of the published county table."""
     n = ranking.check_n(n)
-    return ranking.top_counties(_published(spark, "county", clean_counties(spark, data_dir)), n)
+    return ranking.top_counties(spark.table(table), n)
 
 
-def top_n_density(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
+def top_n_density(spark: SparkSession, n: int = 6, table: str = "tract") -> DataFrame:
     """The ``n`` states with the most people per tract row of the published tract table."""
     n = ranking.check_n(n)
-    return ranking.top_density(_published(spark, "tract", clean_tracts(spark, data_dir)), n)
+    return ranking.top_density(spark.table(table), n)
 
 
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +112,10 @@ def merge_current(spark: SparkSession, batch: DataFrame, folder: str, step: int
     tracts are inserted and older versions replaced; it is written to a new version folder and
     then committed. The merge depends only on the set of rows, so repeating a batch, or merging
     in any order or split, gives the same table. ``step`` names the version (the next number by
-    default); a rerun of the same step rewrites that version from the same predecessor.
+    default); a rerun of a step that is committed leaves it as it is.
     """
+    if step is not None and step in commits.committed_steps(spark, folder):
+        return f"{folder.rstrip('/')}/v={step}"
     previous = commits.latest(spark, folder, before=step)
     merged = batch
     if previous is not None:
@@ -139,9 +137,13 @@ def current_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_tract_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the tract feed into a stored current tract table; the table."""
+    """Merge the tract feed into a stored current tract table, its earlier half first; the table."""
     folder = fresh_folder(spark, "current-tracts")
-    merge_current(spark, tracts(spark, data_dir), folder)
+    feed = tracts(spark, data_dir)
+    first, last = feed.agg(F.min("UpdatedAt"), F.max("UpdatedAt")).first()
+    early = F.coalesce(F.col("UpdatedAt") < F.lit(first + (last - first) / 2 if first else None), F.lit(True))
+    merge_current(spark, feed.where(early), folder)
+    merge_current(spark, feed.where(~early), folder)
     return current_table(spark, folder)
 
 

@@ -28,24 +28,51 @@ def publish_table(
 
     Returns the version folder that now backs the table.
     """
-    spark = df.sparkSession
-    version = f"{folder.rstrip('/')}/v-{uuid.uuid4().hex}"
-    write_parquet(df, version, compression)
-    point_table(spark, name, version)
-    return version
+    return publish_tables({name: df}, {name: folder}, compression)[name]
+
+
+def publish_tables(
+    tables: dict[str, DataFrame], folders: dict[str, str], compression: str = "snappy"
+) -> dict[str, str]:
+    """Store several tables, and publish them only once all are stored; their version folders.
+
+    If one can't be read or written, every earlier table stays as it was.
+    """
+    versions = {name: f"{folders[name].rstrip('/')}/v-{uuid.uuid4().hex}" for name in tables}
+    for name, df in tables.items():
+        check_replaceable(df.sparkSession, name)
+        write_parquet(df, versions[name], compression)
+    for name, df in tables.items():
+        point_table(df.sparkSession, name, versions[name])
+    return versions
+
+
+def check_replaceable(spark: SparkSession, name: str) -> bool:
+    """Whether ``name`` exists; an error if it isn't an external table.
+
+    Replacing a managed table would delete its files, and a view is not ours to replace.
+    """
+    if not spark.catalog.tableExists(name):
+        return False
+    kind = spark.catalog.getTable(name).tableType
+    if kind != "EXTERNAL":
+        raise ValueError(f"{name} exists as a {kind.lower()} table; not replacing it")
+    return True
 
 
 def point_table(spark: SparkSession, name: str, path: str) -> None:
     """Make ``name`` an external Parquet table over the files at ``path``.
 
-    An earlier external table of that name is replaced; dropping it removes only the catalog
-    entry, never its files. Any other object of that name (a managed table, whose files a drop
-    would delete, or a view) is left alone and an error is raised.
+    An earlier external table with the same columns gets the new location in one step, so there is
+    always a table of that name. With other columns it is dropped first, which removes the catalog
+    entry and never its files.
     """
-    if spark.catalog.tableExists(name):
-        kind = spark.catalog.getTable(name).tableType
-        if kind != "EXTERNAL":
-            raise ValueError(f"{name} exists as a {kind.lower()} table; not replacing it")
+    if check_replaceable(spark, name):
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return
         spark.sql(f"DROP TABLE {_quoted(name)}")
     spark.catalog.createTable(name, path=path, source="parquet")
 

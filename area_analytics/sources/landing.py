@@ -80,7 +80,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     values = F.transform(F.col("Fields"), null_if_token)
     ids_ok = is_integer_text(F.get(values, 0))
     rest_ok = F.forall(
-        F.slice(F.arrays_zip(F.col("Names").alias("n"), values.alias("v")), 2, 1_000_000),
+        F.filter(F.arrays_zip(F.col("Names").alias("n"), values.alias("v")), lambda _, k: k > 0),
         lambda x: _value_ok(x["n"], x["v"]),
     )
     status = (
@@ -163,10 +163,10 @@ def typed_rows(classified: DataFrame, kind: str) -> DataFrame:
 def clean_typed_rows(classified: DataFrame, kind: str) -> DataFrame:
     """Typed rows of one kind after the load's cleaning: complete rows, ``TotalPop`` as int.
 
-    ``FileName`` and ``LineNo`` trace each row to its line; they are never null, so cleaning
-    looks at the file's own columns only.
+    A row is complete if every column of its file's header has a value, also a column that the
+    layout does not know. ``FileName`` and ``LineNo`` trace each row to its line.
     """
-    return clean_areas(typed_rows(classified, kind))
+    return clean_areas(typed_rows(classified.where(complete(classified)), kind))
 
 
 def infer_types(classified: DataFrame) -> DataFrame:
@@ -175,20 +175,22 @@ def infer_types(classified: DataFrame) -> DataFrame:
     Uses every data line whose field count equals its header's. Only an empty field is missing
     here, so a token such as ``NA`` makes its column text. Over the present values the type is
     ``int`` if all are whole numbers within 32 bits, ``bigint`` within 64 bits, ``double`` if all
-    are decimal numbers, else ``string``; a column with no present value is ``string``.
+    are decimal numbers, else ``string``; a column with no present value is ``string``, also where
+    a header has no lines below it.
 
     Fields are exploded next to their position and reduced with a map-side partial aggregate, so
     only one row per kind and column leaves each task.
     """
     data = classified.where(
-        F.col("Status").isin("good", "bad_value") & F.col("Kind").isNotNull()
+        F.col("Status").isin("good", "bad_value", "header") & F.col("Kind").isNotNull()
     ).select(
         "Kind",
+        "Status",
         F.posexplode(F.arrays_zip(F.col("Names").alias("n"), F.col("Fields").alias("v"))).alias(
             "i", "f"
         ),
     )
-    value = F.col("f.v")
+    value = F.when(F.col("Status") == "header", "").otherwise(F.col("f.v"))
     present = value != ""
 
     def share(check: Column) -> Column:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 AREA_TABLES = ("states", "counties", "tracts", "landing_lines")
 
@@ -14,23 +13,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def as_instants(df: DataFrame) -> DataFrame:
-    """Timestamps stored without a time zone, which hold UTC times, as ``timestamp`` instants.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``data_dir``; columns are pruned and filters pushed at the scan.
 
-    The wall-clock value is moved from UTC to the session's zone and then read in that zone, so
-    the instant is right whatever the session time zone is. Other columns are untouched.
+    Timestamps that are stored without a time zone hold UTC times. They are read as instants, which
+    stay the same whatever the session's time zone is.
     """
-    cols = [
-        F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col(f.name))
-        .cast("timestamp")
-        .alias(f.name)
-        if isinstance(f.dataType, TimestampNTZType)
-        else F.col(f.name)
-        for f in df.schema.fields
+    path = table_path(data_dir, name)
+    fields = spark.read.parquet(path).schema.fields
+    if not any(isinstance(f.dataType, TimestampNTZType) for f in fields):
+        return spark.read.parquet(path)
+    instants = [
+        StructField(f.name, TimestampType()) if isinstance(f.dataType, TimestampNTZType) else f for f in fields
     ]
-    return df.select(*cols)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``; columns are pruned and filters pushed at the scan."""
-    return as_instants(spark.read.parquet(table_path(data_dir, name)))
+    return spark.read.schema(StructType(instants)).parquet(path)

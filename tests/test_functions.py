@@ -93,3 +93,14 @@ def test_strip_line_marks_and_null_tokens(spark):
     )
     kept = [r[0] for r in tokens.select(null_if_token("t")).collect()]
     assert kept == [None] * 6 + ["na", "  ", "N.A.", "0"]
+
+
+@pytest.mark.parametrize("text, value", [
+    ("0.9999999999999999999", 0), ("2147483647.9999999999999999999", 2147483647), ("-2147483648.9", -2147483648),
+    ("2147483648", None), (".5", 0), ("-.5", 0), ("00012.", 12), ("12e3", 12000), ("1.9999999999999999999999e1", 19),
+    ("123456e-4", 12), ("0.00012e5", 12), ("0e999999999999", 0), ("1e999999999999", None), ("1e-999999999999", 0),
+    ("1e10", None), ("0000000000000000000000000000000000000000000007.5", 7), ("e5", None), (".", None), ("-12.7", -12),
+])
+def test_population_text_is_cut_without_rounding(spark, text, value):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(parse_int32("t")).first()[0] == value

@@ -195,8 +195,8 @@ def test_refresh_keeps_clean_rows_and_publishes(spark, odd, scratch):
     assert set(result.reports) == {
         "population_by_state", "county_summary", "top_counties", "top_join_rows", "top_density",
     }
-    for report in result.reports.values():
-        report.collect()
+    for name, report in result.reports.items():
+        assert report.count() == spark.read.parquet(f"{scratch}/reports/{name}").count() > 0
 
 
 def test_refresh_with_missing_input_keeps_earlier_tables(spark, tiny, scratch):
@@ -207,11 +207,66 @@ def test_refresh_with_missing_input_keeps_earlier_tables(spark, tiny, scratch):
     assert sorted(spark.table("county").collect()) == before
 
 
+def test_refresh_that_fails_at_the_second_table_keeps_both(spark, tiny, scratch, monkeypatch):
+    lines = spark.read.parquet(f"{tiny}/landing_lines.parquet")
+    landing.refresh(spark, lines, scratch)
+    before = [sorted(spark.table(name).collect()) for name in ("county", "tract")]
+    typed = lines_mod.clean_typed_rows
+
+    def failing(classified, kind):
+        rows = typed(classified, kind).limit(1)
+        return rows.withColumn("State", lines_mod.F.raise_error(lines_mod.F.lit("stop"))) if kind == "tract" else rows
+
+    monkeypatch.setattr(lines_mod, "clean_typed_rows", failing)
+    with pytest.raises(Exception, match="stop"):
+        landing.refresh(spark, lines, scratch)
+    assert [sorted(spark.table(name).collect()) for name in ("county", "tract")] == before
+
+
+def made_up_lines(spark, texts):
+    rows = [(k, "county_x.csv", k, text) for k, text in enumerate(texts, 1)]
+    return spark.createDataFrame(rows, "LineId bigint, FileName string, LineNo int, Line string")
+
+
+def test_a_line_with_very_many_quotes_is_quarantined(spark):
+    lines = made_up_lines(spark, [_H, '"' * 100_000 + ",x", f"1,Alder,Ash,5,{_TAIL}"])
+    found = {r["LineNo"]: r["Status"] for r in lines_mod.classify_lines(lines).collect()}
+    assert found == {1: "header", 2: "field_count", 3: "good"}
+
+
+def test_a_header_without_lines_still_has_types(spark):
+    types = lines_mod.infer_types(lines_mod.classify_lines(made_up_lines(spark, [_H]))).collect()
+    assert len(types) == 26 and {r["Type"] for r in types} == {"string"}
+
+
+def test_a_row_with_an_unknown_empty_column_is_incomplete(spark):
+    lines = made_up_lines(spark, [_H + ",Extra", f"1,Alder,Ash,5,{_TAIL},", f"2,Alder,Ash,5,{_TAIL},6"])
+    classified = lines_mod.classify_lines(lines)
+    assert [r["CensusId"] for r in lines_mod.clean_typed_rows(classified, "county").collect()] == [2]
+    assert lines_mod.audit_by_file(classified).first()["CleanRows"] == 1
+
+
+def test_csv_files_become_published_tables(spark, scratch):
+    for kind, name in (("county", "CensusId"), ("tract", "CensusTract")):
+        header = _H.replace("CensusId", name)
+        lines = [header, f'7,Alder,"Ash, East",500.9,{_TAIL}', f"8,Alder,NA,5,{_TAIL}", f"9,Birch,Elm,abc,{_TAIL}"]
+        with open(f"{scratch}/{kind}.csv", "w") as file:
+            file.write("\n".join(lines))
+    result = landing.load_csv(spark, f"{scratch}/county.csv", f"{scratch}/tract.csv", f"{scratch}/out")
+    expected = [(7, "Alder", "Ash, East", 500), (9, "Birch", "Elm", None)]
+    columns = ["CensusId", "State", "County", "TotalPop"]
+    assert as_bag(spark.table("county").select(columns).collect()) == as_bag(expected)
+    assert result.tables["tract"].count() == 2 and result.reports["top_density"].count() == 2
+    with pytest.raises(Exception):
+        landing.load_csv(spark, f"{scratch}/county.csv", f"{scratch}/missing.csv", f"{scratch}/out")
+    assert spark.table("county").count() == 2
+
+
 def test_resume_with_no_lines_stores_nothing(spark, odd, scratch):
     empty = spark.read.parquet(f"{odd}/landing_lines.parquet").limit(0)
     target = f"{scratch}/resumable-empty"
     assert landing.resume_load(spark, empty, target, parts=3) is True
-    assert landing.stored_load(spark, target).count() == 0
+    assert all(landing.stored_load(spark, target, kind).count() == 0 for kind in landing.KINDS)
 
 
 def test_resume_after_stops_equals_one_load(spark, odd, scratch):
@@ -224,12 +279,11 @@ def test_resume_after_stops_equals_one_load(spark, odd, scratch):
     while not landing.resume_load(spark, lines, target, parts=4, max_parts=1):
         runs += 1
     assert runs >= 3
-    stored = landing.stored_load(spark, target)
-    once = landing.refresh(spark, lines, f"{scratch}/once").rows()
-    assert as_bag(stored.select("Kind", "AreaId", "TotalPop").collect()) == as_bag(
-        once.select("Kind", "AreaId", "TotalPop").collect()
-    )
-    assert stored.groupBy("FileName", "LineNo").count().where("count > 1").count() == 0
+    once = landing.refresh(spark, lines, f"{scratch}/once")
+    for kind, table in once.tables.items():
+        stored = landing.stored_load(spark, target, kind)
+        assert as_bag(stored.drop("FileName", "LineNo").collect()) == as_bag(table.collect())
+        assert stored.groupBy("FileName", "LineNo").count().where("count > 1").count() == 0
     log = commits.read_log(spark, target)
     assert log.where(f"Step = {landing.STAGED_STEP}").count() == 1
     assert sorted(r["Step"] for r in log.where("Step >= 0").collect()) == [0, 1, 2, 3]

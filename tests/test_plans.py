@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import pytest
 
+from area_analytics.plans.common import clean_counties
+from area_analytics.sources.catalog import publish_table
 from area_analytics.operators import aggregates, joins, ranking
 from area_analytics.plans import feed, reports, storage
 from area_analytics.plans.common import clean_counties, clean_tracts
@@ -83,7 +85,8 @@ def test_state_aggregates_combine_on_the_map_side(stored):
         assert plan.count("Exchange hashpartitioning(State") == 1
 
 
-def test_published_top_n_reads_the_published_table(spark, tiny):
-    plan = physical(storage.top_n_counties(spark, tiny, 3))
+def test_published_top_n_reads_the_published_table(spark, tiny, scratch):
+    publish_table(clean_counties(spark, tiny), "planned_test_table", scratch)
+    plan = physical(storage.top_n_counties(spark, 3, "planned_test_table"))
     assert "TakeOrderedAndProject(limit=3" in plan
     assert "ReadSchema: struct<State:string,County:string,TotalPop:int>" in plan

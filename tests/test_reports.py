@@ -7,6 +7,9 @@ import pytest
 from area_analytics.operators import aggregates, joins, ranking
 from area_analytics.operators.cleaning import clean_areas
 from area_analytics.plans import feed, reports, storage
+from area_analytics.plans.common import clean_counties, clean_tracts
+from area_analytics.sources.catalog import publish_table, table_location
+from area_analytics.workspace import fresh_folder
 from tests import fixtures
 from tests.helpers import as_bag, normal_rows, oracle
 
@@ -15,6 +18,21 @@ ORDERED = {
     "population_by_state", "top_counties", "top_join_rows", "top_density", "top_density_current",
 }
 
+
+def published_top_n(clean, top_n):
+    """Publish a cleaned table, rank it by name, and see that the table stayed as it was."""
+
+    def job(spark, data_dir):
+        publish_table(clean(spark, data_dir), "ranked_test_table", fresh_folder(spark, "ranked"))
+        place = table_location(spark, "ranked_test_table")
+        result = top_n(spark, table="ranked_test_table")
+        result.collect()
+        assert table_location(spark, "ranked_test_table") == place
+        return result
+
+    return job
+
+
 SQL_CHECKED = {
     "drop_incomplete": (reports.drop_incomplete, reports.DROP_INCOMPLETE_SQL),
     "cast_int": (reports.cast_int, reports.CAST_INT_SQL),
@@ -44,8 +62,8 @@ SQL_CHECKED = {
     "write_clean_parquet": (storage.write_clean_parquet, storage.WRITE_CLEAN_PARQUET_SQL),
     "export_report_csv": (storage.export_report_csv, storage.EXPORT_REPORT_CSV_SQL),
     "export_census_reports": (storage.export_census_reports, storage.EXPORT_CENSUS_REPORTS_SQL),
-    "top_n_counties": (storage.top_n_counties, storage.TOP_N_COUNTIES_SQL),
-    "top_n_density": (storage.top_n_density, storage.TOP_N_DENSITY_SQL),
+    "top_n_counties": (published_top_n(clean_counties, storage.top_n_counties), storage.TOP_N_COUNTIES_SQL),
+    "top_n_density": (published_top_n(clean_tracts, storage.top_n_density), storage.TOP_N_DENSITY_SQL),
 }
 
 
@@ -102,12 +120,20 @@ def test_one_state_with_a_null_measure(spark):
     assert aggregates.state_tract_ratio(df).collect() == [("S", 10, 2, 5.0)]
 
 
+def test_commute_modes_are_weighted_by_workers(spark):
+    modes = "Drive double, Carpool double, Transit double, Walk double, WorkAtHome double"
+    rows = [("A", 100, 30, 50.0, *[10.0] * 4), ("A", 900, 10, 90.0, *[2.0] * 4), ("B", 0, 0, 1.0, *[1.0] * 4)]
+    df = spark.createDataFrame(rows, f"State string, TotalPop int, Employed bigint, {modes}")
+    found = {r["State"]: tuple(r)[1:3] for r in aggregates.commute_mode_shares(df).collect()}
+    assert found == {"A": (40, 60.0), "B": (0, None)}
+
+
 @pytest.mark.parametrize("n", [0, -1, "5", 2.0, True, None])
-def test_n_must_be_a_positive_integer(spark, made_up, n):
+def test_n_must_be_a_positive_integer(spark, n):
     with pytest.raises(ValueError):
-        storage.top_n_counties(spark, made_up, n)
+        storage.top_n_counties(spark, n)
     with pytest.raises(ValueError):
-        storage.top_n_density(spark, made_up, n)
+        storage.top_n_density(spark, n)
 
 
 def test_top_n_is_a_prefix_of_the_next(spark, small):
@@ -178,19 +204,6 @@ def test_byte_bound_turns_the_broadcast_into_a_salted_join(spark, tiny):
     assert as_bag(salted.collect()) == as_bag(broadcast.collect())
 
 
-def test_commute_shares_weight_by_population(spark):
-    # Made-up tracts: a large tract that drives and a small one that walks.
-    df = spark.createDataFrame(
-        [("S", 900, 100.0, 0.0, 0.0, 0.0, 0.0), ("S", 100, 0.0, 0.0, 0.0, 100.0, 0.0),
-         ("T", None, 50.0, 50.0, 0.0, 0.0, 0.0)],
-        "State string, TotalPop int, Drive double, Carpool double, Transit double, Walk double, WorkAtHome double",
-    )
-    got = {r["State"]: r for r in aggregates.commute_mode_shares(df).collect()}
-    assert set(got) == {"S"}
-    assert got["S"]["Population"] == 1000
-    assert got["S"]["Drive"] == 90.0 and got["S"]["Walk"] == 10.0 and got["S"]["Carpool"] == 0.0
-
-
 def test_salted_state_and_county_join(spark, odd):
     tracts = clean_areas(spark.read.parquet(f"{odd}/tracts.parquet"))
     counties = clean_areas(spark.read.parquet(f"{odd}/counties.parquet"))

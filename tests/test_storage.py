@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from area_analytics.operators import revisions
 from area_analytics.plans import storage
+from area_analytics.sources.tables import read_table
 from area_analytics.sources.catalog import publish_table, table_location
 from area_analytics.sources.files import read_csv, read_parquet, write_balanced, write_csv, write_parquet
 from tests.helpers import as_bag
@@ -131,13 +132,14 @@ def test_merge_in_batches_equals_one_merge(spark, small, scratch):
     assert as_bag(storage.current_table(spark, folder).collect()) == as_bag(whole.collect())
 
 
-def test_replayed_merge_step_rewrites_the_same_version(spark, tiny, scratch):
+def test_replayed_merge_step_leaves_its_version(spark, tiny, scratch):
     feed = spark.read.parquet(f"{tiny}/tracts.parquet")
     first, second = feed.randomSplit([1.0, 1.0], seed=3)
     folder = f"{scratch}/current"
     storage.merge_current(spark, first, folder, step=0)
     storage.merge_current(spark, second, folder, step=1)
-    storage.merge_current(spark, second, folder, step=1)
+    # a committed step is not written again, whatever it is called with
+    storage.merge_current(spark, first.limit(1), folder, step=1)
     want = revisions.latest_versions(feed)
     assert as_bag(storage.current_table(spark, folder).collect()) == as_bag(want.collect())
 
@@ -148,3 +150,16 @@ def test_latest_versions_depend_only_on_the_set_of_rows(spark, tiny):
     twice = revisions.latest_versions(feed.unionByName(feed).orderBy(F.rand(1)))
     assert as_bag(once.collect()) == as_bag(twice.collect())
     assert once.groupBy("CensusTract").count().where("count > 1").count() == 0
+
+
+def test_instants_stay_apart_when_clocks_go_back(spark, scratch):
+    spark.sql("SELECT timestamp_ntz'2016-11-06 05:30:00' AS t UNION ALL SELECT timestamp_ntz'2016-11-06 06:30:00'").write.parquet(
+        f"{scratch}/times.parquet"
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = read_table(spark, scratch, "times").selectExpr("unix_seconds(t)").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(r[0] for r in found) == [1478410200, 1478413800]
