@@ -93,3 +93,29 @@ def commute_mode_shares(tracts: DataFrame, by: str = "State") -> DataFrame:
         for m in COMMUTE_MODES
     ]
     return tracts.groupBy(by).agg(total.alias("Employed"), *shares)
+
+
+def income_medians(counties: DataFrame) -> DataFrame:
+    """``State, Counties, MedianIncome, MedianIncomeErr``: exact medians over a state's county rows."""
+    return counties.groupBy("State").agg(
+        F.count(F.lit(1)).alias("Counties"),
+        F.median("Income").alias("MedianIncome"),
+        F.median("IncomeErr").alias("MedianIncomeErr"),
+    )
+
+
+def poverty_by_region(counties: DataFrame, states: DataFrame) -> DataFrame:
+    """``Region, TotalPopulation, Poverty, ChildPoverty``: percents weighted by county population.
+
+    Counties are summed per state code first, so only one row per state is joined to its region.
+    """
+    people = F.col("TotalPop").cast("bigint")
+    per_code = counties.where("TotalPop > 0").groupBy(F.expr("CensusId div 1000000000").alias("StateCode")).agg(
+        F.sum(people).alias("People"),
+        *(F.sum(F.col(name) * people).alias(name) for name in ("Poverty", "ChildPoverty")),
+    )
+    total = F.sum("People")
+    return per_code.join(F.broadcast(states.select("StateCode", "Region")), "StateCode").groupBy("Region").agg(
+        total.alias("TotalPopulation"),
+        *((F.sum(name) / total).alias(name) for name in ("Poverty", "ChildPoverty")),
+    )

@@ -49,3 +49,24 @@ def revision_counts(feed: DataFrame) -> DataFrame:
         F.count(F.when(F.col("revised"), True)).alias("Revised"),
         F.sum("repeats").cast("bigint").alias("Repeats"),
     )
+
+
+def stale_counties(counties: DataFrame, tracts: DataFrame) -> DataFrame:
+    """Counties published before the latest revision of their tracts, with what has changed since.
+
+    ``CensusId, State, County, UpdatedAt, LatestTractAt, NewerTracts, RevisedTracts``: newer tracts
+    have a version later than the county's, and revised ones of them have several versions. Tracts are
+    reduced to one short row each before they meet the counties.
+    """
+    versions = tracts.groupBy(F.expr("CensusTract div 100000").alias("CensusId"), "CensusTract").agg(
+        F.min("UpdatedAt").alias("First"), F.max("UpdatedAt").alias("Last")
+    )
+    areas = counties.select("CensusId", "State", "County", "UpdatedAt").distinct()
+    return (
+        areas.join(versions, "CensusId").where("Last > UpdatedAt")
+        .groupBy("CensusId", "State", "County", "UpdatedAt").agg(
+            F.max("Last").alias("LatestTractAt"),
+            F.count(F.lit(1)).alias("NewerTracts"),
+            F.count(F.when(F.col("First") < F.col("Last"), True)).alias("RevisedTracts"),
+        )
+    )

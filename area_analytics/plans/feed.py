@@ -135,3 +135,19 @@ def _null_profile_sql(table: str, id_column: str) -> str:
 NULL_PROFILE_SQL = (
     _null_profile_sql("counties", "CensusId") + " UNION ALL " + _null_profile_sql("tracts", "CensusTract")
 )
+
+
+def stale_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties whose figures are older than the latest revision of one of their tracts."""
+    return revisions.stale_counties(counties(spark, data_dir), tracts(spark, data_dir))
+
+
+STALE_COUNTIES_SQL = """
+SELECT c.CensusId, c.State, c.County, c.UpdatedAt, MAX(t.UpdatedAt) AS LatestTractAt,
+       COUNT(DISTINCT t.CensusTract) AS NewerTracts,
+       COUNT(DISTINCT CASE WHEN r.n > 1 THEN t.CensusTract END) AS RevisedTracts
+FROM (SELECT DISTINCT CensusId, State, County, UpdatedAt FROM counties) c
+JOIN tracts t ON t.CensusTract // 100000 = c.CensusId AND t.UpdatedAt > c.UpdatedAt
+JOIN (SELECT CensusTract, COUNT(DISTINCT UpdatedAt) AS n FROM tracts GROUP BY 1) r ON r.CensusTract = t.CensusTract
+GROUP BY 1, 2, 3, 4
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from area_analytics.operators import aggregates, approximate, joins, ranking, reconcile
 from area_analytics.operators.cleaning import cast_int as cast_int_op
 from area_analytics.operators.cleaning import drop_incomplete as drop_incomplete_op
-from area_analytics.plans.common import clean_counties, clean_tracts, states, tracts
+from area_analytics.plans.common import clean_counties, clean_tracts, counties, states, tracts
 from area_analytics.plans.sql import CLEAN_COUNTIES, CLEAN_TRACTS, complete_sql, int32_sql
 
 _CC = f"WITH c AS ({CLEAN_COUNTIES}) "
@@ -206,3 +206,27 @@ COMMUTE_MODE_SHARES_SQL = _CT + (
     )
     + " FROM t GROUP BY State"
 )
+
+
+def county_income_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median household income, and median margin of error, of each state's clean counties."""
+    return aggregates.income_medians(drop_incomplete_op(counties(spark, data_dir)))
+
+
+COUNTY_INCOME_SUMMARY_SQL = (
+    _CC + "SELECT State, COUNT(*) AS Counties, median(Income) AS MedianIncome, "
+    "median(IncomeErr) AS MedianIncomeErr FROM c GROUP BY State"
+)
+
+
+def poverty_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poverty and child poverty of each region's people, over the clean counties."""
+    return aggregates.poverty_by_region(clean_counties(spark, data_dir), states(spark, data_dir))
+
+
+POVERTY_BY_REGION_SQL = (
+    _CC + "SELECT Region, CAST(SUM(TotalPop) AS BIGINT) AS TotalPopulation, "
+    "SUM(Poverty * TotalPop) / SUM(TotalPop) AS Poverty, "
+    "SUM(ChildPoverty * TotalPop) / SUM(TotalPop) AS ChildPoverty "
+    "FROM c JOIN states s ON s.StateCode = c.CensusId // 1000000000 WHERE TotalPop > 0 GROUP BY Region"
+)

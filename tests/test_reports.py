@@ -59,6 +59,9 @@ SQL_CHECKED = {
     "null_profile": (feed.null_profile, feed.NULL_PROFILE_SQL),
     "totalpop_parse_failures": (feed.totalpop_parse_failures, feed.TOTALPOP_PARSE_FAILURES_SQL),
     "upsert_tract_revisions": (storage.upsert_tract_revisions, storage.UPSERT_TRACT_REVISIONS_SQL),
+    "stale_counties": (feed.stale_counties, feed.STALE_COUNTIES_SQL),
+    "county_income_summary": (reports.county_income_summary, reports.COUNTY_INCOME_SUMMARY_SQL),
+    "poverty_by_region": (reports.poverty_by_region, reports.POVERTY_BY_REGION_SQL),
     "write_clean_parquet": (storage.write_clean_parquet, storage.WRITE_CLEAN_PARQUET_SQL),
     "export_report_csv": (storage.export_report_csv, storage.EXPORT_REPORT_CSV_SQL),
     "export_census_reports": (storage.export_census_reports, storage.EXPORT_CENSUS_REPORTS_SQL),
