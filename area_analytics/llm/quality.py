@@ -20,6 +20,8 @@ _KINDS[0x61:0x7B] = 4
 _KINDS[list(b".,;:?'\"-")] = 5
 _KINDS[0x80:] = 6
 
+FEATURES = 49 + 4
+
 
 def style(texts: pa.Array) -> np.ndarray:
     """A row of numbers for each text: how often kinds of bytes follow each other, and repetition."""
@@ -63,10 +65,10 @@ def quality(
     def features(batch: pa.RecordBatch) -> dict:
         return {"label": batch.column("label"), "style": list(style(batch.column("text")))}
 
-    rows = map_texts(fitted.select("label", "text"), features, "label int, style array<double>").toPandas()
-    known = np.vstack([*rows["style"], np.zeros(53)])[:-1]
+    rows = map_texts(fitted.select("label", "text"), features, "label int, style array<double>").toArrow()
+    known = rows["style"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
     centre, spread = (known.mean(axis=0), known.std(axis=0) + 0.01) if len(known) else (0.0, 1.0)
-    weights, bias = fit_logistic((known - centre) / spread, rows["label"].to_numpy(dtype=float))
+    weights, bias = fit_logistic((known - centre) / spread, rows["label"].to_numpy().astype(float))
 
     def work(batch: pa.RecordBatch) -> dict:
         evidence = sigmoid((style(batch.column("text")) - centre) / spread @ weights + bias)

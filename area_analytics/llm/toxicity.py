@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -148,14 +149,14 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_ROWS) -> Toxi
     # as many rows as the labelled sample has words
     counts = (
         map_texts(fitted, count, "kind int, hash long, toxic long, other long")
-        .groupBy("kind", "hash").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).toPandas()
+        .groupBy("kind", "hash").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).toArrow()
     )
     tables = []
     for kind in (0, 1):
-        rows = counts[counts["kind"] == kind]
-        hashes = rows["hash"].to_numpy(dtype=np.int64).view(np.uint64)
+        rows = counts.filter(pc.equal(counts["kind"], kind))
+        hashes = rows["hash"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
-        columns = [hashes, rows["toxic"].to_numpy(dtype=float), rows["other"].to_numpy(dtype=float)]
+        columns = [hashes, *(rows[c].to_numpy().astype(np.float32) for c in ("toxic", "other"))]
         tables.append(Counts(*(c[order] if len(c) else np.zeros(1, c.dtype) for c in columns)))
     total, toxic = fitted.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     model = Toxicity(*tables, base=(toxic + 0.5) / (total + 1))
@@ -166,9 +167,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_ROWS) -> Toxi
         words, segments = shared.value.passages(batch.column("text"), label)
         return {"label": label, "best": list(_best(segments)), "count": words.counts}
 
-    rows = map_texts(fitted, score, "label int, best array<double>, count long").toPandas()
-    best = np.array(rows["best"].tolist(), dtype=float).reshape(-1, 2)
-    words, label = rows["count"].to_numpy(dtype=float), rows["label"].to_numpy(dtype=float)
+    rows = map_texts(fitted, score, "label int, best array<double>, count long").toArrow()
+    best = rows["best"].combine_chunks().flatten().to_numpy().reshape(-1, 2)
+    words, label = (rows[c].to_numpy().astype(float) for c in ("count", "label"))
     model.decay, model.scale = _fit_extremes(best[label == 0, 0], words[label == 0])
     model.slopes, model.bias = fit_logistic(model.surprise(best, words), label, ridge=0.01)
     return model
