@@ -7,10 +7,13 @@ removed, even when no report reads that column. Only then is the population text
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from area_analytics.functions import parse_int32
 
@@ -24,6 +27,15 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.dropna(how="any")
 
 
+def is_complete(df: DataFrame) -> Column:
+    """True for the rows that :func:`drop_incomplete` keeps, to decide it before columns are cut."""
+    present = [F.col(f"`{name}`").isNotNull() for name in df.columns]
+    numbers = [
+        ~F.isnan(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))
+    ]
+    return F.coalesce(reduce(and_, [*present, *numbers]), F.lit(False))
+
+
 def cast_int(
     df: DataFrame,
     column: str = "TotalPop",

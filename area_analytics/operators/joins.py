@@ -3,8 +3,8 @@
 The join on state alone pairs each tract row with every county row of its state, so its output
 grows as the product of the two sides within a state. With few distinct states one state can
 hold a large share of both sides; ``join_on_state`` either broadcasts a county side of checked
-size or salts the join, so no single task produces one state's pairs alone. The top-k of that join never forms the pairs at all (see
-``top_join_rows``).
+size or salts the join, so no single task produces one state's pairs alone. The top-k of that join
+never forms the pairs at all (see ``top_join_rows``).
 """
 
 from __future__ import annotations
@@ -43,19 +43,14 @@ def rows_and_bytes(df: DataFrame) -> tuple[int, int]:
     return row["rows"], row["bytes"] or 0
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """``df``, dealt round-robin over the cluster's cores when it arrives in fewer partitions.
+def copied_if_small(df: DataFrame, most_bytes: int = 64 * 1024 * 1024) -> DataFrame:
+    """``df``, marked to be copied to every task if it measures at most ``most_bytes``.
 
-    A table stored as one small file is read by one task; work that multiplies its rows (a
-    many-to-many join) would then run in that task alone. Large inputs arrive in many splits and
-    are returned unchanged.
+    Without the mark, a side whose size is unknown before it runs makes the join shuffle the other
+    side first, however large that is. Beyond the bound both sides are shuffled, and adaptive
+    execution splits hot keys.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # a remote session exposes no partition counts; leave the plan as it is
-        return df
-    return df.repartition(cores) if partitions < cores else df
+    return F.broadcast(df) if rows_and_bytes(df)[1] <= most_bytes else df
 
 
 def pair_rows(
@@ -66,13 +61,16 @@ def pair_rows(
     broadcast_rows: int = 2_000_000,
     salts: int = 32,
     broadcast_bytes: int = 256 * 1024 * 1024,
+    multiplies: bool = False,
 ) -> DataFrame:
     """Inner equi-join of tract rows with county rows on ``keys``, safe against hot keys.
 
     The county side is measured first (:func:`rows_and_bytes`). When it has at most
     ``broadcast_rows`` rows and ``broadcast_bytes`` bytes it is copied to every task (a broadcast
-    join): the tract rows never move and each task pairs its own split,
-    so a key holding a third of all tracts is spread over as many tasks as its rows fill.
+    join): each task pairs its own split, so a key holding a third of all tracts is spread over as
+    many tasks as its rows fill. If a tract ``multiplies``, meeting very many counties, the short
+    tract rows are first dealt evenly over all shuffle partitions by their ``spread`` columns: moving
+    them costs little beside their pairs, which few tasks would otherwise make.
     Beyond that bound the join is salted: each tract row gets one of ``salts`` buckets from a hash
     of its ``spread`` columns (so a retried task puts it in the same bucket), each county row is
     repeated once per bucket, and both sides are shuffled on (key, bucket). A hot key's pairs are
@@ -82,7 +80,10 @@ def pair_rows(
         raise ValueError(f"salts must be positive, not {salts!r}")
     rows, size = rows_and_bytes(county_side)
     if rows <= broadcast_rows and size <= broadcast_bytes:
-        return spread_over_cores(tract_side).join(F.broadcast(county_side), keys, "inner")
+        if multiplies:
+            partitions = int(tract_side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            tract_side = tract_side.repartition(partitions, *spread)
+        return tract_side.join(F.broadcast(county_side), keys, "inner")
     salted_tracts = tract_side.withColumn(
         "_salt", F.pmod(F.xxhash64(*keys, *spread), F.lit(salts))
     )
@@ -115,7 +116,10 @@ def join_on_state(
     extra = [c for c in spread if c not in (*keys, "TotalPop")]
     tract_side = tracts.select(*keys, "TotalPop", *extra)
     county_side = counties.select(*dict.fromkeys([*keys, "State", "County"]))
-    paired = pair_rows(tract_side, county_side, keys, spread, broadcast_rows, salts, broadcast_bytes)
+    paired = pair_rows(
+        tract_side, county_side, keys, spread, broadcast_rows, salts, broadcast_bytes,
+        multiplies="County" not in keys,
+    )
     return paired.select("State", "County", "TotalPop")
 
 
@@ -124,7 +128,8 @@ def top_join_rows(tracts: DataFrame, counties: DataFrame, n: int = 10) -> DataFr
 
     Exact without forming the pairs:
 
-    1. keep the tracts whose state has a county (a semi-join on the distinct county states);
+    1. keep the tracts whose state has a county (a semi-join on the distinct county states, which
+       are copied to every task while they are few, so the tracts stay where they are);
     2. take the top ``n`` of them by ``TotalPop`` descending, then ``State``;
     3. join those ``n`` rows to the counties and take the top ``n`` of the result.
 
@@ -135,7 +140,7 @@ def top_join_rows(tracts: DataFrame, counties: DataFrame, n: int = 10) -> DataFr
     the join from the candidates' measured size.
     """
     n = check_n(n)
-    county_states = counties.select("State").distinct()
+    county_states = copied_if_small(counties.select("State").distinct())
     candidates = (
         tracts.select("State", "TotalPop")
         .join(county_states, "State", "left_semi")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from area_analytics.functions import total_pop_fails
+from area_analytics.operators.joins import copied_if_small
 from area_analytics.operators.revisions import latest_versions
 
 
@@ -87,19 +88,13 @@ def county_of(tract_id: str = "CensusTract") -> F.Column:
 def orphan_tracts(tracts: DataFrame, counties: DataFrame) -> DataFrame:
     """``CensusTract, CountyId, State, County`` for tracts whose county id is not in counties.
 
-    The county ids the tracts name are reduced to distinct values first (a partial aggregate)
-    and anti-joined with the county ids, so the full tract feed is never shuffled on the county
-    key, whose sizes are heavy-tailed. The tracts are then semi-joined with the few orphan ids
-    (adaptive execution broadcasts them once their measured size is small) and only the orphan
-    rows reach the latest-row reduction.
+    The county ids are copied to every task while they measure little, so the tracts are filtered
+    where they are and only orphan rows reach the latest-row reduction. A row without a tract id
+    belongs to no county and is left out.
     """
-    named = tracts.select("CensusTract", "State", "County", "UpdatedAt").withColumn(
-        "CountyId", county_of()
+    named = tracts.where(F.col("CensusTract").isNotNull()).select(
+        "CensusTract", "State", "County", "UpdatedAt", county_of().alias("CountyId")
     )
-    orphan_ids = (
-        named.select("CountyId")
-        .distinct()
-        .join(counties.select(F.col("CensusId").alias("CountyId")), "CountyId", "left_anti")
-    )
-    orphans = named.join(orphan_ids, "CountyId", "left_semi")
+    county_ids = copied_if_small(counties.select(F.col("CensusId").alias("CountyId")).distinct())
+    orphans = named.join(county_ids, "CountyId", "left_anti")
     return latest_versions(orphans).select("CensusTract", "CountyId", "State", "County")

@@ -16,15 +16,16 @@ def county_tract_reconciliation(counties: DataFrame, tracts: DataFrame) -> DataF
     Tracts count once in their latest version and belong to county ``CensusTract div 100000``.
     Populations are read with ``parse_int32``; no row is dropped for other nulls. The tract side
     is reduced to one row per tract and then to one row per county before the full outer join.
+    Texts are read as numbers before the first reduction, which then hashes instead of sorting.
     """
     current = tracts.groupBy("CensusTract").agg(
-        F.max_by("TotalPop", "UpdatedAt").alias("TotalPop")
+        F.max_by(parse_int32("TotalPop"), F.col("UpdatedAt")).alias("TotalPop")
     )
     per_county = (
         current.withColumn("CensusId", county_of())
         .groupBy("CensusId")
         .agg(
-            F.sum(parse_int32("TotalPop")).cast("bigint").alias("TractSum"),
+            F.sum("TotalPop").cast("bigint").alias("TractSum"),
             F.count(F.lit(1)).alias("Tracts"),
         )
     )

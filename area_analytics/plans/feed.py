@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from area_analytics.functions import parse_int32
 from area_analytics.layout import MEASURE_LAYOUT
 from area_analytics.operators import quality, reconcile, revisions
-from area_analytics.operators.cleaning import clean_areas
+from area_analytics.operators.cleaning import is_complete
 from area_analytics.operators.ranking import top_density
 from area_analytics.plans.common import counties, states, tracts
 from area_analytics.plans.sql import cleaned_sql, int32_sql
@@ -43,9 +44,17 @@ TRACT_REVISION_COUNTS_SQL = (
 
 
 def top_density_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten states with the most people per tract, each tract once in its latest version."""
-    current = revisions.latest_versions(tracts(spark, data_dir))
-    return top_density(clean_areas(current), 10)
+    """The ten states with the most people per tract, each tract once in its latest version.
+
+    Whether a row is complete is decided over all its columns first, so that only five columns are
+    shuffled to find each tract's latest row.
+    """
+    feed = tracts(spark, data_dir)
+    short = feed.select(
+        "CensusTract", "UpdatedAt", "State", parse_int32("TotalPop").alias("TotalPop"),
+        is_complete(feed).alias("Complete"),
+    )
+    return top_density(revisions.latest_versions(short).where("Complete"), 10)
 
 
 TOP_DENSITY_CURRENT_SQL = (

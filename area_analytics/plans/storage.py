@@ -96,44 +96,52 @@ def export_reports(counties: DataFrame, tracts: DataFrame, folder: str) -> dict[
 
 def export_census_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the standard reports on the stored tables and export four as CSV; the population
-    density export read back."""
+    density export read back. The tables are cleaned and stored once, with what the reports read."""
+    folder = fresh_folder(spark, "export")
+    for name, table in {"counties": clean_counties, "tracts": clean_tracts}.items():
+        write_parquet(table(spark, data_dir).select("State", "County", "TotalPop"), f"{folder}/{name}")
     paths = export_reports(
-        clean_counties(spark, data_dir), clean_tracts(spark, data_dir), fresh_folder(spark, "export")
+        read_parquet(spark, f"{folder}/counties"), read_parquet(spark, f"{folder}/tracts"), folder
     )
     return read_csv(
         spark, paths["pop_density"], REPORT_SCHEMAS["pop_density"], empty_is_null=False
     )
 
 
-def merge_current(spark: SparkSession, batch: DataFrame, folder: str, step: int | None = None) -> str:
+def merge_current(
+    spark: SparkSession, batch: DataFrame, folder: str, step: int | None = None, compact_every: int = 16
+) -> str:
     """Merge a batch of tract rows into the current tract table stored under ``folder``.
 
-    The new version is the latest row per tract over the previous version and the batch, so new
-    tracts are inserted and older versions replaced; it is written to a new version folder and
-    then committed. The merge depends only on the set of rows, so repeating a batch, or merging
-    in any order or split, gives the same table. ``step`` names the version (the next number by
-    default); a rerun of a step that is committed leaves it as it is.
+    A step stores the latest row per tract of its batch alone, so it writes no more than it got;
+    :func:`current_table` finds the latest among the steps. Every ``compact_every``-th step stores the
+    whole table instead, and earlier steps are then no longer read (their files stay, for readers that
+    have started). The result depends only on the set of rows, so repeating a batch, or merging in any
+    order or split, gives the same table. ``step`` names the step (the next number by default); a
+    rerun of a step that is committed leaves it as it is.
     """
-    if step is not None and step in commits.committed_steps(spark, folder):
-        return f"{folder.rstrip('/')}/v={step}"
-    previous = commits.latest(spark, folder, before=step)
-    merged = batch
-    if previous is not None:
-        merged = spark.read.schema(batch.schema).parquet(previous[1]).unionByName(batch)
     if step is None:
+        previous = commits.latest(spark, folder)
         step = 0 if previous is None else previous[0] + 1
     path = f"{folder.rstrip('/')}/v={step}"
-    write_parquet(revisions.latest_versions(merged), path)
-    commits.commit(spark, folder, step, path)
+    if commits.is_committed(spark, folder, step):
+        return path
+    whole = (step + 1) % compact_every == 0
+    earlier = commits.since_whole(spark, folder, before=step) if whole else []
+    if earlier:
+        batch = spark.read.schema(batch.schema).parquet(*earlier).unionByName(batch)
+    write_parquet(revisions.latest_versions(batch), path)
+    commits.commit(spark, folder, step, path, commits.WHOLE if whole else None)
     return path
 
 
 def current_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest committed version of a current table kept by :func:`merge_current`."""
-    found = commits.latest(spark, folder)
-    if found is None:
+    """The current table kept by :func:`merge_current`: the latest row per tract of all its steps."""
+    paths = commits.since_whole(spark, folder)
+    if not paths:
         raise RuntimeError(f"nothing committed under {folder}")
-    return spark.read.parquet(found[1])
+    stored = spark.read.parquet(*paths)
+    return revisions.latest_versions(stored) if len(paths) > 1 else stored
 
 
 def upsert_tract_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +160,6 @@ def read_parquet_folder_and_pattern(spark: SparkSession, folder: str) -> DataFra
     return read_parquet(spark, f"{folder.rstrip('/')}/*.parquet")
 
 
-
 # What the stored and read-back tables hold, in SQL over the source tables.
 WRITE_CLEAN_PARQUET_SQL = CLEAN_COUNTIES
 WRITE_BALANCED_PARQUET_SQL = CLEAN_TRACTS

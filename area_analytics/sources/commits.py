@@ -22,6 +22,9 @@ LOG_SCHEMA = StructType(
     ]
 )
 
+# Notes a step whose output replaces that of all steps before it.
+WHOLE = "whole"
+
 
 def log_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/_commits"
@@ -49,6 +52,22 @@ def committed_steps(spark: SparkSession, folder: str) -> set[int]:
     return {r["Step"] for r in rows}
 
 
+def is_committed(spark: SparkSession, folder: str, step: int) -> bool:
+    """Whether ``step`` is finished; its output must then stay as it is."""
+    return not read_log(spark, folder).where(F.col("Step") == step).isEmpty()
+
+
+def since_whole(spark: SparkSession, folder: str, before: int | None = None) -> list[str]:
+    """Paths of the latest step noted as ``WHOLE`` and of all steps after it (below ``before``)."""
+    log = read_log(spark, folder)
+    if before is not None:
+        log = log.where(F.col("Step") < before)
+    whole = log.where(F.col("Note") == WHOLE).agg(F.max("Step")).first()[0]
+    if whole is not None:
+        log = log.where(F.col("Step") >= whole)
+    return sorted(r["Path"] for r in log.select("Path").distinct().collect())
+
+
 def latest(spark: SparkSession, folder: str, before: int | None = None) -> tuple[int, str] | None:
     """The committed step with the greatest number (below ``before`` if given) and its path."""
     log = read_log(spark, folder)

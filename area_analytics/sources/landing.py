@@ -5,9 +5,9 @@
 module classifies every line and types the good ones by the header's column names.
 
 The header of each file is attached to its lines with an equi-join on ``FileName``. The header
-side has one row per file; adaptive execution broadcasts it when its measured size allows, and
-otherwise splits a hot file's lines across tasks (skew join), so one very large file never
-lands in a single task.
+side has one row per file and is copied to every task while its measured size allows, so the lines
+stay where they are. Beyond that the lines are shuffled, and adaptive execution splits a hot file's
+lines across tasks (skew join), so one very large file never lands in a single task.
 
 Line status:
 
@@ -34,9 +34,12 @@ from area_analytics.functions import (
 )
 from area_analytics.layout import ID_COLUMNS, INTEGER_COLUMNS, TEXT_COLUMNS, column_type, file_layout
 from area_analytics.operators.cleaning import clean_areas
+from area_analytics.operators.joins import rows_and_bytes
 
 DATA_STATUSES = ("good", "field_count", "bad_value")
 BAD_STATUSES = ("field_count", "bad_value")
+# Most bytes of header lines copied to every task; their split names take a few times as much.
+MAX_BROADCAST_HEADER_BYTES = 16 * 1024 * 1024
 
 
 def _kind_of(header_names: Column) -> Column:
@@ -75,7 +78,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
         "FileName", "LineNo", "LineId", strip_line_marks("Line").alias("Text")
     ).withColumn("Fields", split_csv_line("Text"))
     if headers is None:
-        headers = file_headers(lines)
+        headers = copied_headers(file_headers(lines))
     joined = base.join(headers, "FileName", "left")
     values = F.transform(F.col("Fields"), null_if_token)
     ids_ok = is_integer_text(F.get(values, 0))
@@ -114,6 +117,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def copied_headers(headers: DataFrame) -> DataFrame:
+    """``headers``, marked to be copied to every task unless their lines measure too much."""
+    _, size = rows_and_bytes(headers.select("FileName", "HeaderText"))
+    return F.broadcast(headers) if size <= MAX_BROADCAST_HEADER_BYTES else headers
+
+
 def field(name: str) -> Column:
     """The value of header column ``name`` in a classified line (null when absent)."""
     return F.get(F.col("Values"), F.array_position(F.col("Names"), name).cast("int") - 1)

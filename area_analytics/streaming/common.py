@@ -68,6 +68,8 @@ def snapshot_sink(folder: str) -> Callable[[DataFrame, int], None]:
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if commits.is_committed(batch.sparkSession, folder, batch_id):
+            return
         path = f"{folder.rstrip('/')}/batch={batch_id}"
         batch.write.mode("overwrite").parquet(path)
         commits.commit(batch.sparkSession, folder, batch_id, path)
@@ -85,10 +87,12 @@ def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def delta_sink(folder: str) -> Callable[[DataFrame, int], None]:
     """A sink that keeps every micro-batch's rows (append or update output mode).
 
-    Batch ``i`` is written to ``folder/batch=i`` (a replay rewrites it) and committed.
+    Batch ``i`` is written to ``folder/batch=i`` and committed; a replay leaves a committed batch.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if commits.is_committed(batch.sparkSession, folder, batch_id):
+            return
         path = f"{folder.rstrip('/')}/batch={batch_id}"
         batch.write.mode("overwrite").parquet(path)
         commits.commit(batch.sparkSession, folder, batch_id, path)

@@ -1,9 +1,9 @@
 """The current version of every tract, kept as the tract feed streams in.
 
-Each micro-batch is merged into a stored current table (see ``plans.storage.merge_current``):
-the latest row per tract over the previous version and the batch. A late, older row loses to the
-newer one already stored, and the version written for micro-batch ``i`` always derives from the
-last version committed before ``i``, so a replay after a restart rewrites the same version.
+Each micro-batch is merged into a stored current table (see ``plans.storage.merge_current``), which
+writes about as much as the batch holds. A late, older row loses to the newer one already stored. What
+micro-batch ``i`` writes derives only from the batch and the steps committed before ``i``, so a replay
+after a restart writes the same rows, and none if ``i`` is committed.
 """
 
 from __future__ import annotations

@@ -12,7 +12,8 @@ micro-batch therefore:
 5. commits batch ``i``.
 
 All folders of batch ``i`` derive only from the batch's input and what was committed before it,
-so a replay after a restart rewrites them with the same rows: nothing is lost or stored twice.
+so a replay after a restart rewrites them with the same rows: nothing is lost or stored twice. A
+batch that is already committed is left as it is.
 The carried state is one header line per file plus the lines whose header has not arrived.
 """
 
@@ -51,10 +52,12 @@ def ingest_batch(lines: DataFrame, batch_id: int, folder: str) -> None:
     """Process one micro-batch of delivered lines into the stored tables under ``folder``."""
     spark = lines.sparkSession
     folder = folder.rstrip("/")
+    if commits.is_committed(spark, folder, batch_id):
+        return
     previous = commits.latest(spark, folder, before=batch_id)
     carried = _read(spark, [previous[1]] if previous else [], lines.schema)
     todo = lines.unionByName(carried).persist()
-    headers = lines_mod.file_headers(todo)
+    headers = lines_mod.copied_headers(lines_mod.file_headers(todo))
     known = headers.select("FileName")
     classified = lines_mod.classify_lines(todo.join(known, "FileName", "left_semi"), headers)
     classified = classified.persist()

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import pytest
 
-from area_analytics.plans.common import clean_counties
-from area_analytics.sources.catalog import publish_table
-from area_analytics.operators import aggregates, joins, ranking
-from area_analytics.plans import feed, reports, storage
+from area_analytics.operators import aggregates, joins, quality, ranking
+from area_analytics.plans import feed, landing, reports, storage
 from area_analytics.plans.common import clean_counties, clean_tracts
+from area_analytics.sources import landing as landing_lines
+from area_analytics.sources.catalog import publish_table
 from area_analytics.sources.files import read_parquet, write_parquet
+from tests.helpers import as_bag
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF", "FlatMapCoGroupsInPandas")
@@ -55,6 +56,47 @@ def test_top_join_rows_joins_only_the_candidates(spark, tiny):
     assert "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("job, large", [
+    (reports.top_join_rows, "tracts.parquet"), (feed.orphan_tracts, "tracts.parquet"),
+    (landing.parse_landing_files, "landing_lines.parquet"),
+])
+def test_the_large_side_stays_where_it_is(spark, tiny, job, large):
+    """Also where the small side isn't known to be small before it runs, nothing is shuffled to it."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = job(spark, tiny)
+        plan = physical(found)
+        rows = as_bag(found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    lines = plan.splitlines()
+    join = max(i for i, line in enumerate(lines) if "BroadcastHashJoin" in line)
+    scan = next(i for i, line in enumerate(lines) if i > join and "FileScan" in line)
+    assert large in lines[scan]
+    assert not [line for line in lines[join:scan] if "Exchange" in line]
+    assert rows == as_bag(job(spark, tiny).collect())
+
+
+def test_joins_agree_when_no_side_is_small(spark, tiny, monkeypatch):
+    jobs = [reports.top_join_rows, feed.orphan_tracts, landing.parse_landing_files]
+    copied = [as_bag(job(spark, tiny).collect()) for job in jobs]
+    monkeypatch.setattr(joins, "copied_if_small", lambda df: df)
+    monkeypatch.setattr(quality, "copied_if_small", lambda df: df)
+    monkeypatch.setattr(landing_lines, "MAX_BROADCAST_HEADER_BYTES", -1)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert [as_bag(job(spark, tiny).collect()) for job in jobs] == copied
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_tract_populations_are_reduced_by_hashing(spark, tiny):
+    assert "SortAggregate" not in physical(feed.county_tract_reconciliation(spark, tiny))
+
+
 @pytest.mark.parametrize("job", REPORT_JOBS, ids=lambda j: j.__name__)
 def test_no_report_runs_python(spark, tiny, job):
     plan = physical(job(spark, tiny))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from area_analytics.operators import revisions
-from area_analytics.plans import storage
+from area_analytics.plans import reports, storage
 from area_analytics.sources.tables import read_table
 from area_analytics.sources.catalog import publish_table, table_location
 from area_analytics.sources.files import read_csv, read_parquet, write_balanced, write_csv, write_parquet
@@ -115,9 +115,13 @@ def test_export_reports_writes_four_csv_folders(spark, tiny, scratch):
 
     paths = storage.export_reports(clean_counties(spark, tiny), clean_tracts(spark, tiny), scratch)
     assert set(paths) == {"county_summary", "top_counties", "join_result", "pop_density"}
+    reports_again = {
+        "county_summary": reports.county_summary, "top_counties": reports.top_counties,
+        "join_result": reports.top_join_rows, "pop_density": reports.top_density,
+    }
     for name, path in paths.items():
-        back = read_csv(spark, path, storage.REPORT_SCHEMAS[name])
-        assert back.count() >= 1
+        back = read_csv(spark, path, storage.REPORT_SCHEMAS[name], empty_is_null=False)
+        assert as_bag(back.collect()) == as_bag(reports_again[name](spark, tiny).collect())
 
 
 def test_merge_in_batches_equals_one_merge(spark, small, scratch):
@@ -144,6 +148,20 @@ def test_replayed_merge_step_leaves_its_version(spark, tiny, scratch):
     assert as_bag(storage.current_table(spark, folder).collect()) == as_bag(want.collect())
 
 
+def test_a_merge_writes_its_batch_and_sometimes_the_whole_table(spark, scratch):
+    def merge(*rows):
+        batch = spark.createDataFrame(rows, "CensusTract long, State string, UpdatedAt int")
+        path = storage.merge_current(spark, batch, scratch, compact_every=3)
+        return sorted(tuple(r) for r in spark.read.parquet(path).collect())
+
+    assert merge((1, "a", 1), (2, "b", 5), (2, "b", 5)) == [(1, "a", 1), (2, "b", 5)]
+    assert merge((1, "c", 2), (2, "late", 3)) == [(1, "c", 2), (2, "late", 3)]
+    assert sorted(storage.current_table(spark, scratch).collect()) == [(1, "c", 2), (2, "b", 5)]
+    assert merge((3, None, 1)) == [(1, "c", 2), (2, "b", 5), (3, None, 1)]
+    assert merge((3, "d", 2)) == [(3, "d", 2)]
+    assert sorted(storage.current_table(spark, scratch).collect()) == [(1, "c", 2), (2, "b", 5), (3, "d", 2)]
+
+
 def test_latest_versions_depend_only_on_the_set_of_rows(spark, tiny):
     feed = spark.read.parquet(f"{tiny}/tracts.parquet")
     once = revisions.latest_versions(feed)
