@@ -12,11 +12,10 @@ from area_analytics.llm.words import SPACES, Words, range_hashes
 
 # Levels of the tree below the number of tokens: leading tokens that lines of a leaf have in common
 DEPTH = 3
-# Documents that a template must stand in
+# Documents that a line or its template must stand in
 DOCUMENTS = 10
-# Share of a template's tokens that must be fixed, and share of those that a line must have
+# Share of a line's tokens after the leading ones that its template must fix
 FIXED = 0.5
-_LAST = (1 << 63) - 1
 _FIELD = np.uint64(1)
 
 
@@ -44,71 +43,101 @@ class Lines:
         self.hashes = range_hashes(self.tokens, self.first, self.ends).view(np.int64)
 
 
-def recurring_lines(docs: DataFrame, depth: int = DEPTH, documents: int = DOCUMENTS, fixed: float = FIXED) -> DataFrame:
-    """``line``: hashes of all lines that follow a template recurring in ``documents`` rows or more.
+def _marks(rows: DataFrame, depth: int) -> DataFrame:
+    """``doc, line, leaf, share``: each line of each text once, and its share of the text's words."""
 
-    In each leaf of the tree a token that over half of the lines have at its place is fixed, and other
-    places are fields. That is a template if the share ``fixed`` of its tokens is fixed; a line with
-    that share of the fixed tokens follows it. A leaf of unrelated lines has no template.
-    """
-
-    def leaves(batch: pa.RecordBatch) -> dict:
+    def work(batch: pa.RecordBatch) -> dict:
         lines = Lines(batch.column("text"), depth)
-        pairs = np.unique(np.column_stack([lines.text, lines.leaves]), axis=0)
-        found, counts = np.unique(pairs[:, 1], return_counts=True)
-        return {"leaf": found, "n": counts}
+        order = np.lexsort((lines.hashes, lines.text))
+        text, line = lines.text[order], lines.hashes[order]
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (text[1:] != text[:-1]) | (line[1:] != line[:-1])
+        first = np.flatnonzero(new)
+        words = np.add.reduceat((lines.ends - lines.first)[order], first) if len(first) else first
+        return {
+            "doc": batch.column("doc").to_numpy()[text[first]], "line": line[first],
+            "leaf": lines.leaves[order][first], "share": words / lines.words.counts[text[first]],
+        }
+
+    return stored(
+        map_texts(rows.select("doc", "text"), work, "doc long, line long, leaf long, share double")
+        .dropDuplicates(["doc", "line"]),
+        "lines",
+    )
+
+
+def _templates(rows: DataFrame, counts: DataFrame, depth: int, documents: int, fixed: float) -> DataFrame:
+    """``line, key``: the template that each line would follow, where its tokens are common enough.
 
-    texts = docs.select("text")
-    often = stored(
-        map_texts(texts, leaves, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n")).where(F.col("n") >= documents),
-        "recurring-leaves",
-    ).select("leaf")
+    A template is what a line's most common tokens at their places in the leaf are: the share
+    ``fixed`` of those after the leading ones, and no fewer than there are leading ones.
+    """
+    often = stored(counts.groupBy("leaf").agg(F.sum("n").alias("n")).where(F.col("n") >= documents), "recurring-leaves")
 
-    def lines_of(batch: pa.RecordBatch) -> dict:
+    def work(batch: pa.RecordBatch) -> dict:
         lines = Lines(batch.column("text"), depth)
-        _, first, counts = np.unique(
-            np.column_stack([lines.leaves, lines.hashes]), axis=0, return_index=True, return_counts=True
-        )
-        tokens = [lines.tokens[a:b].view(np.int64) for a, b in zip(lines.first[first], lines.ends[first])]
-        return {"leaf": lines.leaves[first], "line": lines.hashes[first], "n": counts, "tokens": tokens}
+        rest = lines.ends - lines.first - depth
+        needed = np.maximum(depth, np.ceil(fixed * rest)).astype(np.int64)
+        # where all tokens are needed, only equal lines follow the same template
+        chosen = np.flatnonzero(needed < rest)
+        chosen = chosen[np.unique(lines.hashes[chosen], return_index=True)[1]]
+        tokens = [lines.tokens[a + depth : b].view(np.int64) for a, b in zip(lines.first[chosen], lines.ends[chosen])]
+        return {"leaf": lines.leaves[chosen], "line": lines.hashes[chosen], "needed": needed[chosen], "tokens": tokens}
 
     lines = stored(
-        map_texts(texts, lines_of, "leaf long, line long, n long, tokens array<bigint>")
-        .join(broadcast_if_small(often, 8), "leaf").groupBy("leaf", "line", "tokens").agg(F.sum("n").alias("n")),
+        map_texts(rows.select("text"), work, "leaf long, line long, needed int, tokens array<bigint>")
+        .join(broadcast_if_small(often.select("leaf"), 8), "leaf").distinct(),
         "recurring-lines",
     )
-    sizes = lines.groupBy("leaf").agg(F.sum("n").alias("total"))
-    votes = lines.select("leaf", "n", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").agg(F.sum("n").alias("n"))
-    templates = stored(
-        votes.join(sizes, "leaf").where("2 * n > total")
-        .groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("place", "token"))).alias("fixed")),
-        "templates",
-    )
-    fits = F.size(F.filter(F.map_entries("fixed"), lambda e: F.get("tokens", e["key"]) == e["value"]))
+    placed = lines.join(counts.select("line", "n"), "line").select("leaf", "line", "needed", "n", F.posexplode("tokens").alias("place", "token"))
+    at = ["leaf", "place", "token"]
+    common = stored(placed.groupBy(at).agg(F.sum("n").alias("times")).where(F.col("times") >= documents), "common-tokens")
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("times")).alias("rank"), "place", "token")))
     return (
-        lines.join(broadcast_if_small(templates, 16 + 12 * F.size("fixed")), "leaf")
-        .where((F.size("fixed") >= fixed * F.size("tokens")) & (fits >= fixed * F.size("fixed")))
-        .select("line").distinct()
+        placed.drop("n").join(broadcast_if_small(common, 32), at)
+        .groupBy("leaf", "line", "needed").agg(ranked.alias("tokens")).where("size(tokens) >= needed")
+        .select("line", F.xxhash64("leaf", F.slice("tokens", F.lit(1), F.col("needed"))).alias("key"))
     )
 
 
-def drop_templates(docs: DataFrame, depth: int = DEPTH, documents: int = DOCUMENTS, fixed: float = FIXED) -> DataFrame:
-    """``doc_id, n_lines, dropped, kept`` of every row of ``docs``: its text without boilerplate lines.
+def _recurring(marks: DataFrame, keys: DataFrame, documents: int) -> DataFrame:
+    """``line``: the lines of ``keys`` whose key stands in ``documents`` different ``doc`` or more."""
+    found = stored(
+        marks.join(broadcast_if_small(keys, 16), "line").select("key", "doc").distinct()
+        .groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= documents),
+        "recurring-keys",
+    )
+    return stored(keys.join(broadcast_if_small(found.select("key"), 8), "key").select("line").distinct(), "boilerplate")
 
-    Lines that follow a template found in ``documents`` rows or more go; see ``recurring_lines``.
-    ``n_lines`` counts lines with words, ``dropped`` has the places of those dropped among them, and
-    ``kept`` the other lines unchanged. Null texts have no lines, and repeated rows count each.
+
+def _with_lines(marks: DataFrame, recurring: DataFrame) -> DataFrame:
+    return marks.join(broadcast_if_small(recurring, 8), "line")
+
+
+def boilerplate(rows: DataFrame, depth: int = DEPTH, documents: int = DOCUMENTS, fixed: float = FIXED) -> DataFrame:
+    """``doc, line``: the boilerplate lines of each text of ``rows``, which has ``doc``, a hash of ``text``.
+
+    A line is boilerplate if it stands in ``documents`` different documents or more, or if as many have
+    lines of its template; a leaf of the tree can have any number of templates. Equal texts count once.
     """
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("at"), F.col("doc_id").cast("long"), "text")
-    recurring = stored(recurring_lines(docs, depth, documents, fixed), "boilerplate")
+    marks = _marks(rows, depth)
+    counts = stored(marks.groupBy("line").agg(F.first("leaf").alias("leaf"), F.count("*").alias("n")), "line-counts")
+    same = counts.where(F.col("n") >= documents).select("line", F.col("line").alias("key"))
+    keys = stored(same.union(_templates(rows, counts, depth, documents, fixed)), "line-keys")
+    recurring = _recurring(marks, keys, documents)
+    return _with_lines(marks, recurring).select("doc", "line")
 
-    def lines_of(batch: pa.RecordBatch) -> dict:
-        lines = Lines(batch.column("text"), depth)
-        return {"at": batch.column("at").to_numpy()[lines.text], "line": lines.hashes}
 
+def drop_templates(docs: DataFrame, depth: int = DEPTH, documents: int = DOCUMENTS, fixed: float = FIXED) -> DataFrame:
+    """``doc_id, n_lines, dropped, kept`` of every row of ``docs``: its text without boilerplate lines.
+
+    Lines that recur in ``documents`` different documents or more go, also filled in differently; see
+    ``boilerplate``. ``n_lines`` counts lines with words, ``dropped`` has the places of those dropped
+    among them, and ``kept`` the other lines unchanged. Null texts have no lines.
+    """
+    rows = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("doc"), F.col("doc_id").cast("long"), "text")
     own = stored(
-        map_texts(rows.select("at", "text"), lines_of, "at long, line long")
-        .join(broadcast_if_small(recurring, 8), "line").groupBy("at").agg(F.collect_set("line").alias("lines")),
+        boilerplate(rows, depth, documents, fixed).groupBy("doc").agg(F.collect_set("line").alias("lines")),
         "boilerplate-of-documents",
     )
 
@@ -128,7 +157,7 @@ def drop_templates(docs: DataFrame, depth: int = DEPTH, documents: int = DOCUMEN
         return {"doc_id": batch.column("doc_id"), "n_lines": np.diff(edges), "dropped": dropped, "kept": kept}
 
     return map_texts(
-        rows.join(broadcast_if_small(own, 16 + 8 * F.size("lines")), "at", "left").drop("at"), cut,
+        rows.join(broadcast_if_small(own, 16 + 8 * F.size("lines")), "doc", "left").drop("doc"), cut,
         "doc_id long, n_lines long, dropped array<bigint>, kept string",
     )
 

@@ -73,6 +73,32 @@ def test_lines_of_a_template_go_and_others_stay(spark):
     assert few.count() == 0
 
 
+def kept_lines(spark, texts):
+    rows = [(k, text, *[None] * 5) for k, text in enumerate(texts)]
+    return {r["doc_id"]: r["kept"] for r in drop_templates(table(spark, rows)).collect()}
+
+
+def test_templates_that_share_their_first_words_all_go(spark):
+    # made-up notices of equal length and start, among more prose that starts the same
+    name = lambda k: "".join("abcdefghij"[int(c)] for c in f"{k:03}")
+    texts = [f"this page was written by {name(k)} for our readers" for k in range(12)]
+    texts += [f"this page was last seen in {name(k)} by robots" for k in range(12)]
+    texts += ["this page was made with love and green tea"] * 2
+    texts += [f"this page was {' '.join(name(100 + 7 * k + j) for j in range(7))}" for k in range(40)]
+    texts += ["\n".join(["this page was never meant to be so long"] * 50)]
+    found = kept_lines(spark, texts)
+    assert {k for k, kept in found.items() if not kept} == set(range(24))
+    assert all(found[k] == texts[k] for k in range(24, len(texts)))
+
+
+def test_a_line_in_enough_documents_goes_whatever_else_starts_alike(spark):
+    same = "it was a pleasure to have you here today"
+    texts = [f"own{'abcdefghijkl'[k]} text\n{same}" for k in range(12)]
+    texts += [f"it was a {' '.join(f'{a}{b}' for b in 'qrstuv')}" for a in "abcdefghijklmnopqrstuvwxyz"]
+    found = kept_lines(spark, texts)
+    assert all(found[k] == texts[k].split("\n")[0] for k in range(12))
+
+
 @pytest.mark.parametrize("drop", [drop_repeated_bytes, drop_repeats, drop_templates])
 def test_an_empty_table_gives_an_empty_result(spark, drop):
     assert drop(table(spark, [])).count() == 0
