@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from area_analytics.llm.simhash import near_duplicates
 from area_analytics.llm.tables import broadcast_if_small, map_texts, stored
 from area_analytics.llm.words import SPACES, Words, range_hashes
 
@@ -118,13 +119,27 @@ def boilerplate(rows: DataFrame, depth: int = DEPTH, documents: int = DOCUMENTS,
     """``doc, line``: the boilerplate lines of each text of ``rows``, which has ``doc``, a hash of ``text``.
 
     A line is boilerplate if it stands in ``documents`` different documents or more, or if as many have
-    lines of its template; a leaf of the tree can have any number of templates. Equal texts count once.
+    lines of its template; a leaf of the tree can have any number of templates. Copies of a document
+    count once, and so do near copies: those are looked for among the texts that would lose over half
+    of their words, as no others could make each other's lines recur.
     """
     marks = _marks(rows, depth)
     counts = stored(marks.groupBy("line").agg(F.first("leaf").alias("leaf"), F.count("*").alias("n")), "line-counts")
     same = counts.where(F.col("n") >= documents).select("line", F.col("line").alias("key"))
     keys = stored(same.union(_templates(rows, counts, depth, documents, fixed)), "line-keys")
     recurring = _recurring(marks, keys, documents)
+    emptied = stored(
+        _with_lines(marks, recurring).groupBy("doc").agg(F.sum("share").alias("share")).where("share > 0.5").select("doc"),
+        "emptied-documents",
+    )
+    if not emptied.isEmpty():
+        texts = rows.join(broadcast_if_small(emptied, 8), "doc").select(F.col("doc").alias("doc_id"), "text")
+        groups = stored(
+            near_duplicates(texts).select(F.col("doc_id").alias("doc"), F.col("component_id").alias("group")).distinct(),
+            "copied-documents",
+        )
+        once = marks.join(broadcast_if_small(groups, 16), "doc", "left").select("line", F.coalesce("group", "doc").alias("doc"))
+        recurring = _recurring(once, keys.join(broadcast_if_small(recurring, 8), "line"), documents)
     return _with_lines(marks, recurring).select("doc", "line")
 
 

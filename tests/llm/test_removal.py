@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -99,6 +100,19 @@ def test_a_line_in_enough_documents_goes_whatever_else_starts_alike(spark):
     assert all(found[k] == texts[k].split("\n")[0] for k in range(12))
 
 
+def test_short_lines_that_only_start_alike_stay(spark):
+    texts = [f"It was a {word}" for word in "dream storm feast night shame start joke trap gift song test lie".split()]
+    assert kept_lines(spark, texts) == dict(enumerate(texts))
+
+
+def test_lines_of_copied_documents_stay(spark):
+    rng = random.Random(8)
+    lines = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(12)) for _ in range(40)]
+    near = ["\n".join([*lines[:k], lines[k] + " indeed", *lines[k + 1 :]]) for k in range(15)]
+    texts = ["\n".join(lines)] * 12 + near
+    assert kept_lines(spark, texts) == dict(enumerate(texts))
+
+
 @pytest.mark.parametrize("drop", [drop_repeated_bytes, drop_repeats, drop_templates])
 def test_an_empty_table_gives_an_empty_result(spark, drop):
     assert drop(table(spark, [])).count() == 0
