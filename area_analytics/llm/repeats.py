@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from area_analytics.llm.substrings import _slide
 from area_analytics.llm.suffixes import sorted_suffixes
-from area_analytics.llm.tables import map_texts, stored
+from area_analytics.llm.tables import broadcast_if_small, map_texts, stored
 from area_analytics.llm.words import Texts, range_hashes
 
 LENGTH = 400
 # Suffixes that a task merges, about
 PART_ROWS = 20_000
+# Different stretches around one anchor that a task compares; the strings of more are counted by all tasks
+CROWD = 1_000
 _LAST = (1 << 63) - 1
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -118,7 +120,34 @@ def _compared(rows: DataFrame, length: int) -> DataFrame:
     return sorted_suffixes(placed, parts, work, "whole long, low long, high long")
 
 
-def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def _counted(rows: DataFrame, length: int) -> DataFrame:
+    """``whole, low, high`` as ``_compared`` gives them, by counting the hashes of all strings.
+
+    No task holds the stretches of an anchor together, however many there are.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 1_000):
+                part = batch.slice(start, 1_000)
+                texts = Texts(part.column("bytes"))
+                counts = np.diff(texts.offsets) - length + 1
+                owner = np.repeat(np.arange(len(part)), counts)
+                low = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+                at = texts.offsets[owner] + low
+                hashes = range_hashes(texts.byte_values(2), at, at + length).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes), part.column("whole").take(pa.array(owner)), pa.array(low)], ["string", "whole", "low"]
+                )
+
+    strings = stored(rows.select("whole", "bytes").mapInArrow(work, "string long, whole long, low long"), "strings")
+    again = strings.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
+    found = strings.join(again, "string").select("whole", "low", (F.col("low") + length).alias("high"))
+    whole = rows.where("n > 1").select("whole", F.lit(0).cast("long"), F.lit(_LAST))
+    return found.union(whole).groupBy("whole").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+
+
+def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """``doc_id, n_bytes, spans, kept`` of every row of ``docs``: its UTF-8 bytes without repeated ones.
 
     A byte goes if it is in a string of ``length`` bytes that also starts anywhere else, in another
@@ -129,9 +158,11 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Most strings are decided by counting hashes: an anchor that stands once has no repeated string, and
     a stretch that stands twice has only such. The other stretches, at the borders of what documents
     share, are sorted as suffixes from their anchors on. What a suffix shares with its neighbours
-    there bounds which of its strings can be repeated, and those are compared.
+    there bounds which of its strings can be repeated, and those are compared. Where an anchor has more
+    than ``crowd`` different stretches, the hashes of all their strings are counted instead.
     """
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("at"), F.col("doc_id").cast("long"), "text")
+    place = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))))
+    rows = docs.select(place.alias("at"), F.col("doc_id").cast("long"), "text")
 
     def mark(batch: pa.RecordBatch) -> dict:
         found = Stretches(batch.column("text"), length)
@@ -163,7 +194,10 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .groupBy("key", "whole", "anchor").agg(F.count("*").alias("n"), F.max("bytes").alias("bytes")),
         "compared-stretches",
     )
-    found = _compared(compared.select("key", *_suffix()), length)
+    crowded = stored(compared.groupBy("key").count().where(F.col("count") > crowd).select("key"), "crowded-anchors")
+    few = compared.join(broadcast_if_small(crowded, 8), "key", "left_anti")
+    many = compared.join(broadcast_if_small(crowded, 8), "key", "left_semi")
+    found = _compared(few.select("key", *_suffix()), length).union(_counted(many, length))
     spans = found.union(
         repeated.where("NOT mixed").select("whole", F.lit(0).cast("long"), F.lit(_LAST)).distinct()
     )

@@ -26,8 +26,8 @@ def bag(rows):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("length", [40, 100])
-def test_repeated_bytes_match_a_count_of_all_strings(spark, seed, length):
+@pytest.mark.parametrize("length, crowd", [(40, 1000), (100, 1000), (100, 2)])
+def test_repeated_bytes_match_a_count_of_all_strings(spark, seed, length, crowd):
     rows = corpus(seed)
     texts = [(r[1] or "").encode() for r in rows]
     counts = Counter(t[k : k + length] for t in texts for k in range(len(t) - length + 1))
@@ -35,7 +35,7 @@ def test_repeated_bytes_match_a_count_of_all_strings(spark, seed, length):
         (r[0], len(t), bytes(kept_of(t, [k for k in range(len(t) - length + 1) if counts[t[k : k + length]] > 1], length)))
         for r, t in zip(rows, texts)
     ]
-    found = drop_repeated_bytes(table(spark, rows), length).select("doc_id", "n_bytes", "kept").collect()
+    found = drop_repeated_bytes(table(spark, rows), length, crowd).select("doc_id", "n_bytes", "kept").collect()
     assert bag((a, b, bytes(c)) for a, b, c in found) == bag(expected)
 
 
