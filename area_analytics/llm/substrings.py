@@ -19,7 +19,6 @@ WIDTH = 1 << 27
 ROWS = 2
 # The sketch is merged in parts of so many counters.
 PART = 1 << 17
-_LAST = (1 << 63) - 1
 
 
 def _slide(values: np.ndarray, n: int, least: bool, pad: int) -> np.ndarray:
@@ -127,11 +126,14 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, width: int = WIDTH) -> D
     of each cut, and ``kept`` the remaining words, joined by one space.
 
     Windows that the sketch rules out are unique. The others are grouped by a 64-bit hash to find the
-    first document that has each. Rows that share an id don't repeat each other; rows without an id
-    come last and don't repeat each other either. Null texts have no words.
+    first document that has each. Rows that share an id don't repeat each other. Rows without an id come
+    last, each as a document of its own. Null texts have no words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(repeated_keys(docs, window, width))
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("at"), F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    # rows without an id are told apart by a number, which must be stored to stay the same
+    unnamed = stored(texts.where("doc_id IS NULL").withColumn("number", F.monotonically_increasing_id()), "rows-without-id")
+    rows = texts.where("doc_id IS NOT NULL").withColumn("number", F.lit(None).cast("long")).union(unnamed)
 
     def suspects(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         found = Windows(texts, window)
@@ -150,11 +152,16 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, width: int = WIDTH) -> D
     def emit(batch: pa.RecordBatch) -> dict:
         words, starts, hashes = suspects(batch.column("text"))
         first = first_in_text(words, starts, hashes)
-        ids = batch.column("at").to_numpy()[words.text[starts[first]]]
-        return {"hash": hashes[first].view(np.int64), "at": ids}
+        row = pa.array(words.text[starts[first]])
+        return {"hash": hashes[first].view(np.int64)} | {c: batch.column(c).take(row) for c in ("doc_id", "number")}
 
-    owners = map_texts(rows.select("at", "text"), emit, "hash long, at long").groupBy("hash").agg(F.min("at").alias("at"))
-    owned = stored(owners.groupBy("at").agg(F.collect_list("hash").alias("own")), "first-passages")
+    owners = (
+        map_texts(rows, emit, "hash long, doc_id long, number long")
+        .groupBy("hash").agg(F.min("doc_id").alias("owner"), F.min("number").alias("unnamed"))
+        .withColumn("unnamed", F.when(F.col("owner").isNull(), F.col("unnamed")))
+    )
+    owned = stored(owners.groupBy("owner", "unnamed").agg(F.collect_list("hash").alias("own")), "first-passages")
+    same = F.col("doc_id").eqNullSafe(F.col("owner")) & F.col("number").eqNullSafe(F.col("unnamed"))
 
     def cut(batch: pa.RecordBatch) -> dict:
         texts = batch.column("text")
@@ -183,6 +190,6 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, width: int = WIDTH) -> D
         return {"doc_id": batch.column("doc_id"), "n_words": words.counts, "spans": spans, "kept": kept}
 
     return map_texts(
-        rows.join(owned, "at", "left").select("doc_id", "text", "own"), cut,
+        rows.join(owned, same, "left").select("doc_id", "text", "own"), cut,
         "doc_id long, n_words long, spans array<bigint>, kept string",
     )

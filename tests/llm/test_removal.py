@@ -62,6 +62,13 @@ def test_rows_with_the_same_id_do_not_repeat_each_other(spark):
     assert bag(map(tuple, found)) == [(1, text), (1, text), (2, "")]
 
 
+def test_rows_without_an_id_repeat_each_other(spark):
+    text, other = (" ".join(f"{c}{k}" for k in range(12)) for c in "wv")
+    rows = [(None, text) + (None,) * 5] * 3 + [(None, other) + (None,) * 5, (2, other) + (None,) * 5]
+    found = drop_repeats(table(spark, rows), 5, 1 << 12).select("doc_id", "kept").collect()
+    assert bag(map(tuple, found)) == bag([(None, text), (None, ""), (None, ""), (None, ""), (2, other)])
+
+
 def test_lines_of_a_template_go_and_others_stay(spark):
     # made-up log lines: a name and a number vary
     names = ["ann", "bob", "cy", "dee", "eve", "flo"]
