@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from area_analytics.llm.labels import SAMPLE_ROWS, fit_logistic, labelled, sigmoid
-from area_analytics.llm.tables import broadcast_if_small, map_texts, stored
+from area_analytics.llm.tables import ROW, broadcast_if_small, map_texts, numbered, stored
 from area_analytics.llm.words import Words
 
 # Kinds of bytes: other ASCII, white space, digits, upper and lower case, sentence marks, non-ASCII
@@ -45,7 +45,8 @@ def _logit(p: Column) -> Column:
 
 
 def quality(
-    docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", sample: int = SAMPLE_ROWS
+    docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", sample: int = SAMPLE_ROWS,
+    name: str = "doc_id",
 ) -> DataFrame:
     """``doc_id, evidence, host_rate, path_rate, score`` of every row of ``docs``.
 
@@ -57,6 +58,7 @@ def quality(
     much sites differ (empirical Bayes), so sites with few documents tell little. ``score`` weighs the
     evidence against the path's rate instead of the corpus's.
 
+    Rows are reported by the column ``name``, a whole number, as ``doc_id``.
     Null and empty texts are judged as texts without words; rows with a null host or path form a site
     of their own. Repeated rows count each. Without labels all evidence is one half.
     """
@@ -75,7 +77,7 @@ def quality(
         return {c: batch.column(c) for c in ("doc_id", "host", "path")} | {"evidence": np.clip(evidence, 1e-6, 1 - 1e-6)}
 
     texts = docs.select(
-        F.col("doc_id").cast("long"), "text", F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path")
+        F.col(name).cast("long").alias("doc_id"), "text", F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path")
     )
     marked = stored(map_texts(texts, work, "doc_id long, host string, path string, evidence double"), "quality-evidence")
     return _with_sites(marked)
@@ -122,6 +124,7 @@ def _with_sites(marked: DataFrame) -> DataFrame:
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """``docs`` without the documents whose ``quality`` score is below ``least``; rows without id stay."""
-    poor = stored(quality(docs, labels).where(F.col("score") < least).select("doc_id").distinct(), "poor")
-    return docs.join(broadcast_if_small(poor, 16), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose ``quality`` score is below ``least``, whatever their ids."""
+    rows = numbered(docs)
+    poor = stored(quality(rows, labels, name=ROW).where(F.col("score") < least).select(F.col("doc_id").alias(ROW)), "poor")
+    return rows.join(broadcast_if_small(poor, 16), ROW, "left_anti").select(docs.columns)

@@ -14,6 +14,7 @@ from area_analytics.workspace import fresh_folder
 
 # A side of a join is broadcast up to this many bytes, by the caller's measure of a row.
 BROADCAST_BYTES = 24 << 20
+ROW = "_row"
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -23,6 +24,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number for each row in the column ``ROW``, so that equal rows can be told apart."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def broadcast_if_small(df: DataFrame, row_bytes: Column | int, limit: int = BROADCAST_BYTES) -> DataFrame:
     """``df``, a stored table, marked for broadcast if its rows have up to ``limit`` bytes together.
 

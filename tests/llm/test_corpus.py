@@ -121,6 +121,17 @@ def test_poor_documents_are_found_and_sites_count(spark):
     assert quality(table(spark, []), known).count() == 0
 
 
+def test_poor_rows_go_by_themselves_whatever_their_ids(spark):
+    shout = lambda text, rng: " ".join(w.upper() + "!!" for w in text.split())
+    rng = random.Random(7)
+    rows, labels = labelled_rows(rng, shout)
+    good = prose(rng, 60)
+    more = [(i, t, "en", "a", 0, None, "more") for i in (1000, None) for t in (good, shout(good, rng))]
+    known = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    kept = drop_poor(table(spark, rows + more), known).where("size = 'more'").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(1000, good), (None, good)], key=repr)
+
+
 def test_logistic_fit_without_one_class_is_flat():
     weights, bias = fit_logistic(np.ones((3, 2)), np.zeros(3))
     assert not weights.any() and bias < 0

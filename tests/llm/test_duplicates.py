@@ -62,6 +62,13 @@ def test_near_duplicates_name_the_smallest_id(spark):
     assert near_duplicates(table(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    texts = [" ".join(f"{c}{k}" for k in range(30)) for c in "xyz"]
+    rows = [(i, texts[t], *[None] * 5) for i, t in [(5, 0), (5, 0), (3, 0), (3, 0), (None, 0), (None, 1), (None, 1), (3, 2)]]
+    kept = drop_near_duplicates(table(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(3, texts[0]), (None, texts[1]), (3, texts[2])], key=repr)
+
+
 def test_likeness_is_near_the_share_of_common_shingles(spark):
     rows = [r for r in corpus() if r[0] is not None and r[1]]
     shingles = {r[0]: {tuple(r[1].split()[k : k + 5]) for k in range(max(1, len(r[1].split()) - 4))} for r in rows}
