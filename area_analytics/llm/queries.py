@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from area_analytics.llm.decontamination import contamination
 from area_analytics.llm.mixing import Mix
+from area_analytics.llm.periods import periodic_runs
 from area_analytics.llm.quality import quality
 from area_analytics.llm.repeats import drop_repeated_bytes
 from area_analytics.llm.sharding import shuffled
@@ -99,3 +100,19 @@ def boilerplate_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_templates(table(spark, data_dir, "documents")).select(
         "doc_id", "n_lines", F.size("dropped").cast("long").alias("n_dropped"), "kept"
     )
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """The number of runs of each text, its longest run, and digests of all runs and of the words left."""
+    found = periodic_runs(docs, shortest=12).select("*", F.arrays_zip("starts", "lengths", "periods").alias("runs"))
+    longest = F.array_max(F.transform(
+        "runs", lambda run: F.struct(run["lengths"].alias("length"), (-run["starts"]).alias("start"), (-run["periods"]).alias("period"))
+    ))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["starts"], run["lengths"], run["periods"]))
+    return found.select("*", longest.alias("longest"), F.array_join(lines, "\n").alias("lines")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length"), (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat("lines", F.lit("\n"))).otherwise("").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("kept").cast("binary"), 256).alias("collapsed_sha256"),
+    )
