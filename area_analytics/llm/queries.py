@@ -10,6 +10,7 @@ from area_analytics.llm.mixing import Mix
 from area_analytics.llm.periods import periodic_runs
 from area_analytics.llm.quality import quality
 from area_analytics.llm.repeats import drop_repeated_bytes
+from area_analytics.llm.search import search
 from area_analytics.llm.sharding import shuffled
 from area_analytics.llm.simhash import near_duplicates
 from area_analytics.llm.substrings import drop_repeats
@@ -116,3 +117,8 @@ def run_summary(docs: DataFrame) -> DataFrame:
         F.sha2(F.when(F.size("runs") > 0, F.concat("lines", F.lit("\n"))).otherwise("").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("kept").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), best=10)
