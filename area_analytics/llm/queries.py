@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from area_analytics.llm.decontamination import contamination
 from area_analytics.llm.mixing import Mix
 from area_analytics.llm.periods import periodic_runs
+from area_analytics.llm.personal import KINDS, personal_data
 from area_analytics.llm.quality import quality
 from area_analytics.llm.repeats import drop_repeated_bytes
 from area_analytics.llm.search import search
@@ -122,3 +123,17 @@ def run_summary(docs: DataFrame) -> DataFrame:
 def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), best=10)
+
+
+def personal_data_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data of each document: how many of each kind are written in full, and where all are."""
+    spans = F.transform(
+        F.arrays_zip("kinds", "starts", "ends", "in_full"),
+        lambda s: F.struct(F.concat_ws(":", s["kinds"], s["starts"], s["ends"]).alias("span"), s["kinds"].alias("kind"), s["in_full"].alias("full")),
+    )
+    found = personal_data(table(spark, data_dir, "documents")).withColumn("all", spans).withColumn("full", F.filter("all", lambda s: s["full"]))
+    return found.select(
+        "doc_id",
+        *((F.size("full") - F.size(F.array_remove("full.kind", kind))).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(F.array_join("full.span", ",").cast("binary"), 256).alias("base_sha256"), F.array_join("all.span", ",").alias("spans"),
+    )
