@@ -8,6 +8,7 @@ in one run (:func:`refresh`) or in resumable parts (:func:`resume_load`).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,15 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from area_analytics.functions import parse_int32
-from area_analytics.layout import ID_COLUMNS, column_type, file_layout
-from area_analytics.functions.text import NULL_TOKENS
+from area_analytics.layout import ID_COLUMNS, file_layout
 from area_analytics.operators import aggregates, joins, ranking
 from area_analytics.operators.cleaning import clean_areas
 from area_analytics.plans.common import landing_lines
 from area_analytics.sources import commits
 from area_analytics.sources import landing as lines_mod
 from area_analytics.sources.catalog import publish_tables
-from area_analytics.sources.files import read_csv, write_parquet
+from area_analytics.sources.files import write_parquet
+from area_analytics.sources.records import header_names, read_records
 from area_analytics.workspace import fresh_folder, job_folder
 
 KINDS = tuple(ID_COLUMNS)
@@ -121,7 +122,10 @@ def refresh(spark: SparkSession, lines: DataFrame, folder: str) -> RefreshResult
     classified = spark.read.parquet(staged)
     quarantine_path = fresh_folder(spark, "quarantine")
     write_parquet(lines_mod.bad_lines(classified), quarantine_path)
-    rows = {kind: lines_mod.clean_typed_rows(classified, kind).drop("FileName", "LineNo") for kind in KINDS}
+    rows = {
+        kind: lines_mod.clean_typed_rows(classified, kind, lines_mod.other_columns(classified, kind)).drop("FileName", "LineNo")
+        for kind in KINDS
+    }
     return _publish(spark, rows, spark.read.parquet(quarantine_path), folder)
 
 
@@ -133,33 +137,44 @@ def _publish(
     names = {TABLE_NAMES[kind]: df for kind, df in rows.items()}
     publish_tables(names, {name: f"{root}/{name}" for name in names})
     tables = {kind: spark.table(TABLE_NAMES[kind]) for kind in rows}
-    reports = {}
+    # Each load has a report folder of its own, so readers of earlier reports keep their files.
+    reports, stored = {}, f"{root}/reports/{uuid.uuid4().hex}"
     for name, report in standard_reports(tables["county"], tables["tract"]).items():
-        write_parquet(report.coalesce(1), f"{root}/reports/{name}")
-        reports[name] = spark.read.parquet(f"{root}/reports/{name}")
+        write_parquet(report.coalesce(1), f"{stored}/{name}")
+        reports[name] = spark.read.parquet(f"{stored}/{name}")
     return RefreshResult(tables, quarantine, reports)
 
 
 def load_csv(spark: SparkSession, county_path: str, tract_path: str, folder: str) -> RefreshResult:
     """Load a county and a tract CSV file (or folder of files) with headers, as ``refresh`` does.
 
-    Columns are typed by name, and null tokens are null. A row with a value that its column can't
-    hold is incomplete, so it is dropped; nothing is quarantined, as Spark's reader splits the lines.
+    Columns are typed by name; those that the file layout doesn't know stay text, but for the time of
+    publication. Fields may hold line breaks. An empty field is null, quoted or not, and any other value
+    stays as it is, so ``NA`` is text. A row with a value that its column can't hold is incomplete,
+    and goes. If a file is missing or lacks a column, the error is raised before anything is replaced.
     """
     rows = {}
     for kind, path in (("county", county_path), ("tract", tract_path)):
-        names = spark.read.option("header", "true").csv(path).columns
+        known = dict(file_layout(kind)) | {"UpdatedAt": "timestamp"}
+        names = header_names(spark, path)
         missing = {name for name, _ in file_layout(kind)} - set(names)
         if missing:
             raise ValueError(f"{path} has no columns {sorted(missing)}")
-        known = {name for name, _ in file_layout(kind)}
-        types = {n: "bigint" if n == ID_COLUMNS[kind] else column_type(n) if n in known else "string" for n in names}
-        schema = ", ".join(f"`{name}` {kind_}" for name, kind_ in types.items())
-        rows[kind] = clean_areas(read_csv(spark, path, schema, null_tokens=NULL_TOKENS))
+        schema = ", ".join(f"`{name}` {known.get(name, 'string')}" for name in names)
+        rows[kind] = clean_areas(read_records(spark, path, schema))
     none = spark.createDataFrame([], "FileName string, LineNo int, Line string, Reason string")
     return _publish(spark, rows, none, folder)
 
 
+def loaded_rows(result: RefreshResult) -> DataFrame:
+    """All rows of both published tables with all columns they share; ``Kind`` and ``AreaId`` come first."""
+    parts = [
+        df.withColumnRenamed(ID_COLUMNS[kind], "AreaId").select(F.lit(kind).alias("Kind"), "*")
+        for kind, df in result.tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def refresh_census_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into the published tables; the stored clean rows."""
     result = refresh(spark, landing_lines(spark, data_dir), job_folder(spark, "census"))
@@ -231,7 +246,8 @@ def resume_load(
         classified = lines_mod.classify_lines(part_lines)
         path = f"{folder.rstrip('/')}/data/part={part}"
         for kind in KINDS:
-            write_parquet(lines_mod.clean_typed_rows(classified, kind), f"{path}/{kind}")
+            others = lines_mod.other_columns(classified, kind)
+            write_parquet(lines_mod.clean_typed_rows(classified, kind, others), f"{path}/{kind}")
         commits.commit(spark, folder, part, path, f"parts={parts}")
     return True
 
@@ -242,7 +258,7 @@ def stored_load(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     paths = sorted({r["Path"] for r in log.select("Path").distinct().collect()})
     if not paths:
         raise RuntimeError(f"nothing committed under {folder}")
-    return spark.read.parquet(*(f"{path}/{kind}" for path in paths))
+    return spark.read.option("mergeSchema", "true").parquet(*(f"{path}/{kind}" for path in paths))
 
 
 def resume_load_after_stop(

@@ -7,14 +7,18 @@ views named after the tables; the tests check the jobs against them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from area_analytics.operators import aggregates, approximate, joins, ranking, reconcile
+from area_analytics.operators import aggregates, approximate, income, joins, names, profiles, ranking, reconcile, revisions
 from area_analytics.operators.cleaning import cast_int as cast_int_op
 from area_analytics.operators.cleaning import drop_incomplete as drop_incomplete_op
 from area_analytics.plans.common import clean_counties, clean_tracts, counties, states, tracts
 from area_analytics.plans.sql import CLEAN_COUNTIES, CLEAN_TRACTS, complete_sql, int32_sql
+from area_analytics.sources.files import write_parquet
+from area_analytics.workspace import fresh_folder
 
 _CC = f"WITH c AS ({CLEAN_COUNTIES}) "
 _CT = f"WITH t AS ({CLEAN_TRACTS}) "
@@ -230,3 +234,72 @@ POVERTY_BY_REGION_SQL = (
     "SUM(ChildPoverty * TotalPop) / SUM(TotalPop) AS ChildPoverty "
     "FROM c JOIN states s ON s.StateCode = c.CensusId // 1000000000 WHERE TotalPop > 0 GROUP BY Region"
 )
+
+
+def area_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population profiles of the nation and every region, state and county, from the current tracts."""
+    feed = tracts(spark, data_dir).select("CensusTract", "UpdatedAt", "TotalPop", *profiles.MEANS)
+    return profiles.area_profiles(revisions.latest_versions(feed), states(spark, data_dir))
+
+
+_MEANS_SQL = ", ".join(
+    f"SUM({m} * p) FILTER (WHERE NOT isnan({m})) / SUM(p) FILTER (WHERE NOT isnan({m})) AS {m}" for m in profiles.MEANS
+)
+AREA_PROFILES_SQL = (
+    "WITH cur AS (SELECT * FROM tracts QUALIFY row_number() OVER (PARTITION BY CensusTract ORDER BY UpdatedAt DESC) = 1), "
+    f"t AS (SELECT cur.*, {int32_sql('cur.TotalPop')} AS p, s.StateCode, s.Region, s.LandAreaSqMi AS Land FROM cur "
+    "JOIN states s ON s.StateCode = CensusTract // 100000000000000), people AS (SELECT * FROM t WHERE p >= 1) "
+    + " UNION ALL ".join(
+        f"SELECT '{level}' AS Level, {area} AS Area, COUNT(*) AS Tracts, CAST(SUM(p) AS BIGINT) AS TotalPopulation, "
+        f"SUM(p) / NULLIF({land}, 0) AS PeoplePerSqMi, {_MEANS_SQL} FROM people GROUP BY Area"
+        for level, area, land in (
+            ("nation", "'all'", "(SELECT SUM(LandAreaSqMi) FROM states)"),
+            ("region", "Region", "(SELECT SUM(LandAreaSqMi) FROM states WHERE states.Region = any_value(people.Region))"),
+            ("state", "CAST(StateCode AS VARCHAR)", "any_value(Land)"),
+            ("county", "CAST(CensusTract // 100000 AS VARCHAR)", "CAST(NULL AS DOUBLE)"),
+        )
+    )
+)
+
+
+def estimate_missing_income(
+    spark: SparkSession, data_dir: str, predictors: Sequence[str] = income.PREDICTORS
+) -> DataFrame:
+    """Estimated household income of the current tracts that lack it, from their other figures.
+
+    The current rows are stored first, with the few columns that the fit and the estimates both read.
+    """
+    columns = dict.fromkeys(["CensusTract", "UpdatedAt", "Income", *predictors])
+    path = fresh_folder(spark, "current-income")
+    write_parquet(revisions.latest_versions(tracts(spark, data_dir).select(*columns)), path)
+    return income.estimated_income(spark.read.parquet(path), predictors)
+
+
+def repair_area_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every county and tract row with its official state and county name.
+
+    Both repaired tables are stored with all their columns; the result has the main ones.
+    """
+    path = fresh_folder(spark, "official-names")
+    tables = {"CensusId": counties(spark, data_dir), "CensusTract": tracts(spark, data_dir)}
+    parts = []
+    for source, (area_id, repaired) in zip(("counties", "tracts"), names.with_official_names(tables, states(spark, data_dir)).items()):
+        write_parquet(repaired, f"{path}/{source}")
+        parts.append(spark.read.parquet(f"{path}/{source}").select(
+            F.lit(source).alias("Source"), F.col(area_id).alias("AreaId"), "State", "County", "TotalPop", "UpdatedAt", "Repaired"
+        ))
+    return parts[0].union(parts[1])
+
+
+_NAMED = " UNION ALL ".join(
+    f"SELECT '{source}' AS Source, {area_id} AS AreaId, {area_id} // {size} AS k, State, County, TotalPop, UpdatedAt FROM {source}"
+    for source, area_id, size in (("counties", "CensusId", 1), ("tracts", "CensusTract", 100_000))
+)
+REPAIR_AREA_NAMES_SQL = (
+    f"WITH a AS ({_NAMED}), v AS (SELECT k, nfc_normalize(regexp_replace(County, '^\\s+|\\s+$', '', 'g')) AS name, COUNT(*) AS n "
+    "FROM a GROUP BY ALL HAVING name != ''), best AS (SELECT k, name FROM v "
+    "QUALIFY row_number() OVER (PARTITION BY k ORDER BY n DESC, encode(name) DESC) = 1) "
+    "SELECT Source, AreaId, COALESCE(s.State, a.State) AS State, best.name AS County, TotalPop, UpdatedAt, "
+    "COALESCE(s.State, a.State) IS DISTINCT FROM a.State OR best.name IS DISTINCT FROM a.County AS Repaired "
+    "FROM a LEFT JOIN best ON best.k = a.k LEFT JOIN states s ON s.StateCode = a.k // 1000000000"
+)

@@ -6,7 +6,10 @@ stored, read back, so the result shows exactly what a later reader gets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from area_analytics.operators import aggregates, joins, ranking, revisions
@@ -14,7 +17,7 @@ from area_analytics.plans.common import clean_counties, clean_tracts, tracts
 from area_analytics.plans.feed import LATEST_TRACTS_SQL
 from area_analytics.plans.reports import STATE_TOTALS_SQL, TOP_COUNTIES_SQL, TOP_DENSITY_SQL
 from area_analytics.plans.sql import CLEAN_COUNTIES, CLEAN_TRACTS
-from area_analytics.sources import commits
+from area_analytics.sources import commits, releases
 from area_analytics.sources.catalog import publish_table
 from area_analytics.sources.files import read_csv, read_parquet, write_balanced, write_csv, write_parquet
 from area_analytics.workspace import fresh_folder
@@ -32,6 +35,12 @@ REPORT_SCHEMAS = {
     ),
 }
 
+# Figures of the short reports when they stand in one table
+VIEW_COLUMNS = {
+    "County": "string", "State": "string", "Records": "bigint", "TotalPopulation": "bigint",
+    "AvgPopulation": "double", "MinPopulation": "int", "MaxPopulation": "int",
+}
+
 
 def write_clean_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned counties as Snappy Parquet, replacing earlier output; read them back."""
@@ -69,6 +78,67 @@ def top_n_density(spark: SparkSession, n: int = 6, table: str = "tract") -> Data
     return ranking.top_density(spark.table(table), n)
 
 
+def dashboard_views(spark: SparkSession, n: int = 6, county: str = "county", tract: str = "tract") -> DataFrame:
+    """The three dashboard views, read from published tables only, as rows ``View, Rank, ...``.
+
+    View ``summary`` is the county summary, ``top_counties`` the ``n`` most populous counties and
+    ``top_density`` the ``n`` states with the most people per tract. Columns that a view lacks are null.
+    """
+    n = ranking.check_n(n)
+    counties, tracts = spark.table(county), spark.table(tract)
+    views = {
+        "summary": aggregates.county_summary(counties).withColumnRenamed("TotalRecords", "Records"),
+        "top_counties": ranking.top_counties(counties, n).withColumn("TotalPopulation", F.col("TotalPop").cast("bigint")),
+        "top_density": ranking.top_density(tracts, n)
+        .withColumnsRenamed({"NumberOfTracts": "Records", "AvgPopulationPerTract": "AvgPopulation"}),
+    }
+    order = {
+        "summary": [F.lit(1)],
+        "top_counties": [F.col("TotalPopulation").desc_nulls_last(), F.col("State"), F.col("County")],
+        "top_density": [F.col("AvgPopulation").desc_nulls_last(), F.col("State")],
+    }
+    return ranked_views(views, order)
+
+
+def ranked_views(views: dict[str, DataFrame], order: dict[str, list[Column]], name: str = "View") -> DataFrame:
+    """Short reports as one table: the report's name, each row's place in its order, and all figures."""
+    parts = []
+    for view, df in views.items():
+        place = F.row_number().over(Window.orderBy(*order[view])).alias("Rank")
+        figures = [
+            (F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in VIEW_COLUMNS.items()
+        ]
+        parts.append(df.select(F.lit(view).alias(name), place, *figures))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def publish_two_releases(
+    spark: SparkSession, data_dir: str, cutoff: datetime.datetime = datetime.datetime(2016, 7, 1, tzinfo=datetime.timezone.utc)
+) -> DataFrame:
+    """Publish the cleaned tables as two releases, the first with the rows before ``cutoff``; what each holds."""
+    folder = fresh_folder(spark, "releases")
+    tables = {"county": clean_counties(spark, data_dir), "tract": clean_tracts(spark, data_dir)}
+    releases.publish_release(spark, {kind: df.where(F.col("UpdatedAt") < cutoff) for kind, df in tables.items()}, folder)
+    releases.publish_release(spark, tables, folder)
+    current = releases.current_release(spark, folder)
+    return reduce(DataFrame.unionByName, [
+        releases.read_release(spark, folder, number).table(kind).agg(
+            F.count(F.lit(1)).alias("Rows"), F.sum("TotalPop").cast("bigint").alias("TotalPopulation")
+        ).select(
+            F.lit(number).alias("Release"), F.lit(kind).alias("Kind"), "Rows", "TotalPopulation",
+            F.lit(number == current).alias("Current"),
+        )
+        for number in (1, 2) for kind in tables
+    ])
+
+
+PUBLISH_TWO_RELEASES_SQL = " UNION ALL ".join(
+    f"SELECT {number} AS Release, '{kind}' AS Kind, COUNT(*) AS Rows, CAST(SUM(TotalPop) AS BIGINT) AS TotalPopulation, "
+    f"{number == 2} AS Current FROM ({cleaned}) WHERE {number} = 2 OR UpdatedAt < TIMESTAMP '2016-07-01'"
+    for number in (1, 2) for kind, cleaned in (("county", CLEAN_COUNTIES), ("tract", CLEAN_TRACTS))
+)
+
+
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the state population report as a CSV folder with a header; read it back."""
     target = fresh_folder(spark, "export") + "/population_by_state.csv"
@@ -170,3 +240,15 @@ EXPORT_CENSUS_REPORTS_SQL = TOP_DENSITY_SQL
 TOP_N_COUNTIES_SQL = TOP_COUNTIES_SQL.replace("LIMIT 5", "LIMIT 6")
 TOP_N_DENSITY_SQL = TOP_DENSITY_SQL.replace("LIMIT 10", "LIMIT 6")
 UPSERT_TRACT_REVISIONS_SQL = LATEST_TRACTS_SQL
+
+_VIEW = "SELECT '{0}' AS View, CAST(row_number() OVER ({1}) AS INTEGER) AS Rank, "
+DASHBOARD_VIEWS_SQL = (
+    f"WITH c AS ({CLEAN_COUNTIES}), t AS ({CLEAN_TRACTS}), d AS (SELECT State, CAST(SUM(TotalPop) AS BIGINT) AS p, COUNT(*) AS n "
+    "FROM t GROUP BY State) "
+    + _VIEW.format("summary", "") + "NULL AS County, NULL AS State, COUNT(*) AS Records, NULL AS TotalPopulation, "
+    "AVG(TotalPop) AS AvgPopulation, MIN(TotalPop) AS MinPopulation, MAX(TotalPop) AS MaxPopulation FROM c UNION ALL "
+    + _VIEW.format("top_counties", "ORDER BY TotalPop DESC NULLS LAST, State, County")
+    + "County, State, NULL, TotalPop, NULL, NULL, NULL FROM c QUALIFY Rank <= 6 UNION ALL "
+    + _VIEW.format("top_density", "ORDER BY CAST(p AS DOUBLE) / n DESC NULLS LAST, State")
+    + "NULL, State, n, p, CAST(p AS DOUBLE) / n, NULL, NULL FROM d QUALIFY Rank <= 6"
+)

@@ -22,6 +22,8 @@ Line status:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from area_analytics.functions import (
     strip_line_marks,
 )
 from area_analytics.layout import ID_COLUMNS, INTEGER_COLUMNS, TEXT_COLUMNS, column_type, file_layout
-from area_analytics.operators.cleaning import clean_areas
+from area_analytics.operators.cleaning import cast_int
 from area_analytics.operators.joins import rows_and_bytes
 
 DATA_STATUSES = ("good", "field_count", "bad_value")
@@ -154,11 +156,25 @@ def complete(classified: DataFrame) -> Column:
     return F.forall(F.col("Values"), lambda v: v.isNotNull())
 
 
-def typed_rows(classified: DataFrame, kind: str) -> DataFrame:
+def other_columns(classified: DataFrame, kind: str) -> list[str]:
+    """Names in the headers of one kind of file that the file layout doesn't know, sorted.
+
+    Stored tables can't have names that differ only in case; of such names the first one counts.
+    """
+    known = {name.lower() for name, _ in file_layout(kind)}
+    headers = classified.where((F.col("LineNo") == 1) & (F.col("Kind") == kind))
+    found = headers.select(F.explode("Names").alias("name")).groupBy(F.lower("name").alias("low")).agg(
+        F.min("name").alias("name")
+    )
+    return sorted(r["name"] for r in found.where(~F.col("low").isin(*known) & (F.col("low") != "")).collect())
+
+
+def typed_rows(classified: DataFrame, kind: str, others: Iterable[str] = ()) -> DataFrame:
     """Good lines of one kind with every column of the file layout, typed by header name.
 
     The id column is named after the kind (``CensusId`` or ``CensusTract``); ``TotalPop`` stays
-    text. ``FileName`` and ``LineNo`` are kept to trace each row to its line.
+    text. The columns named by ``others`` are numbers, as every unknown column must be. A column that a file's header lacks is null there.
+    ``FileName`` and ``LineNo`` are kept to trace each row to its line.
     """
     id_name = ID_COLUMNS[kind]
     cols = [F.get(F.col("Values"), 0).cast("bigint").alias(id_name)]
@@ -166,16 +182,16 @@ def typed_rows(classified: DataFrame, kind: str) -> DataFrame:
         cols.append(field(name).cast(column_type(name)).alias(name))
     return classified.where(
         (F.col("Status") == "good") & (F.col("Kind") == kind)
-    ).select("FileName", "LineNo", *cols)
+    ).select("FileName", "LineNo", *cols, *(field(name).cast(column_type(name)).alias(name) for name in others))
 
 
-def clean_typed_rows(classified: DataFrame, kind: str) -> DataFrame:
+def clean_typed_rows(classified: DataFrame, kind: str, others: Iterable[str] = ()) -> DataFrame:
     """Typed rows of one kind after the load's cleaning: complete rows, ``TotalPop`` as int.
 
-    A row is complete if every column of its file's header has a value, also a column that the
-    layout does not know. ``FileName`` and ``LineNo`` trace each row to its line.
+    A row is complete if every column of its own file's header has a value. Columns that the header
+    lacks don't count, and those that only the header knows do. See :func:`typed_rows`.
     """
-    return clean_areas(typed_rows(classified.where(complete(classified)), kind))
+    return cast_int(typed_rows(classified.where(complete(classified)), kind, others))
 
 
 def infer_types(classified: DataFrame) -> DataFrame:

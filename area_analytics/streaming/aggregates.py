@@ -4,9 +4,8 @@ The per-state figures are streaming aggregations whose state (one row per state)
 checkpointed state store; every micro-batch emits the whole, small result (complete mode),
 which the sink stores as a new committed snapshot. Cleaning is stateless and runs per batch.
 
-Daily counts group rows by one-day event-time windows with a watermark, so late rows within the
-allowed lateness still land in their day and state for old days is dropped once no row can
-reach them any more.
+Daily counts group each micro-batch's rows by one-day event-time windows and store these counts;
+the figures are the sums of all of them. So no state is dropped, and a row counts however late it is.
 """
 
 from __future__ import annotations
@@ -55,35 +54,30 @@ _DAY_TRACT_COUNTS = StructType(
 
 
 def stream_daily_tract_updates(
-    spark: SparkSession,
-    source: str,
-    folder: str,
-    lateness_days: int = 30,
-    files_per_batch: int = 1,
+    spark: SparkSession, source: str, folder: str, files_per_batch: int = 1
 ) -> DataFrame:
-    """Tract rows published per UTC day, as an event-time windowed stream.
-
-    The stream counts rows per (day window, tract) with a watermark on ``UpdatedAt``; the
-    watermark trails the latest event time by ``lateness_days`` plus one day, so a row up to
-    ``lateness_days`` late is never dropped even at a day boundary. Each micro-batch emits the
-    counts it changed (update mode); a count is a running total, so the latest for a (day, tract)
-    is the greatest. The daily figures are a reduction of those committed counts:
-    ``Day, Rows, Tracts`` with ``Tracts`` the distinct tracts of the day.
+    """Tract rows published per UTC day, as an event-time windowed stream: ``Day, Rows, Tracts``.
+
+    Each micro-batch is reduced to one count per (day window, tract) and stored under its number, so a
+    replay after a restart neither loses nor repeats rows. A late row adds to its own day, whatever days
+    came before it. ``Tracts`` are the distinct tracts of the day.
     """
+    store = common.delta_sink(folder)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.window("UpdatedAt", "1 day").alias("w"), "CensusTract").agg(
+            F.count(F.lit(1)).alias("Rows")
+        )
+        store(counts.select(F.col("w.start").alias("DayStart"), "CensusTract", "Rows"), batch_id)
+
     feed = common.read_stream(spark, source, files_per_batch).select("CensusTract", "UpdatedAt")
-    counts = (
-        feed.withWatermark("UpdatedAt", f"{lateness_days + 1} days")
-        .groupBy(F.window("UpdatedAt", "1 day").alias("w"), "CensusTract")
-        .agg(F.count(F.lit(1)).alias("Rows"))
-        .select(F.col("w.start").alias("DayStart"), "CensusTract", "Rows")
-    )
-    common.run(counts, folder, common.delta_sink(folder), "update")
+    common.run(feed, folder, count)
     return daily_counts(common.committed_deltas(spark, folder, _DAY_TRACT_COUNTS))
 
 
 def daily_counts(day_tract_counts: DataFrame) -> DataFrame:
-    """``Day, Rows, Tracts`` from running (day, tract) counts: the greatest count per pair."""
-    per_pair = day_tract_counts.groupBy("DayStart", "CensusTract").agg(F.max("Rows").alias("Rows"))
+    """``Day, Rows, Tracts`` from counts per day and tract; the counts of one pair add up."""
+    per_pair = day_tract_counts.groupBy("DayStart", "CensusTract").agg(F.sum("Rows").alias("Rows"))
     return per_pair.groupBy(utc_date("DayStart").alias("Day")).agg(
         F.sum("Rows").cast("bigint").alias("Rows"), F.count(F.lit(1)).alias("Tracts")
     )

@@ -62,7 +62,8 @@ def ingest_batch(lines: DataFrame, batch_id: int, folder: str) -> None:
     classified = lines_mod.classify_lines(todo.join(known, "FileName", "left_semi"), headers)
     classified = classified.persist()
     for kind in KINDS:
-        lines_mod.clean_typed_rows(classified, kind).write.mode("overwrite").parquet(
+        others = lines_mod.other_columns(classified, kind)
+        lines_mod.clean_typed_rows(classified, kind, others).write.mode("overwrite").parquet(
             f"{folder}/{kind}/batch={batch_id}"
         )
     lines_mod.bad_lines(classified).write.mode("overwrite").parquet(
@@ -78,8 +79,12 @@ def ingest_batch(lines: DataFrame, batch_id: int, folder: str) -> None:
 
 
 def stored_rows(spark: SparkSession, folder: str, kind: str, schema: StructType) -> DataFrame:
-    """The clean rows of ``kind`` appended by every committed micro-batch."""
-    return _read(spark, _committed(spark, folder.rstrip("/"), kind), schema)
+    """The clean rows of ``kind`` appended by every committed micro-batch.
+
+    They have the columns of ``schema``, and those that only some delivered files have.
+    """
+    paths = _committed(spark, folder.rstrip("/"), kind)
+    return spark.read.option("mergeSchema", "true").parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def stream_landing_lines(

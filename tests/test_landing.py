@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import csv
+import random
 import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from area_analytics.plans import landing
 from area_analytics.sources import commits
 from area_analytics.sources import landing as lines_mod
+from area_analytics.sources.records import header_names, read_records
+from area_analytics.streaming import landing as stream_landing
 from tests.helpers import as_bag
 
 NULL_TOKENS = {"", " ", "NA", "N/A", "NULL", "null"}
@@ -253,13 +258,15 @@ def test_csv_files_become_published_tables(spark, scratch):
         with open(f"{scratch}/{kind}.csv", "w") as file:
             file.write("\n".join(lines))
     result = landing.load_csv(spark, f"{scratch}/county.csv", f"{scratch}/tract.csv", f"{scratch}/out")
-    expected = [(7, "Alder", "Ash, East", 500), (9, "Birch", "Elm", None)]
+    # NA is a name like any other here
+    expected = [(7, "Alder", "Ash, East", 500), (8, "Alder", "NA", 5), (9, "Birch", "Elm", None)]
     columns = ["CensusId", "State", "County", "TotalPop"]
     assert as_bag(spark.table("county").select(columns).collect()) == as_bag(expected)
-    assert result.tables["tract"].count() == 2 and result.reports["top_density"].count() == 2
+    assert result.tables["tract"].count() == 3 and result.reports["top_density"].count() == 2
+    assert landing.loaded_rows(result).groupBy("Kind").count().count() == 2
     with pytest.raises(Exception):
         landing.load_csv(spark, f"{scratch}/county.csv", f"{scratch}/missing.csv", f"{scratch}/out")
-    assert spark.table("county").count() == 2
+    assert spark.table("county").count() == 3
 
 
 def test_resume_with_no_lines_stores_nothing(spark, odd, scratch):
@@ -289,3 +296,53 @@ def test_resume_after_stops_equals_one_load(spark, odd, scratch):
     assert sorted(r["Step"] for r in log.where("Step >= 0").collect()) == [0, 1, 2, 3]
     with pytest.raises(ValueError):
         landing.resume_load(spark, lines, target, parts=5)
+
+
+def test_files_that_lack_or_add_columns_load_whole(spark, scratch):
+    names = _H.split(",")
+    short = ",".join(n for n in names if n != "Income")
+    values = dict(zip(names, f"1,Alder,Ash,5,{_TAIL}".split(",")))
+    line = ",".join(v for n, v in values.items() if n != "Income")
+    files = {"county_a.csv": [short, line, line + ",9"], "county_b.csv": [_H + ",Note,note", f"2,Alder,Ash,5,{_TAIL},7.5,1", f"3,Alder,Ash,5,{_TAIL},,1"]}
+    lines = spark.createDataFrame(
+        [(100 * k + n, name, n, text) for k, (name, own) in enumerate(files.items()) for n, text in enumerate(own, 1)],
+        "LineId long, FileName string, LineNo int, Line string",
+    )
+    audit = lines_mod.audit_by_file(lines_mod.classify_lines(lines))
+    assert {r["FileName"]: r["CleanRows"] for r in audit.collect()} == {"county_a.csv": 1, "county_b.csv": 1}
+    expected = [(1, None, None), (2, 1.0, 7.5)]
+    loaded = landing.refresh(spark, lines, f"{scratch}/once").tables["county"]
+    assert landing.resume_load(spark, lines, f"{scratch}/parts", parts=2)
+    lines.coalesce(1).write.parquet(f"{scratch}/in")
+    stream_landing.stream_landing_lines(spark, f"{scratch}/in", f"{scratch}/stream")
+    streamed = stream_landing.stored_rows(spark, f"{scratch}/stream", "county", loaded.schema)
+    for rows in (loaded, landing.stored_load(spark, f"{scratch}/parts", "county"), streamed):
+        found = rows.select("CensusId", F.col("Income").isNotNull().cast("double").alias("Income"), "Note").collect()
+        assert sorted((r[0], r[1] or None, r[2]) for r in found) == expected
+
+
+def test_earlier_reports_stay_readable_after_a_new_load(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/landing_lines.parquet")
+    first = landing.refresh(spark, lines, scratch).reports["population_by_state"]
+    before = first.collect()
+    landing.refresh(spark, lines.limit(0), scratch)
+    assert first.collect() == before
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_records_with_line_breaks_are_read_by_many_tasks(spark, scratch, end):
+    rng = random.Random(5)
+    rows = []
+    for name in "ab":
+        own = [(k, "".join(rng.choice('aé ",\n\r') for _ in range(rng.choice([0, 3, 300]))), rng.choice(["NA", " y ", ""])) for k in range(150)]
+        with open(f"{scratch}/{name}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator=end)
+            writer.writerows([("k", "a", "b"), *own])
+        rows += [tuple(None if value == "" else value for value in row) for row in own]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        assert header_names(spark, scratch) == ["k", "a", "b"]
+        assert as_bag(read_records(spark, scratch, "k int, a string, b string").collect()) == as_bag(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -6,9 +6,9 @@ import pytest
 
 from area_analytics.operators import aggregates, joins, ranking
 from area_analytics.operators.cleaning import clean_areas
-from area_analytics.plans import feed, reports, storage
+from area_analytics.plans import feed, history, reports, storage
 from area_analytics.plans.common import clean_counties, clean_tracts
-from area_analytics.sources.catalog import publish_table, table_location
+from area_analytics.sources.catalog import publish_table, publish_tables, table_location
 from area_analytics.workspace import fresh_folder
 from tests import fixtures
 from tests.helpers import as_bag, normal_rows, oracle
@@ -33,6 +33,17 @@ def published_top_n(clean, top_n):
     return job
 
 
+def published_views(spark, data_dir):
+    """The dashboard's views of tables published for it, whose files stay the same."""
+    tables = {"view_test_county": clean_counties(spark, data_dir), "view_test_tract": clean_tracts(spark, data_dir)}
+    publish_tables(tables, {name: fresh_folder(spark, name) for name in tables})
+    places = [table_location(spark, name) for name in tables]
+    result = storage.dashboard_views(spark, county="view_test_county", tract="view_test_tract")
+    result.collect()
+    assert [table_location(spark, name) for name in tables] == places
+    return result
+
+
 SQL_CHECKED = {
     "drop_incomplete": (reports.drop_incomplete, reports.DROP_INCOMPLETE_SQL),
     "cast_int": (reports.cast_int, reports.CAST_INT_SQL),
@@ -62,6 +73,11 @@ SQL_CHECKED = {
     "stale_counties": (feed.stale_counties, feed.STALE_COUNTIES_SQL),
     "county_income_summary": (reports.county_income_summary, reports.COUNTY_INCOME_SUMMARY_SQL),
     "poverty_by_region": (reports.poverty_by_region, reports.POVERTY_BY_REGION_SQL),
+    "area_profiles": (reports.area_profiles, reports.AREA_PROFILES_SQL),
+    "repair_area_names": (reports.repair_area_names, reports.REPAIR_AREA_NAMES_SQL),
+    "tract_history": (history.tract_history, history.TRACT_HISTORY_SQL),
+    "publish_two_releases": (storage.publish_two_releases, storage.PUBLISH_TWO_RELEASES_SQL),
+    "dashboard_views": (published_views, storage.DASHBOARD_VIEWS_SQL),
     "write_clean_parquet": (storage.write_clean_parquet, storage.WRITE_CLEAN_PARQUET_SQL),
     "export_report_csv": (storage.export_report_csv, storage.EXPORT_REPORT_CSV_SQL),
     "export_census_reports": (storage.export_census_reports, storage.EXPORT_CENSUS_REPORTS_SQL),

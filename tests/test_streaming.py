@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from area_analytics.operators import aggregates, revisions
@@ -63,11 +64,16 @@ def test_current_tracts_stream_with_late_versions(spark, tiny, scratch):
     assert as_bag(got.collect()) == as_bag(revisions.latest_versions(tracts).collect())
 
 
-def test_daily_updates_count_late_rows(spark, tiny, scratch):
-    tracts = spark.read.parquet(f"{tiny}/tracts.parquet").withColumn(
-        "UpdatedAt", F.col("UpdatedAt").cast("timestamp")
-    )
-    for f in land(tracts, scratch, 4):
+@pytest.mark.parametrize("table", ["tiny", "odd"])
+def test_daily_updates_count_every_late_row_across_a_restart(spark, request, scratch, table):
+    folder = request.getfixturevalue(table)
+    tracts = spark.read.parquet(f"{folder}/tracts.parquet").withColumn("UpdatedAt", F.col("UpdatedAt").cast("timestamp"))
+    # The newest rows arrive first, so most rows are months late.
+    files = land(tracts, scratch, 4, order=-F.unix_micros("UpdatedAt"))
+    for f in files[:2]:
+        f.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    stream_aggregates.stream_daily_tract_updates(spark, f"{scratch}/in", f"{scratch}/out")
+    for f in files[2:]:
         f.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
     got = stream_aggregates.stream_daily_tract_updates(spark, f"{scratch}/in", f"{scratch}/out")
     want = tracts.groupBy(utc_date("UpdatedAt").alias("Day")).agg(
