@@ -3,15 +3,19 @@ orphans, unknown state names, missing values and unreadable populations."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from area_analytics.functions import parse_int32
 from area_analytics.layout import MEASURE_LAYOUT
-from area_analytics.operators import quality, reconcile, revisions
+from area_analytics.operators import changes, quality, reconcile, revisions
 from area_analytics.operators.cleaning import is_complete
 from area_analytics.operators.ranking import top_density
 from area_analytics.plans.common import counties, states, tracts
 from area_analytics.plans.sql import cleaned_sql, int32_sql
+from area_analytics.workspace import fresh_folder
 
 # The latest row of each tract; rows equal in (CensusTract, UpdatedAt) are copies.
 LATEST_TRACTS_SQL = (
@@ -160,3 +164,52 @@ JOIN tracts t ON t.CensusTract // 100000 = c.CensusId AND t.UpdatedAt > c.Update
 JOIN (SELECT CensusTract, COUNT(DISTINCT UpdatedAt) AS n FROM tracts GROUP BY 1) r ON r.CensusTract = t.CensusTract
 GROUP BY 1, 2, 3, 4
 """
+
+
+def changed_tracts(
+    spark: SparkSession, data_dir: str,
+    since: datetime.datetime = datetime.datetime(2016, 7, 1, tzinfo=datetime.timezone.utc),
+    until: datetime.datetime = datetime.datetime(2017, 1, 1, tzinfo=datetime.timezone.utc),
+) -> DataFrame:
+    """Tracts that are new or have other figures than at ``since``, as of ``until``."""
+    return changes.changed_tracts(tracts(spark, data_dir), since, until)
+
+
+_COMPARED = [name for name, _ in MEASURE_LAYOUT]
+CHANGED_TRACTS_SQL = (
+    "WITH n AS (SELECT * FROM tracts WHERE UpdatedAt < TIMESTAMP '2017-01-01' QUALIFY row_number() OVER (PARTITION BY CensusTract "
+    "ORDER BY UpdatedAt DESC) = 1), o AS (SELECT * FROM tracts WHERE UpdatedAt < TIMESTAMP '2016-07-01' QUALIFY row_number() OVER "
+    "(PARTITION BY CensusTract ORDER BY UpdatedAt DESC) = 1), d AS (SELECT n.CensusTract, o.CensusTract IS NULL AS fresh, "
+    "list_filter(["
+    + ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COMPARED)
+    + "], lambda x: x IS NOT NULL) AS c, o.TotalPop AS a, n.TotalPop AS b FROM n LEFT JOIN o ON o.CensusTract = n.CensusTract) "
+    "SELECT CensusTract, CASE WHEN fresh THEN 'new' ELSE 'changed' END AS Change, CASE WHEN fresh THEN [] ELSE c END AS ChangedColumns, "
+    "a AS OldTotalPop, b AS NewTotalPop FROM d WHERE fresh OR len(c) > 0"
+)
+
+
+def quarantine_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose figures contradict each other, one for each broken rule.
+
+    These rows and all others are stored apart, with all columns and repeats.
+    """
+    folder, parts = fresh_folder(spark, "contradictions"), []
+    for source, (table, area_id) in {"counties": (counties, "CensusId"), "tracts": (tracts, "CensusTract")}.items():
+        judged = table(spark, data_dir).withColumn("BrokenRules", changes.broken_rules())
+        path = f"{folder}/{source}"
+        judged.withColumn("Consistent", F.size("BrokenRules") == 0).write.partitionBy("Consistent").parquet(path)
+        apart = spark.read.parquet(path).where("NOT Consistent")
+        parts.append(apart.select(
+            F.lit(source).alias("Source"), F.col(area_id).alias("AreaId"), "UpdatedAt", F.explode("BrokenRules").alias("Rule")
+        ))
+    return parts[0].union(parts[1]).distinct()
+
+
+_RULES = {
+    "sexes": "Men + Women != p", "parts": "Citizen > p OR Employed > p",
+    "percent": " OR ".join(f"{name} < 0 OR ({name} > 100 AND NOT isnan({name}))" for name in changes.PERCENTS),
+}
+QUARANTINE_CONTRADICTIONS_SQL = " UNION ".join(
+    f"SELECT '{source}' AS Source, {area_id} AS AreaId, UpdatedAt, '{rule}' AS Rule FROM (SELECT *, {int32_sql()} AS p FROM {source}) WHERE {broken}"
+    for source, area_id in (("counties", "CensusId"), ("tracts", "CensusTract")) for rule, broken in _RULES.items()
+)

@@ -48,6 +48,11 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines_mod.infer_types(lines_mod.classify_lines(landing_lines(spark, data_dir)))
 
 
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which types the delivered files imply for each column, to see files that differ before they mix."""
+    return lines_mod.types_by_file(lines_mod.classify_lines(landing_lines(spark, data_dir)))
+
+
 def read_csv_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good lines with declared types; null tokens and unreadable populations are null."""
     rows = parse_landing_files(spark, data_dir)

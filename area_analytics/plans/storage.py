@@ -19,6 +19,7 @@ from area_analytics.plans.reports import STATE_TOTALS_SQL, TOP_COUNTIES_SQL, TOP
 from area_analytics.plans.sql import CLEAN_COUNTIES, CLEAN_TRACTS
 from area_analytics.sources import commits, releases
 from area_analytics.sources.catalog import publish_table
+from area_analytics.sources.clustered import fetch_area, store_by_area
 from area_analytics.sources.files import read_csv, read_parquet, write_balanced, write_csv, write_parquet
 from area_analytics.workspace import fresh_folder
 
@@ -78,6 +79,16 @@ def top_n_density(spark: SparkSession, n: int = 6, table: str = "tract") -> Data
     return ranking.top_density(spark.table(table), n)
 
 
+def fetch_area_tracts(spark: SparkSession, data_dir: str, state: int = 6, county: int | None = None) -> DataFrame:
+    """The cleaned tracts of one state or county, from a table stored by area."""
+    path = fresh_folder(spark, "tracts-by-area")
+    store_by_area(clean_tracts(spark, data_dir), path)
+    return fetch_area(spark, path, state, county)
+
+
+FETCH_AREA_TRACTS_SQL = f"SELECT * FROM ({CLEAN_TRACTS}) WHERE CensusTract // 100000000000000 = 6"
+
+
 def dashboard_views(spark: SparkSession, n: int = 6, county: str = "county", tract: str = "tract") -> DataFrame:
     """The three dashboard views, read from published tables only, as rows ``View, Rank, ...``.
 

@@ -34,6 +34,7 @@ from area_analytics.functions import (
     split_csv_line,
     strip_line_marks,
 )
+from area_analytics.functions.numbers import strip_outer_space
 from area_analytics.layout import ID_COLUMNS, INTEGER_COLUMNS, TEXT_COLUMNS, column_type, file_layout
 from area_analytics.operators.cleaning import cast_int
 from area_analytics.operators.joins import rows_and_bytes
@@ -238,6 +239,38 @@ def infer_types(classified: DataFrame) -> DataFrame:
     return per_column.select("Kind", "Position", "Name", kind_of_type.alias("Type"))
 
 
+def types_by_file(classified: DataFrame) -> DataFrame:
+    """``Kind, Name, Type, Files, FirstFile``: which types the delivered files imply for each column.
+
+    A file's type is the narrowest that all its non-empty values fit, outer white space aside: ``int``,
+    ``bigint``, ``double`` or ``string``; ``empty`` if there is none, and ``absent`` if the header lacks a name that
+    others of its kind have. Columns go by name, so their order doesn't matter. Each task reduces its
+    lines to one row per file and column.
+    """
+    data = classified.where(F.col("Status").isin("good", "bad_value", "header") & F.col("Kind").isNotNull())
+    pairs = F.arrays_zip(F.col("Names").alias("n"), F.col("Fields").alias("v"))
+    values = data.select("Kind", "FileName", "Status", F.explode(pairs).alias("f"))
+    text = F.when(F.col("Status") == "header", "").otherwise(F.col("f.v"))
+    number = strip_outer_space(text)
+    fits = {"int": is_integer_text(number, 32), "bigint": is_integer_text(number), "double": is_decimal_text(number)}
+    counts = values.groupBy("Kind", "FileName", F.col("f.n").alias("Name")).agg(
+        F.count(F.when(text != "", True)).alias("present"),
+        *(F.count(F.when((text != "") & fit, True)).alias(name) for name, fit in fits.items()),
+    )
+    kind = F.when(F.col("present") == 0, "empty")
+    for name in fits:
+        kind = kind.when(F.col(name) == F.col("present"), name)
+    found = counts.select("Kind", "FileName", "Name", kind.otherwise("string").alias("Type"))
+    files = found.groupBy("Kind", "FileName").agg(F.collect_set("Name").alias("own"))
+    names = found.groupBy("Kind").agg(F.collect_set("Name").alias("all"))
+    lacking = files.join(F.broadcast(names), "Kind").select(
+        "Kind", "FileName", F.explode(F.array_except("all", "own")).alias("Name"), F.lit("absent").alias("Type")
+    )
+    return found.unionByName(lacking).groupBy("Kind", "Name", "Type").agg(
+        F.count(F.lit(1)).alias("Files"), F.min("FileName").alias("FirstFile")
+    )
+
+
 def audit_by_file(classified: DataFrame) -> DataFrame:
     """``FileName, Kind, DataLines, GoodRows, BadLines, CleanRows`` per delivered file.
 

@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from area_analytics.plans import landing
+from area_analytics.plans import incremental, landing
 from area_analytics.sources import commits
 from area_analytics.sources import landing as lines_mod
 from area_analytics.sources.records import header_names, read_records
@@ -346,3 +346,34 @@ def test_records_with_line_breaks_are_read_by_many_tasks(spark, scratch, end):
         assert as_bag(read_records(spark, scratch, "k int, a string, b string").collect()) == as_bag(rows)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_files_that_imply_other_types_stand_out(spark):
+    files = {
+        "a.csv": ["CensusId,State,Men,Income", "1,Alder,5,", "2,Alder, 7 ,"], "b.csv": ["CensusId,Men,State", "3,1.5,Elm", "4,1,5,6"],
+        "c.csv": ["CensusId,Men,State,Income", "x,3000000000,NA,2e3"], "t.csv": ["CensusTract,Men"],
+    }
+    lines = spark.createDataFrame(
+        [(n, name, n, text) for name, own in files.items() for n, text in enumerate(own, 1)], "LineId long, FileName string, LineNo int, Line string"
+    )
+    found = as_bag(lines_mod.types_by_file(lines_mod.classify_lines(lines)).collect())
+    assert found == as_bag([
+        ("county", "CensusId", "int", 2, "a.csv"), ("county", "CensusId", "string", 1, "c.csv"), ("county", "State", "string", 3, "a.csv"),
+        ("county", "Men", "int", 1, "a.csv"), ("county", "Men", "double", 1, "b.csv"), ("county", "Men", "bigint", 1, "c.csv"),
+        ("county", "Income", "empty", 1, "a.csv"), ("county", "Income", "absent", 1, "b.csv"), ("county", "Income", "double", 1, "c.csv"),
+        ("tract", "CensusTract", "empty", 1, "t.csv"), ("tract", "Men", "empty", 1, "t.csv"),
+    ])
+
+
+def test_reports_kept_file_by_file_equal_a_full_run(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/landing_lines.parquet")
+    names = sorted(r["FileName"] for r in lines.select("FileName").distinct().collect())
+    for group in (names[::2], names[1::2]):
+        added = lines.where(F.col("FileName").isin(group))
+        assert incremental.add_files(spark, added, scratch)
+        so_far = lines.where(F.col("FileName").isin(names if group == names[1::2] else group))
+        classified = lines_mod.classify_lines(so_far)
+        full = landing.standard_reports(*(lines_mod.clean_typed_rows(classified, kind) for kind in ("county", "tract")))
+        assert as_bag(incremental.report_rows(incremental.current_reports(spark, scratch)).collect()) == as_bag(incremental.report_rows(full).collect())
+        # adding files again changes nothing
+        assert not incremental.add_files(spark, added, scratch)

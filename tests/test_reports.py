@@ -78,6 +78,9 @@ SQL_CHECKED = {
     "tract_history": (history.tract_history, history.TRACT_HISTORY_SQL),
     "publish_two_releases": (storage.publish_two_releases, storage.PUBLISH_TWO_RELEASES_SQL),
     "dashboard_views": (published_views, storage.DASHBOARD_VIEWS_SQL),
+    "changed_tracts": (feed.changed_tracts, feed.CHANGED_TRACTS_SQL),
+    "quarantine_contradictions": (feed.quarantine_contradictions, feed.QUARANTINE_CONTRADICTIONS_SQL),
+    "fetch_area_tracts": (storage.fetch_area_tracts, storage.FETCH_AREA_TRACTS_SQL),
     "write_clean_parquet": (storage.write_clean_parquet, storage.WRITE_CLEAN_PARQUET_SQL),
     "export_report_csv": (storage.export_report_csv, storage.EXPORT_REPORT_CSV_SQL),
     "export_census_reports": (storage.export_census_reports, storage.EXPORT_CENSUS_REPORTS_SQL),

@@ -12,6 +12,7 @@ from area_analytics.operators import revisions
 from area_analytics.plans import reports, storage
 from area_analytics.sources.tables import read_table
 from area_analytics.sources.catalog import publish_table, table_location
+from area_analytics.sources.clustered import fetch_area, store_by_area
 from area_analytics.sources.files import read_csv, read_parquet, write_balanced, write_csv, write_parquet
 from tests.helpers import as_bag
 
@@ -181,3 +182,20 @@ def test_instants_stay_apart_when_clocks_go_back(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert sorted(r[0] for r in found) == [1478410200, 1478413800]
+
+
+def test_one_area_is_fetched_without_the_files_of_others(spark, tiny, scratch):
+    tracts = spark.read.parquet(f"{tiny}/tracts.parquet")
+    store_by_area(tracts, f"{scratch}/by-area", files=4)
+    code = tracts.selectExpr("CensusTract div 100000000000000 AS c").first()["c"]
+    state = fetch_area(spark, f"{scratch}/by-area", state=code)
+    own = tracts.where(f"CensusTract div 100000000000000 = {code}")
+    assert state.columns == tracts.columns and as_bag(state.collect()) == as_bag(own.collect())
+    counties = [r["c"] for r in own.selectExpr("CensusTract div 100000 AS c").distinct().collect()]
+    parts = [fetch_area(spark, f"{scratch}/by-area", county=c).collect() for c in counties]
+    assert as_bag(row for part in parts for row in part) == as_bag(own.collect())
+    plan = state._jdf.queryExecution().executedPlan().toString()
+    assert "StateCode#" in plan.split("PartitionFilters: [")[1].split("]")[0] and "GreaterThanOrEqual(CensusTract" in plan
+    assert fetch_area(spark, f"{scratch}/by-area", state=77).count() == 0
+    with pytest.raises(ValueError):
+        fetch_area(spark, scratch)
