@@ -56,22 +56,26 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments (start, end, sum) of ``scores``, in linear time.
 
     Ruzzo and Tompa, 1999: each segment's sum can't be raised by making it longer or shorter, and
-    segments don't overlap. Only positive scores can start or end one, so the others are skipped.
+    segments don't overlap. Only positive scores can start or end one, so the others are skipped. Each
+    segment found so far knows the last one before it that starts from a lower sum, which spares
+    looking at those between again.
     """
     sums = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     for k in np.flatnonzero(scores > 0).tolist():
         start, low, high = k, sums[k], sums[k + 1]
         while found:
             j = len(found) - 1
             while j >= 0 and found[j][2] >= low:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= high:
                 break
             start, low = found[j][0], found[j][2]
             del found[j:]
-        found.append((start, k + 1, low, high))
-    return [(a, b, float(high - low)) for a, b, low, high in found]
+        else:
+            j = -1
+        found.append((start, k + 1, low, high, j))
+    return [(a, b, float(high - low)) for a, b, low, high, _ in found]
 
 
 @dataclass
