@@ -11,6 +11,8 @@ from pyspark.sql.window import Window
 SEED = 17
 # Bytes of text that a task shuffles at once; a bucket must fit in its memory.
 BUCKET_BYTES = 16 << 20
+# Tasks of the second pass, at most; of a larger corpus each task shuffles several buckets.
+TASKS = 50_000
 
 
 def shuffled(docs: DataFrame, shards: int = 8, seed: int = SEED, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -18,7 +20,8 @@ def shuffled(docs: DataFrame, shards: int = 8, seed: int = SEED, bucket_bytes: i
 
     The first pass scatters rows over buckets of about ``bucket_bytes`` by a seeded hash of the whole
     row; the second shuffles each bucket in memory (Fisher-Yates) and deals the buckets, one after
-    the other, to the shards in turn. So shards differ by one row at most and slots have no gaps.
+    the other, to the shards in turn. So shards differ by one row at most and slots have no gaps. Places
+    depend on the rows alone, not on the order in which they arrive, so a task that runs again gives the same.
 
     Null texts and ids are values like any other, and repeated rows all stay. Columns of ``docs``
     that are called ``shard`` or ``slot`` are replaced. An empty table gives an empty result.
@@ -34,10 +37,14 @@ def shuffled(docs: DataFrame, shards: int = 8, seed: int = SEED, bucket_bytes: i
     # one short row for each bucket
     sizes = rows.groupBy("bucket").count()
     before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
-    starts = F.broadcast(sizes.select("bucket", before.alias("start")))
+    starts = sizes.select("bucket", before.alias("start"))
+    if buckets <= TASKS:
+        starts = F.broadcast(starts)
     dealt = (
-        rows.repartition(buckets, "bucket")
+        rows.repartition(min(buckets, TASKS), "bucket")
         .groupBy("bucket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+        # in order, as each bucket takes the next random numbers of its task
+        .sortWithinPartitions("bucket")
         .withColumn("items", F.shuffle("items", seed))
         .join(starts, "bucket")
         .select("start", F.posexplode("items").alias("place", "item"))
