@@ -171,7 +171,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, crowd: int = CROW
 
     marks = stored(map_texts(rows.select("at", "text"), mark, "at long, key long, whole long"), "stretches")
     keys = marks.groupBy("key").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b")).where("n > 1")
-    repeated = stored(marks.join(keys.select("key", (F.col("a") != F.col("b")).alias("mixed")), "key"), "repeated-stretches")
+    keys = stored(keys.select("key", (F.col("a") != F.col("b")).alias("mixed")), "repeated-anchors")
+    repeated = stored(marks.join(broadcast_if_small(keys, 9), "key"), "repeated-stretches")
 
     def cut_out(batch: pa.RecordBatch) -> dict:
         found = Stretches(batch.column("text"), length)
