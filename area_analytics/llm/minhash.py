@@ -19,6 +19,8 @@ BINS = 512
 # Low-order bits that are kept of each bin's smallest hash
 BITS = 4
 SHINGLE = 5
+# A longer word, in bytes, counts as so many words of one character: scripts without spaces have such.
+LONG = 32
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -26,9 +28,11 @@ def smallest_hashes(texts: pa.Array, shingle: int = SHINGLE) -> np.ndarray:
     """One-permutation MinHash: each text's smallest shingle hash in each of ``BINS`` bins.
 
     A shingle is ``shingle`` consecutive words; a shorter text is one shingle, and so is a text
-    without words. Each shingle is hashed once; the first bits choose the bin.
+    without words. Of words longer than ``LONG`` each character counts as a word. Each shingle is hashed
+    once; the first bits choose the bin.
     """
     words = Words(texts)
+    _part_long_words(words)
     hashes = words.hashes()
     starts, found = words.sequences(hashes, shingle)
     text = words.text[starts]
@@ -42,6 +46,23 @@ def smallest_hashes(texts: pa.Array, shingle: int = SHINGLE) -> np.ndarray:
     return densified(low)
 
 
+def _part_long_words(words: Words) -> None:
+    """Take the characters of words that are longer than ``LONG`` as words."""
+    long = np.flatnonzero(words.ends - words.starts > LONG)
+    if not len(long):
+        return
+    edges = np.zeros(len(words.data) + 1, dtype=np.int8)
+    edges[words.starts[long]] += 1
+    edges[words.ends[long]] -= 1
+    letters = (np.cumsum(edges[:-1], dtype=np.int8) > 0) & ((words.data & 0xC0) != 0x80)
+    starts = np.union1d(words.starts, np.flatnonzero(letters))
+    ends = words.ends[np.searchsorted(words.starts, starts, side="right") - 1]
+    words.starts, words.ends = starts, np.minimum(ends, np.append(starts[1:], len(words.data)))
+    words.first = np.searchsorted(starts, words.offsets)
+    words.counts = np.diff(words.first)
+    words.text = np.repeat(np.arange(len(words)), words.counts)
+
+
 def hash_bytes(text: bytes) -> int:
     """A hash of a short text: its bytes as digits of a number, modulo 2**64."""
     value = len(text) + 1
