@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from area_analytics.llm.labels import SAMPLE_ROWS, fit_logistic, labelled, sigmoid
-from area_analytics.llm.tables import ROW, broadcast_if_small, map_texts, numbered, stored
+from area_analytics.llm.tables import broadcast_if_small, map_texts, numbered, stored
 from area_analytics.llm.words import Words
 
 # Kinds of bytes: other ASCII, white space, digits, upper and lower case, sentence marks, non-ASCII
@@ -125,6 +125,6 @@ def _with_sites(marked: DataFrame) -> DataFrame:
 
 def drop_poor(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """``docs`` without the rows whose ``quality`` score is below ``least``, whatever their ids."""
-    rows = numbered(docs)
-    poor = stored(quality(rows, labels, name=ROW).where(F.col("score") < least).select(F.col("doc_id").alias(ROW)), "poor")
-    return rows.join(broadcast_if_small(poor, 16), ROW, "left_anti").select(docs.columns)
+    rows, row = numbered(docs)
+    poor = stored(quality(rows, labels, name=row).where(F.col("score") < least).select(F.col("doc_id").alias(row)), "poor")
+    return rows.join(broadcast_if_small(poor, 16), row, "left_anti").select(docs.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from area_analytics.llm.components import connected_components
-from area_analytics.llm.tables import ROW, broadcast_if_small, map_texts, numbered, stored
+from area_analytics.llm.tables import broadcast_if_small, map_texts, numbered, stored
 
 BITS = 64
 SEED = 42
@@ -122,16 +122,16 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
 
     Of rows with the same id, or of a group without any, one stays as well.
     """
-    rows = numbered(docs)
-    found = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle, distance)
-    named = found.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, F.col("doc_id").cast("long")), ROW)
+    rows, row = numbered(docs)
+    found = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle, distance)
+    named = found.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, F.col("doc_id").cast("long")), row)
     members = stored(named, "near-duplicates")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
     first = stored(
-        members.groupBy("component_id").agg(F.min_by(ROW, order).alias("first"), F.count("*").alias("n")).where("n > 1"),
+        members.groupBy("component_id").agg(F.min_by(row, order).alias("first"), F.count("*").alias("n")).where("n > 1"),
         "first-of-duplicates",
     )
     dropped = stored(
-        members.join(broadcast_if_small(first, 24), "component_id").where(F.col(ROW) != F.col("first")).select(ROW), "dropped-rows"
+        members.join(broadcast_if_small(first, 24), "component_id").where(F.col(row) != F.col("first")).select(row), "dropped-rows"
     )
-    return rows.join(broadcast_if_small(dropped, 16), ROW, "left_anti").select(docs.columns)
+    return rows.join(broadcast_if_small(dropped, 16), row, "left_anti").select(docs.columns)

@@ -14,7 +14,6 @@ from area_analytics.workspace import fresh_folder
 
 # A side of a join is broadcast up to this many bytes, by the caller's measure of a row.
 BROADCAST_BYTES = 24 << 20
-ROW = "_row"
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -24,9 +23,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs``, stored with a number for each row in the column ``ROW``, so that equal rows can be told apart."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, stored with a number for each row, so that equal rows can be told apart, and that column's name.
+
+    The name is one that ``docs`` doesn't have.
+    """
+    name = "_row"
+    while name in (column.lower() for column in docs.columns):
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-rows"), name
 
 
 def broadcast_if_small(df: DataFrame, row_bytes: Column | int, limit: int = BROADCAST_BYTES) -> DataFrame:

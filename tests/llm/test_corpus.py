@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from area_analytics.llm.labels import fit_logistic
 from area_analytics.llm.mixing import Mix, fill, split_quotas, target_sizes
@@ -64,6 +66,15 @@ def test_shards_hold_all_rows_evenly_in_new_order(spark, bucket):
     assert shuffled(table(spark, []), 4).count() == 0
 
 
+def test_places_do_not_depend_on_the_order_of_arrival(spark):
+    docs = table(spark, [(k, f"text {k}", *[None] * 5) for k in range(300)])
+    places = [
+        sorted((r["doc_id"], r["shard"], r["slot"]) for r in shuffled(rows, 3, bucket_bytes=2_000).collect())
+        for rows in (docs, docs.orderBy(F.desc("doc_id")), docs.repartition(11, "text"))
+    ]
+    assert places[0] == places[1] == places[2] and places[0] != [(k, k % 3, k // 3) for k in range(300)]
+
+
 def test_written_shards_read_back(spark, scratch):
     write_shards(table(spark, corpus()), f"{scratch}/shards", 3)
     assert spark.read.parquet(f"{scratch}/shards").groupBy("shard").count().count() == 3
@@ -85,6 +96,26 @@ def test_segments_are_those_of_an_exhaustive_search():
         assert max((s for *_, s in found), default=0) == max((s for *_, s in expected), default=0)
 
 
+def best_parts(scores, low, high):
+    """The best segment between ``low`` and ``high``, then the same on either side of it."""
+    if low >= high:
+        return []
+    best, a, b = max((scores[a:b].sum(), a, b) for a in range(low, high) for b in range(a + 1, high + 1))
+    return [*best_parts(scores, low, a), (a, b), *best_parts(scores, b, high)] if best > 0 else []
+
+
+def test_every_segment_is_found_in_one_pass():
+    rng = np.random.default_rng(3)
+    for size in (1, 9, 30):
+        for _ in range(60):
+            scores = rng.normal(-0.1, 1, size)
+            assert [(a, b) for a, b, _ in maximal_segments(scores)] == best_parts(scores, 0, size)
+    # mostly falling sums, as ordinary texts have; looking at every earlier segment again would take minutes
+    start = time.monotonic()
+    assert len(maximal_segments(np.tile([0.5, -1.0], 200_000))) == 200_000
+    assert time.monotonic() - start < 20
+
+
 def labelled_rows(rng: random.Random, bad) -> tuple[list, list]:
     rows, labels = [], []
     for k in range(400):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
@@ -51,12 +52,15 @@ def test_components_reach_along_chains(spark):
 def test_near_duplicates_name_the_smallest_id(spark):
     rows = corpus()
     found = near_duplicates(table(spark, rows)).collect()
-    prints = {r[0]: plain_simhash(r[1] or "") for r in rows if r[0] is not None}
-    for doc_id, _, component in found:
-        if doc_id is not None:
-            assert component <= doc_id
-            assert all(c == component for i, _, c in found if i is not None and (prints[i] ^ prints[doc_id]).bit_count() <= 4)
-    assert len(found) == len(rows)
+    groups: list[list[tuple]] = []  # each row joins all groups that it is near to
+    for doc_id, text, *_ in rows:
+        row = (plain_simhash(text or ""), doc_id)
+        near = [g for g in groups if any((row[0] ^ other).bit_count() <= 4 for other, _ in g)]
+        groups = [g for g in groups if g not in near] + [[row, *(r for g in near for r in g)]]
+    expected = [
+        (i, f - (f >> 63 << 64), min((j for _, j in g if j is not None), default=None)) for g in groups for f, i in g
+    ]
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
     kept = [r["doc_id"] for r in drop_near_duplicates(table(spark, rows)).collect()]
     assert set(kept) - {None} == {c for _, _, c in found if c is not None}
     assert near_duplicates(table(spark, [])).count() == 0
@@ -69,6 +73,24 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert sorted(map(tuple, kept), key=repr) == sorted([(3, texts[0]), (None, texts[1]), (3, texts[2])], key=repr)
 
 
+def test_columns_of_any_name_survive(spark):
+    rows = table(spark, corpus()).withColumnRenamed("shard", "_row").withColumn("_row_", F.lit("mine"))
+    kept = drop_near_duplicates(rows)
+    assert kept.columns == rows.columns and kept.where("_row = 'x' OR _row IS NULL").where("_row_ = 'mine'").count() == kept.count()
+
+
+def test_texts_without_spaces_are_compared_by_characters(spark):
+    # made-up runs of characters
+    rng = random.Random(9)
+    first, other = ("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(1000)) for _ in range(2))
+    edited = first[:500] + other[:500]
+    texts = [first, first[:990] + other[:10], edited, other]
+    prints = fingerprints(table(spark, [(k, t, *[None] * 5) for k, t in enumerate(texts)]))
+    pairs = prints.where("doc_id = 0").toDF("a", "x").join(prints.toDF("b", "y")).select("b", likeness("x", "y")).collect()
+    found = dict(map(tuple, pairs))
+    assert found[0] == 1 and found[1] > 0.9 and 0.2 < found[2] < 0.45 and found[3] < 0.1
+
+
 def test_likeness_is_near_the_share_of_common_shingles(spark):
     rows = [r for r in corpus() if r[0] is not None and r[1]]
     shingles = {r[0]: {tuple(r[1].split()[k : k + 5]) for k in range(max(1, len(r[1].split()) - 4))} for r in rows}
