@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ from area_analytics.llm.words import Words
 SEED = 29
 # Documents of a block, on average. A source's last block is dealt out document by document.
 BLOCK_ROWS = 256
+# Blocks of a source, at most; they are put in order by one task. Larger sources have larger blocks.
+BLOCKS = 1_000_000
+# Words of the mix that a task puts in order, about
+TASK_WORDS = 20_000_000
 
 
 def target_sizes(
@@ -95,9 +100,10 @@ class Mix:
         found.sort(key=lambda r: (r[0] is None, r[0]))
         targets = target_sizes([r[2] for r in found], weights, share, most)
         self.sources = F.broadcast(self.spark.createDataFrame(
-            [(r[0], k, r[2], t, -(-r[1] // BLOCK_ROWS)) for k, (r, t) in enumerate(zip(found, targets))],
+            [(r[0], k, r[2], t, min(BLOCKS, -(-r[1] // BLOCK_ROWS))) for k, (r, t) in enumerate(zip(found, targets))],
             "source string, number int, source_size long, target double, blocks long",
         ))
+        self.buckets = max(64, int(sum(targets) / shards / TASK_WORDS))
         self._draw(len(found), shards)
 
     def _key(self) -> Column:
@@ -136,24 +142,25 @@ class Mix:
             .groupBy("number", "block")
             .agg(F.collect_list(F.struct("part", shard.alias("shard"))).alias("draws"))
         )
-        # the documents of one block for each source
+        # the documents of one block for each source, of which some are taken
         parted = drawn.where("part").select("number", "block", (F.col("target") - F.col("before")).alias("room"))
         entries = (
             self._placed(self.sizes).join(F.broadcast(parted), ["number", "block"])
             .groupBy("number", "room", "key").agg(F.sum("size").alias("size"))
         )
-        rooms: dict[tuple, list] = {}
-        for number, room, key, size in entries.collect():
-            rooms.setdefault((number, room), []).append((key, size))
-        chosen = [(key,) for (_, room), found in rooms.items() for key in fill(found, room)]
-        self.chosen = self.spark.createDataFrame(chosen, "key long").distinct().withColumn("chosen", F.lit(True))
+
+        def choose(block: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame({"key": fill(list(zip(block["key"], block["size"])), block["room"].iloc[0])}, dtype="int64")
+
+        chosen = entries.groupBy("number", "room").applyInPandas(choose, "key long").distinct()
+        self.chosen = stored(chosen.withColumn("chosen", F.lit(True)), "mix-chosen")
 
     def shards_of(self, rows: DataFrame) -> DataFrame:
         """``rows``, with ``source`` and ``key``, and ``shards``: one entry for each time a row is taken."""
         drawn = broadcast_if_small(stored(self.drawn, "mix-draws"), 48)
         draws = F.filter("draws", lambda d: ~d["part"] | F.col("chosen").isNotNull())
         return (
-            self._placed(rows).join(drawn, ["number", "block"], "left").join(F.broadcast(self.chosen), "key", "left")
+            self._placed(rows).join(drawn, ["number", "block"], "left").join(broadcast_if_small(self.chosen, 16), "key", "left")
             .withColumn("shards", F.coalesce(F.transform(draws, lambda d: d["shard"]), F.array().cast("array<int>")))
         )
 
@@ -171,4 +178,4 @@ class Mix:
         )
         taken = self.shards_of(rows).select("row", "key", F.posexplode("shards").alias("time", "shard"))
         order = F.xxhash64(F.lit(self.seed), "key", "time")
-        return taken.repartition("shard", F.pmod(order, F.lit(64))).sortWithinPartitions("shard", order).select("row.*")
+        return taken.repartition("shard", F.pmod(order, F.lit(self.buckets))).sortWithinPartitions("shard", order).select("row.*")
