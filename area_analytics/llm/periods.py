@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from area_analytics.llm.tables import map_texts
-from area_analytics.llm.words import UNSPACED, Words, mix
+from area_analytics.llm.words import Words, mix
 
 SHORTEST = 12
 # Suffixes that are tested at once
@@ -143,16 +143,6 @@ def runs(symbols: np.ndarray, shortest: int = SHORTEST) -> list[tuple[int, int,
     return sorted(found)
 
 
-def word_codes(words: Words) -> np.ndarray:
-    """A number for each word, the same for equal words only."""
-    sizes = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
-    letters = words.data[UNSPACED[words.data]]
-    column = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(words.starts), [None, pa.py_buffer(sizes.astype(np.int64)), pa.py_buffer(letters)]
-    )
-    return column.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
-
-
 def _suspects(words: Words, codes: np.ndarray, shortest: int) -> np.ndarray:
     """Which texts have half of ``shortest`` words twice, as every text with a run has."""
     starts, found = words.sequences(mix(codes.astype(np.uint64)), (shortest + 1) // 2)
@@ -197,7 +187,7 @@ def periodic_runs(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
 
     def work(batch: pa.RecordBatch) -> dict:
         words = Words(batch.column("text"))
-        codes = word_codes(words)
+        codes = words.coded()[0]
         chosen = _suspects(words, codes, shortest)
         found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(words))]
         kept = np.ones(len(codes), dtype=bool)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from area_analytics.llm.tables import map_texts, stored
-from area_analytics.llm.words import Words, mix, slices
+from area_analytics.llm.words import Words, mix, range_hashes, slices
 
 WINDOW = 20
 # Counters of each row of the sketch. With fewer than the corpus has distinct passages more windows
@@ -38,13 +38,14 @@ class Windows:
     A window's key is the smallest hash of the runs of half its length in it. Equal windows have
     equal keys in different places, so a key stands at least as often as any of its windows. As
     neighbouring windows mostly share theirs, a sketch of keys is several times smaller than one of
-    windows.
+    windows. ``hashes`` and ``others`` together tell windows apart.
     """
 
     def __init__(self, texts: pa.Array, window: int = WINDOW):
         self.words = Words(texts)
-        hashes, half = self.words.hashes(), window // 2
+        (hashes, others), half = self.words.digests(), window // 2
         self.starts, self.hashes = self.words.sequences(hashes, window)
+        self.others = range_hashes(others, self.starts, self.starts + window)
         at, runs = self.words.sequences(hashes, half)
         self.runs = np.full(len(hashes), np.uint64(0xFFFFFFFFFFFFFFFF))
         self.runs[at] = runs
@@ -118,6 +119,18 @@ def repeated_keys(docs: DataFrame, window: int = WINDOW, width: int = WIDTH) ->
     return list(bits.reshape(ROWS, -1))
 
 
+def _contains(pairs: np.ndarray, hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which of the hashes stand in a row of ``pairs`` together with their other half."""
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    at, end = (np.searchsorted(pairs[:, 0], hashes, side=side) for side in ("left", "right"))
+    found = np.zeros(len(hashes), dtype=bool)
+    # one step, unless different windows share half of their hash
+    while len(open_ := np.flatnonzero(~found & (at < end))):
+        found[open_] = pairs[at[open_], 1] == others[open_]
+        at[open_] += 1
+    return found
+
+
 def drop_repeats(docs: DataFrame, window: int = WINDOW, width: int = WIDTH) -> DataFrame:
     """``doc_id, n_words, spans, kept`` of every row of ``docs``: its text without repeated passages.
 
@@ -125,7 +138,7 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, width: int = WIDTH) -> D
     smaller id, or before in the same text. ``spans`` has the first word and the word after the last
     of each cut, and ``kept`` the remaining words, joined by one space.
 
-    Windows that the sketch rules out are unique. The others are grouped by a 64-bit hash to find the
+    Windows that the sketch rules out are unique. The others are grouped by a 128-bit hash to find the
     first document that has each. Rows that share an id don't repeat each other. Rows without an id come
     last, each as a document of its own. Null texts have no words.
     """
@@ -135,38 +148,41 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, width: int = WIDTH) -> D
     unnamed = stored(texts.where("doc_id IS NULL").withColumn("number", F.monotonically_increasing_id()), "rows-without-id")
     rows = texts.where("doc_id IS NOT NULL").withColumn("number", F.lit(None).cast("long")).union(unnamed)
 
-    def suspects(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    def suspects(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
         found = Windows(texts, window)
         maybe = np.ones(len(found.keys), dtype=bool)
         for bits, cells in zip(shared.value, _cells(found.keys, width)):
             maybe &= (bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
-        return found.words, found.starts[maybe], found.hashes[maybe]
-
-    def first_in_text(words: Words, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        order = np.lexsort((starts, hashes, words.text[starts]))
-        text, ranked = words.text[starts[order]], hashes[order]
-        first = np.ones(len(starts), dtype=bool)
-        first[order[1:]] = (ranked[1:] != ranked[:-1]) | (text[1:] != text[:-1])
+        return found.words, found.starts[maybe], found.hashes[maybe], found.others[maybe]
+
+    def first_in_text(words: Words, starts: np.ndarray, hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        order = np.lexsort((starts, others, hashes, words.text[starts]))
+        first = np.zeros(len(starts), dtype=bool)
+        first[order[:1]] = True
+        for column in (words.text[starts], hashes, others):
+            first[order[1:]] |= column[order[1:]] != column[order[:-1]]
         return first
 
     def emit(batch: pa.RecordBatch) -> dict:
-        words, starts, hashes = suspects(batch.column("text"))
-        first = first_in_text(words, starts, hashes)
+        words, starts, hashes, others = suspects(batch.column("text"))
+        first = first_in_text(words, starts, hashes, others)
         row = pa.array(words.text[starts[first]])
-        return {"hash": hashes[first].view(np.int64)} | {c: batch.column(c).take(row) for c in ("doc_id", "number")}
+        return {"hash": hashes[first].view(np.int64), "other": others[first].view(np.int64)} | {c: batch.column(c).take(row) for c in ("doc_id", "number")}
 
     owners = (
-        map_texts(rows, emit, "hash long, doc_id long, number long")
-        .groupBy("hash").agg(F.min("doc_id").alias("owner"), F.min("number").alias("unnamed"))
+        map_texts(rows, emit, "hash long, other long, doc_id long, number long")
+        .groupBy("hash", "other").agg(F.min("doc_id").alias("owner"), F.min("number").alias("unnamed"))
         .withColumn("unnamed", F.when(F.col("owner").isNull(), F.col("unnamed")))
     )
-    owned = stored(owners.groupBy("owner", "unnamed").agg(F.collect_list("hash").alias("own")), "first-passages")
+    # hashes and their other halves in turn
+    pairs = F.flatten(F.collect_list(F.array("hash", "other")))
+    owned = stored(owners.groupBy("owner", "unnamed").agg(pairs.alias("own")), "first-passages")
     same = F.col("doc_id").eqNullSafe(F.col("owner")) & F.col("number").eqNullSafe(F.col("unnamed"))
 
     def cut(batch: pa.RecordBatch) -> dict:
         texts = batch.column("text")
-        words, starts, hashes = suspects(texts)
-        first = first_in_text(words, starts, hashes)
+        words, starts, hashes, others = suspects(texts)
+        first = first_in_text(words, starts, hashes, others)
         own = batch.column("own")
         spans, kept = [], []
         edges = np.searchsorted(starts, words.first)
@@ -175,7 +191,8 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, width: int = WIDTH) -> D
             count = int(words.counts[k])
             listed = own[k].values
             mine = listed.to_numpy().view(np.uint64) if listed is not None else np.zeros(0, np.uint64)
-            again = starts[low:high][~(first[low:high] & np.isin(hashes[low:high], mine))] - words.first[k]
+            owns = _contains(mine.reshape(-1, 2), hashes[low:high], others[low:high])
+            again = starts[low:high][~(first[low:high] & owns)] - words.first[k]
             parts = text.split()
             if len(again):
                 change = np.zeros(count + 1, dtype=np.int64)

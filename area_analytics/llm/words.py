@@ -16,6 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # Bytes of text that are worked on at once; a longer text makes a slice of its own.
 SLICE_BYTES = 1 << 20
@@ -91,6 +92,7 @@ class Words(Texts):
 
     def __init__(self, texts: pa.Array, kind: np.ndarray = UNSPACED, lower: bool = False):
         super().__init__(texts, lower)
+        self.kind = kind
         inside = np.zeros(len(self.data) + 2, dtype=bool)
         inside[1:-1] = kind[self.data]
         edge = np.zeros(len(self.data) + 1, dtype=bool)
@@ -105,6 +107,20 @@ class Words(Texts):
         """A hash of each word's bytes."""
         return range_hashes(self.byte_values(seed), self.starts, self.ends)
 
+    def coded(self) -> tuple[np.ndarray, list[bytes]]:
+        """A number for each word, the same for equal words only, and the word that each number stands for."""
+        sizes = np.concatenate([[0], np.cumsum(self.ends - self.starts)]).astype(np.int64)
+        column = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(self.starts), [None, pa.py_buffer(sizes), pa.py_buffer(self.data[self.kind[self.data]])]
+        ).dictionary_encode()
+        return column.indices.to_numpy(zero_copy_only=False).astype(np.int64), column.dictionary.to_pylist()
+
+    def digests(self) -> np.ndarray:
+        """Two hashes of each word, as two rows: together 128 bits (XXH3), which different words don't share."""
+        codes, known = self.coded()
+        found = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, known)), dtype=">u8").astype(np.uint64)
+        return found.reshape(-1, 2).T[:, codes]
+
     def sequences(self, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Where each run of ``n`` words of one text starts, and its hash."""
         at = np.flatnonzero(np.arange(len(self.starts)) + n <= self.first[self.text + 1])

@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from area_analytics.llm.repeats import drop_repeated_bytes
 from area_analytics.llm.substrings import drop_repeats
 from area_analytics.llm.suffixes import common_prefix, front_coded, merged
 from area_analytics.llm.templates import drop_templates
+from area_analytics.llm.words import Words
 from tests.llm.rows import corpus, table
 
 
@@ -62,6 +64,18 @@ def test_rows_with_the_same_id_do_not_repeat_each_other(spark):
     assert bag(map(tuple, found)) == [(1, text), (1, text), (2, "")]
 
 
+def test_words_made_to_share_a_polynomial_hash_are_told_apart(spark):
+    word, twin = "a", "b"
+    for _ in range(11):
+        word, twin = word + twin, twin + word
+    own = Words(pa.array([f"{word} {twin}"], pa.large_string())).hashes()
+    assert own[0] == own[1]
+    texts = [" ".join([*(f"w{k}" for k in range(9)), last]) for last in (word, twin)]
+    rows = [(k, text, *[None] * 5) for k, text in enumerate(texts)]
+    found = drop_repeats(table(spark, rows), 10, 1 << 12).select("doc_id", "kept").collect()
+    assert bag(map(tuple, found)) == bag(enumerate(texts))
+
+
 def test_rows_without_an_id_repeat_each_other(spark):
     text, other = (" ".join(f"{c}{k}" for k in range(12)) for c in "wv")
     rows = [(None, text) + (None,) * 5] * 3 + [(None, other) + (None,) * 5, (2, other) + (None,) * 5]
