@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
+def spanning(links: DataFrame) -> DataFrame:
+    """As few of ``links`` as connect the same nodes, within each task.
+
+    A group of n nodes that are all linked to each other has n * (n - 1) / 2 links; n - 1 of them are left.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[int, int] = {}
+
+        def top(node: int) -> int:
+            while (up := above.get(node, node)) != node:
+                above[node] = node = above.get(up, up)
+            return node
+
+        for batch in batches:
+            kept = []
+            for a, b in zip(*(column.to_pylist() for column in batch.columns)):
+                a, b = top(a), top(b)
+                kept.append(a != b)
+                above[a] = b
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return links.mapInArrow(run, links.schema)
+
+
 def _digest(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component") % 1_000_003)).first())
 

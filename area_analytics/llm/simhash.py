@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from area_analytics.llm.components import connected_components
+from area_analytics.llm.components import connected_components, spanning
 from area_analytics.llm.tables import broadcast_if_small, map_texts, numbered, stored
 
 BITS = 64
@@ -108,12 +108,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     """
     marked = stored(fingerprints(docs, shingle), "fingerprints")
     distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    linked = connected_components(near_pairs(distinct.select("fingerprint"), distance))
+    linked = connected_components(spanning(near_pairs(distinct.select("fingerprint"), distance)))
     grouped = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("fingerprint", "component_id")
+    grouped = stored(grouped, "grouped-fingerprints")
+    smallest = stored(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")), "smallest-ids")
+    named = grouped.join(broadcast_if_small(smallest, 16), "component").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

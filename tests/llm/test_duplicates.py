@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from area_analytics.llm.components import connected_components
+from area_analytics.llm.components import connected_components, spanning
 from area_analytics.llm.decontamination import contamination, cut_contaminated, drop_contaminated
 from area_analytics.llm.minhash import fingerprints, likeness, packed, smallest_hashes
 from area_analytics.llm.simhash import drop_near_duplicates, near_duplicates, near_pairs, segments, simhash
@@ -49,6 +49,13 @@ def test_components_reach_along_chains(spark):
     assert sorted(map(tuple, found)) == [(k, 0) for k in range(1, 31)] + [(50, 49), (70, 49)]
 
 
+def test_links_of_a_crowd_are_thinned_out(spark):
+    crowd = [(a, b) for a in range(20) for b in range(a + 1, 20)] + [(30, 31)]
+    kept = spanning(spark.createDataFrame(crowd, "a long, b long").coalesce(1))
+    assert kept.count() == 20
+    assert sorted(map(tuple, connected_components(kept).collect())) == [(k, 0) for k in range(1, 20)] + [(31, 30)]
+
+
 def test_near_duplicates_name_the_smallest_id(spark):
     rows = corpus()
     found = near_duplicates(table(spark, rows)).collect()
