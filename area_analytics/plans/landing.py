@@ -31,6 +31,7 @@ from area_analytics.workspace import fresh_folder, job_folder
 KINDS = tuple(ID_COLUMNS)
 # Names under which the load publishes its tables.
 TABLE_NAMES = {"county": "county", "tract": "tract"}
+REPORTS = ("population_by_state", "county_summary", "top_counties", "top_join_rows", "top_density")
 
 
 def parse_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +144,20 @@ def _publish(
     publish_tables(names, {name: f"{root}/{name}" for name in names})
     tables = {kind: spark.table(TABLE_NAMES[kind]) for kind in rows}
     # Each load has a report folder of its own, so readers of earlier reports keep their files.
-    reports, stored = {}, f"{root}/reports/{uuid.uuid4().hex}"
+    stored = f"{root}/reports/{uuid.uuid4().hex}"
     for name, report in standard_reports(tables["county"], tables["tract"]).items():
         write_parquet(report.coalesce(1), f"{stored}/{name}")
-        reports[name] = spark.read.parquet(f"{stored}/{name}")
-    return RefreshResult(tables, quarantine, reports)
+    last = commits.latest(spark, f"{root}/reports")
+    commits.commit(spark, f"{root}/reports", last[0] + 1 if last else 0, stored)
+    return RefreshResult(tables, quarantine, stored_reports(spark, root))
+
+
+def stored_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The standard reports of the last load into ``folder`` that came to its end."""
+    last = commits.latest(spark, f"{folder.rstrip('/')}/reports")
+    if last is None:
+        raise RuntimeError(f"no reports under {folder}")
+    return {name: spark.read.parquet(f"{last[1]}/{name}") for name in REPORTS}
 
 
 def load_csv(spark: SparkSession, county_path: str, tract_path: str, folder: str) -> RefreshResult:

@@ -201,7 +201,7 @@ def test_refresh_keeps_clean_rows_and_publishes(spark, odd, scratch):
         "population_by_state", "county_summary", "top_counties", "top_join_rows", "top_density",
     }
     for name, report in result.reports.items():
-        assert report.count() == spark.read.parquet(f"{scratch}/reports/{name}").count() > 0
+        assert report.count() == landing.stored_reports(spark, scratch)[name].count() > 0
 
 
 def test_refresh_with_missing_input_keeps_earlier_tables(spark, tiny, scratch):
@@ -218,8 +218,8 @@ def test_refresh_that_fails_at_the_second_table_keeps_both(spark, tiny, scratch,
     before = [sorted(spark.table(name).collect()) for name in ("county", "tract")]
     typed = lines_mod.clean_typed_rows
 
-    def failing(classified, kind):
-        rows = typed(classified, kind).limit(1)
+    def failing(classified, kind, others=()):
+        rows = typed(classified, kind, others).limit(1)
         return rows.withColumn("State", lines_mod.F.raise_error(lines_mod.F.lit("stop"))) if kind == "tract" else rows
 
     monkeypatch.setattr(lines_mod, "clean_typed_rows", failing)
