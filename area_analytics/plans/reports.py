@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from area_analytics.operators import aggregates, approximate, income, joins, names, profiles, ranking, reconcile, revisions
+from area_analytics.operators import (
+    aggregates, approximate, income, joins, names, neighbourhoods, profiles, ranking, reconcile, revisions, segregation,
+)
 from area_analytics.operators.cleaning import cast_int as cast_int_op
 from area_analytics.operators.cleaning import drop_incomplete as drop_incomplete_op
 from area_analytics.plans.common import clean_counties, clean_tracts, counties, states, tracts
@@ -275,6 +277,46 @@ def estimate_missing_income(
     return income.estimated_income(spark.read.parquet(path), predictors)
 
 
+def segregation_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly each population group lives across the current tracts of every county.
+
+    The current rows are stored first, as the totals and the shares both read them.
+    """
+    path = fresh_folder(spark, "current-groups")
+    columns = ["CensusTract", "UpdatedAt", "TotalPop", *segregation.GROUPS]
+    write_parquet(revisions.latest_versions(tracts(spark, data_dir).select(*columns)), path)
+    return segregation.segregation_by_county(spark.read.parquet(path))
+
+
+SEGREGATION_BY_COUNTY_SQL = (
+    "WITH cur AS (SELECT * FROM tracts QUALIFY row_number() OVER (PARTITION BY CensusTract ORDER BY UpdatedAt DESC) = 1), "
+    f"p AS (SELECT CensusTract // 100000 AS CountyId, {int32_sql()} AS People, * FROM cur), g AS ("
+    + " UNION ALL ".join(f"SELECT CountyId, '{g}' AS \"Group\", People, {g} AS pct FROM p" for g in segregation.GROUPS)
+    + "), m AS (SELECT *, People * pct / 100 AS m, People - People * pct / 100 AS o FROM g WHERE People >= 1 AND pct BETWEEN 0 AND 100), "
+    "t AS (SELECT *, SUM(m) OVER w AS ms, SUM(o) OVER w AS os FROM m WINDOW w AS (PARTITION BY CountyId, \"Group\")) "
+    "SELECT CountyId, \"Group\", COUNT(*) AS Tracts, SUM(m) AS Members, "
+    "ROUND(SUM(ABS(m / NULLIF(ms, 0) - o / NULLIF(os, 0))) / 2, 6) AS Segregation FROM t GROUP BY ALL"
+)
+
+
+def neighbourhood_types(
+    spark: SparkSession, data_dir: str, figures: Sequence[str] = neighbourhoods.FIGURES, k: int = 8, folder: str | None = None
+) -> DataFrame:
+    """The type of neighbourhood of every current tract: ``CensusTract, Type``.
+
+    ``folder``, which must not exist yet (a fresh one by default), gets the tracts with their types as ``types`` and the number of tracts and
+    mean figures of each type as ``profiles``.
+    """
+    folder = folder or fresh_folder(spark, "neighbourhoods")
+    columns = dict.fromkeys(["CensusTract", "UpdatedAt", *figures])
+    current = f"{folder}/current"
+    revisions.latest_versions(tracts(spark, data_dir).select(*columns)).write.parquet(current)
+    neighbourhoods.neighbourhood_types(spark.read.parquet(current), figures, k).write.parquet(f"{folder}/types")
+    typed = spark.read.parquet(f"{folder}/types")
+    neighbourhoods.type_profiles(typed, figures).write.parquet(f"{folder}/profiles")
+    return typed.select("CensusTract", "Type")
+
+
 def repair_area_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every county and tract row with its official state and county name.
 

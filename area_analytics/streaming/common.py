@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from area_analytics.sources import commits
@@ -100,11 +101,17 @@ def delta_sink(folder: str) -> Callable[[DataFrame, int], None]:
     return handle
 
 
-def committed_deltas(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All rows of the committed micro-batches of a :func:`delta_sink`."""
-    paths = sorted(
-        {r["Path"] for r in commits.read_log(spark, folder).select("Path").distinct().collect()}
-    )
+def committed_deltas(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame:
+    """All rows of the committed micro-batches of a :func:`delta_sink` (below ``before`` if given)."""
+    log = commits.read_log(spark, folder)
+    if before is not None:
+        log = log.where(F.col("Step") < before)
+    paths = sorted({r["Path"] for r in log.select("Path").distinct().collect()})
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def committed_delta(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The rows of one committed micro-batch of a :func:`delta_sink`."""
+    return spark.read.parquet(commits.latest(spark, folder, before=batch_id + 1)[1])

@@ -9,9 +9,9 @@ from area_analytics.operators import aggregates, revisions
 from area_analytics.operators.cleaning import clean_areas
 from area_analytics.plans import landing
 from area_analytics.streaming import aggregates as stream_aggregates
-from area_analytics.streaming import current, landing as stream_landing
+from area_analytics.streaming import current, landing as stream_landing, timeline
 from area_analytics.streaming.aggregates import utc_date
-from tests.helpers import as_bag
+from tests.helpers import as_bag, oracle
 
 
 def land(df, folder, parts, order=None):
@@ -82,6 +82,39 @@ def test_daily_updates_count_every_late_row_across_a_restart(spark, request, scr
     assert as_bag(got.collect()) == as_bag(want.collect())
 
 
+@pytest.mark.parametrize("table", ["tiny", "odd"])
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_timeline_corrects_later_days_across_a_restart(spark, request, scratch, table, newest_first):
+    folder = request.getfixturevalue(table)
+    tracts = spark.read.parquet(f"{folder}/tracts.parquet").withColumn("UpdatedAt", F.col("UpdatedAt").cast("timestamp"))
+    files = land(tracts, scratch, 3, order=-F.unix_micros("UpdatedAt") if newest_first else F.xxhash64("CensusTract", "UpdatedAt"))
+    for f in files[:2]:
+        f.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    timeline.stream_state_timeline(spark, f"{scratch}/in", f"{scratch}/out")
+    # One file comes twice: its rows must not count again.
+    for f in files[1:]:
+        f.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    got = timeline.stream_state_timeline(spark, f"{scratch}/in", f"{scratch}/out")
+    assert as_bag(got.collect()) == as_bag(oracle(folder, timeline.STATE_TIMELINE_SQL))
+
+
+def test_timeline_takes_back_a_version_that_moves_or_stops_counting(spark, scratch):
+    # Invented versions of three tracts: one changes its state, one loses a figure, one has no population.
+    day = "2016-01-0{} 12:00:00".format
+    rows = [(1, "A", "10", 1.0, day(1)), (1, "B", "30", 1.0, day(3)), (2, "A", "5.9", 1.0, day(1)), (2, "A", "6", None, day(4)),
+            (3, "C", "NA", 1.0, day(3))]
+    feed = spark.createDataFrame(rows, "CensusTract long, State string, TotalPop string, Income double, At string")
+    feed = feed.withColumn("UpdatedAt", F.to_timestamp("At")).drop("At")
+    for tract in (3, 2, 1):
+        feed.where(F.col("CensusTract") == tract).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    got = timeline.stream_state_timeline(spark, f"{scratch}/in", f"{scratch}/out")
+    found = sorted((str(r["Day"])[-1], *tuple(r)[1:]) for r in got.collect())
+    assert found == [
+        ("1", "A", 15, 2, 7.5), ("3", "A", 5, 1, 5.0), ("3", "B", 30, 1, 30.0), ("3", "C", None, 1, None),
+        ("4", "B", 30, 1, 30.0), ("4", "C", None, 1, None),
+    ]
+
+
 def test_landing_stream_with_headers_arriving_late(spark, tiny, scratch):
     lines = spark.read.parquet(f"{tiny}/landing_lines.parquet")
     files = land(lines, scratch, 4, order=F.xxhash64("LineId"))
