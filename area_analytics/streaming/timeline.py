@@ -23,30 +23,38 @@ _FIGURES = ("People", "Known", "Tracts")
 
 
 def daily_changes(versions: DataFrame) -> DataFrame:
-    """``Day, State, People, Known, Tracts``: what the figures of a state gain or lose on a day.
+    """``Day, State, People, Known, Tracts``: by how much new versions change what a state gains on a day.
 
-    ``Known`` counts tracts whose population is a number. Every day with a version has a row, if need be
-    one without a state.
+    ``versions`` holds the new ones and all earlier ones of their tracts, told apart by ``New``. The figures of the
+    earlier ones alone are taken back, and those of all together added. ``Known`` counts tracts whose
+    population is a number. Every day with a new version has a row, if need be one without a state.
     """
+    figures = F.struct("Counts", "State", "People")
     last = versions.groupBy("CensusTract", utc_date("UpdatedAt").alias("Day")).agg(
-        F.max_by(F.struct("Counts", "State", "People"), "UpdatedAt").alias("v")
+        F.max_by(figures, "UpdatedAt").alias("after"), F.max_by(figures, F.when(~F.col("New"), F.col("UpdatedAt"))).alias("before")
     )
-    until = F.lead("Day").over(Window.partitionBy("CensusTract").orderBy("Day"))
+    latest_first = Window.partitionBy("CensusTract").orderBy(F.desc("Day"))
+    later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    last = last.select(
+        "*", F.lag("Day").over(latest_first).alias("until"),
+        F.last(F.when(F.col("before").isNotNull(), F.col("Day")), ignorenulls=True).over(later).alias("until_before"),
+    )
+
+    def change(day: str, version: str, sign: int) -> F.Column:
+        counts = F.coalesce(f"{version}.Counts", F.lit(False))
 
-    def change(day: F.Column, sign: int) -> F.Column:
         def figure(value: F.Column) -> F.Column:
-            return F.when(F.col("v.Counts"), value * sign).otherwise(0).cast("bigint")
+            return F.when(counts, value.cast("bigint") * sign).otherwise(F.lit(0).cast("bigint"))
 
+        people = F.col(f"{version}.People")
         return F.struct(
-            day.alias("Day"), F.when(F.col("v.Counts"), F.col("v.State")).alias("State"),
-            figure(F.coalesce("v.People", F.lit(0)).cast("bigint")).alias("People"),
-            figure(F.col("v.People").isNotNull().cast("int")).alias("Known"), figure(F.lit(1)).alias("Tracts"),
+            F.col(day).alias("Day"), F.when(counts, F.col(f"{version}.State")).alias("State"),
+            figure(F.coalesce(people, F.lit(0))).alias("People"), figure(people.isNotNull()).alias("Known"),
+            figure(F.lit(1)).alias("Tracts"),
         )
 
-    changes = last.withColumn("until", until).select(
-        F.explode(F.array(change(F.col("Day"), 1), change(F.col("until"), -1))).alias("c")
-    )
-    return _added_up(changes.select("c.*").where("Day IS NOT NULL"))
+    changes = [("Day", "after", 1), ("until", "after", -1), ("Day", "before", -1), ("until_before", "before", 1)]
+    return _added_up(last.select(F.inline(F.array(*(change(*c) for c in changes)))).where("Day IS NOT NULL"))
 
 
 def _added_up(changes: DataFrame) -> DataFrame:
@@ -89,10 +97,10 @@ def stream_state_timeline(spark: SparkSession, source: str, folder: str, files_p
             parse_int32("TotalPop").alias("People"),
         ), batch_id)
         new = common.committed_delta(session, versions, batch_id)
-        earlier = common.committed_deltas(session, versions, _VERSIONS, before=batch_id)
-        earlier = earlier.join(new.select("CensusTract").distinct(), "CensusTract", "left_semi")
-        taken_back = daily_changes(earlier).select("Day", "State", *((-F.col(f)).alias(f) for f in _FIGURES))
-        store(_added_up(daily_changes(earlier.unionByName(new)).unionByName(taken_back)), batch_id)
+        earlier = common.committed_deltas(session, versions, _VERSIONS, before=batch_id).join(
+            new.select("CensusTract"), "CensusTract", "left_semi"
+        )
+        store(daily_changes(new.withColumn("New", F.lit(True)).unionByName(earlier.withColumn("New", F.lit(False)))), batch_id)
 
     common.run(common.read_stream(spark, source, files_per_batch), folder, correct)
     return state_timeline(common.committed_deltas(spark, changes, _CHANGES))
