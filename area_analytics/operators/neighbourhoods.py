@@ -20,7 +20,7 @@ DRAWS = 4
 # Starts of the search for centres among those drawn
 STARTS = 32
 # Share of tracts that may lie nearer to another type's centre when the search ends
-UNSETTLED = 0.001
+UNSETTLED = 0.005
 MOST_PASSES = 200
 # A squared distance below this is a rounding error of a mean
 _SAME = 1e-20

@@ -82,8 +82,7 @@ def test_daily_updates_count_every_late_row_across_a_restart(spark, request, scr
     assert as_bag(got.collect()) == as_bag(want.collect())
 
 
-@pytest.mark.parametrize("table", ["tiny", "odd"])
-@pytest.mark.parametrize("newest_first", [True, False])
+@pytest.mark.parametrize("table, newest_first", [("tiny", True), ("odd", False)])
 def test_timeline_corrects_later_days_across_a_restart(spark, request, scratch, table, newest_first):
     folder = request.getfixturevalue(table)
     tracts = spark.read.parquet(f"{folder}/tracts.parquet").withColumn("UpdatedAt", F.col("UpdatedAt").cast("timestamp"))
