@@ -43,6 +43,11 @@ def test_near_pairs_miss_no_pair(spark, distance):
         assert sum(bits for _, bits, _ in parts) == 64 and sum(r + 1 for *_, r in parts) == distance + 1
 
 
+def test_lookups_of_fingerprints_are_not_copied_to_all_tasks(spark):
+    plan = near_pairs(spark.range(1000).toDF("fingerprint"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_reach_along_chains(spark):
     links = [(k, k + 1) for k in range(30)] + [(50, 49), (49, 70), (5, 5), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
