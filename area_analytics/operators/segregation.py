@@ -19,6 +19,7 @@ def segregation_by_county(current: DataFrame) -> DataFrame:
     members of the group, or none. A tract counts for a group if it has people and a valid percentage.
 
     The groups stay side by side in a tract's row, so that tracts meet the totals of their county once.
+    The totals are plain numbers: their size can be measured, and counties are added up without sorting.
     ``current`` is read twice.
     """
     people = current.select(
@@ -31,22 +32,24 @@ def segregation_by_county(current: DataFrame) -> DataFrame:
         )).alias(g) for g in GROUPS
     ))
     totals = counted.groupBy("CountyId").agg(*(
-        F.struct(
-            F.count(g).alias("tracts"), F.sum(f"{g}.members").alias("members"), F.sum(f"{g}.others").alias("others")
-        ).alias(f"{g}Total") for g in GROUPS
+        total for g in GROUPS for total in (
+            F.count(g).alias(f"{g}Tracts"), F.sum(f"{g}.members").alias(f"{g}Members"), F.sum(f"{g}.others").alias(f"{g}Others")
+        )
     ))
     apart = [
         F.sum(F.abs(
-            F.try_divide(f"{g}.members", f"{g}Total.members") - F.try_divide(f"{g}.others", f"{g}Total.others")
+            F.try_divide(f"{g}.members", f"{g}Members") - F.try_divide(f"{g}.others", f"{g}Others")
         )).alias(g) for g in GROUPS
     ]
     indices = counted.join(copied_if_small(totals), "CountyId").groupBy("CountyId").agg(
-        *apart, *(F.first(f"{g}Total").alias(f"{g}Total") for g in GROUPS)
+        *apart, *(F.first(f"{g}{total}").alias(f"{g}{total}") for g in GROUPS for total in ("Tracts", "Members"))
     )
     rows = F.explode(F.array(*(
-        F.struct(F.lit(g).alias("Group"), F.col(g).alias("apart"), F.col(f"{g}Total").alias("total")) for g in GROUPS
+        F.struct(
+            F.lit(g).alias("Group"), F.col(g).alias("apart"), F.col(f"{g}Tracts").alias("tracts"), F.col(f"{g}Members").alias("members")
+        ) for g in GROUPS
     )))
-    return indices.select("CountyId", rows.alias("r")).where("r.total.tracts > 0").select(
-        "CountyId", "r.Group", F.col("r.total.tracts").alias("Tracts"), F.col("r.total.members").alias("Members"),
+    return indices.select("CountyId", rows.alias("r")).where("r.tracts > 0").select(
+        "CountyId", "r.Group", F.col("r.tracts").alias("Tracts"), F.col("r.members").alias("Members"),
         F.round(F.col("r.apart") / 2, 6).alias("Segregation"),
     )

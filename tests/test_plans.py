@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from area_analytics.operators import aggregates, joins, quality, ranking
+from area_analytics.operators import aggregates, joins, quality, ranking, segregation
 from area_analytics.plans import feed, landing, reports, storage
 from area_analytics.plans.common import clean_counties, clean_tracts
 from area_analytics.sources import landing as landing_lines
@@ -132,3 +132,9 @@ def test_published_top_n_reads_the_published_table(spark, tiny, scratch):
     plan = physical(storage.top_n_counties(spark, 3, "planned_test_table"))
     assert "TakeOrderedAndProject(limit=3" in plan
     assert "ReadSchema: struct<State:string,County:string,TotalPop:int>" in plan
+
+
+def test_segregation_adds_up_counties_without_sorting(spark, tiny):
+    current = spark.read.parquet(f"{tiny}/tracts.parquet")
+    plan = segregation.segregation_by_county(current)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
