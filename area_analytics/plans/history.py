@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from area_analytics.operators.history import VALIDITY, with_validity
+from area_analytics.operators.joins import copied_if_small
 from area_analytics.plans.common import tracts
 from area_analytics.sources import commits
 from area_analytics.sources.files import write_parquet
@@ -35,17 +36,24 @@ def merge_history(
     if paths:
         stored = spark.read.parquet(*paths)
         if not whole:
-            stored = stored.join(batch.select("CensusTract").distinct(), "CensusTract", "left_semi")
-        batch = _last_steps(stored).drop(*VALIDITY).unionByName(batch)
+            touched = stored.select("CensusTract").join(batch.select("CensusTract"), "CensusTract", "left_semi").distinct()
+            stored = stored.join(copied_if_small(touched), "CensusTract", "left_semi")
+        # Versions that several steps have are copies, which collapse with those of the batch.
+        batch = stored.drop(*VALIDITY, _STEP).unionByName(batch)
     path = f"{folder.rstrip('/')}/v={step}"
     write_parquet(with_validity(batch).withColumn(_STEP, F.lit(step)), path)
     commits.commit(spark, folder, step, path, commits.WHOLE if whole else None)
 
 
 def _last_steps(stored: DataFrame) -> DataFrame:
-    """Each tract's rows of the last step that has the tract."""
-    last = stored.groupBy("CensusTract").agg(F.max(_STEP).alias(_STEP))
-    return stored.join(last, ["CensusTract", _STEP]).select(*(c for c in stored.columns if c != _STEP))
+    """Each tract's rows of the last step that has the tract.
+
+    Only tracts that several steps have are looked up. While they are few, full rows are not shuffled.
+    """
+    steps = stored.groupBy("CensusTract").agg(F.min(_STEP).alias("first"), F.max(_STEP).alias("last"))
+    again = copied_if_small(steps.where("first < last").select(F.col("CensusTract").alias("again"), "last"))
+    replaced = (F.col("CensusTract") == F.col("again")) & (F.col(_STEP) < F.col("last"))
+    return stored.join(again, replaced, "left_anti").drop(_STEP)
 
 
 def stored_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,19 @@ def test_a_history_is_the_same_for_any_order_and_batches(spark, scratch):
     assert results[0] == results[1]
 
 
+def test_full_rows_of_a_history_are_not_shuffled_to_find_the_last_ones(spark, scratch):
+    for row in ((1, "a", day(5)), (1, "b", day(7))):
+        history.merge_history(spark, spark.createDataFrame([row, (row[2].day, "x", day(1))], FEED), scratch)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = history.stored_history(spark, scratch)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_readers_get_both_tables_of_one_release(spark, scratch):
     def tables(value):
         return {name: spark.createDataFrame([(value,)], "v int") for name in ("county", "tract")}
