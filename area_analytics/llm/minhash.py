@@ -21,6 +21,8 @@ BITS = 4
 SHINGLE = 5
 # A longer word, in bytes, counts as so many words of one character: scripts without spaces have such.
 LONG = 32
+# Texts that are hashed at once: each takes some 20 KB for its bins, however short it is.
+ROWS = 1000
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -100,6 +102,11 @@ def packed(low: np.ndarray) -> list[bytes]:
     return [row.tobytes() for row in codes[:, ::2] << BITS | codes[:, 1::2]]
 
 
+def marks(texts: pa.Array) -> list[bytes]:
+    """The fingerprint of each text, ``ROWS`` texts at a time."""
+    return [mark for k in range(0, len(texts), ROWS) for mark in packed(smallest_hashes(texts.slice(k, ROWS)))]
+
+
 def fingerprints(docs: DataFrame, columns: Sequence[str] = ("text",), keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` and, for each text column, ``{column}_fingerprint`` of every row of ``docs``.
 
@@ -109,7 +116,7 @@ def fingerprints(docs: DataFrame, columns: Sequence[str] = ("text",), keep: Sequ
     names = [f"{c}_fingerprint" for c in columns]
 
     def work(batch: pa.RecordBatch) -> dict:
-        found = {n: packed(smallest_hashes(batch.column(c).fill_null(""))) for n, c in zip(names, texts)}
+        found = {n: marks(batch.column(c).fill_null("")) for n, c in zip(names, texts)}
         return found | {c: batch.column(c) for c in keep}
 
     kept = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in keep]

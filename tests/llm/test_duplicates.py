@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from area_analytics.llm.components import connected_components, spanning
 from area_analytics.llm.decontamination import contamination, cut_contaminated, drop_contaminated
-from area_analytics.llm.minhash import fingerprints, likeness, packed, smallest_hashes
+from area_analytics.llm import minhash
+from area_analytics.llm.minhash import fingerprints, likeness, marks, packed, smallest_hashes
 from area_analytics.llm.simhash import drop_near_duplicates, near_duplicates, near_pairs, segments, simhash
 from tests.llm.rows import corpus, table
 
@@ -103,6 +104,14 @@ def test_texts_without_spaces_are_compared_by_characters(spark):
     assert found[0] == 1 and found[1] > 0.9 and 0.2 < found[2] < 0.45 and found[3] < 0.1
 
 
+def test_many_short_texts_are_hashed_in_parts(monkeypatch):
+    texts = pa.array([f"text {k}" for k in range(2500)])
+    whole, sizes = packed(smallest_hashes(texts)), []
+    monkeypatch.setattr(minhash, "smallest_hashes", lambda part: sizes.append(len(part)) or smallest_hashes(part))
+    assert marks(texts) == whole
+    assert max(sizes) <= 1000
+
+
 def test_likeness_is_near_the_share_of_common_shingles(spark):
     rows = [r for r in corpus() if r[0] is not None and r[1]]
     shingles = {r[0]: {tuple(r[1].split()[k : k + 5]) for k in range(max(1, len(r[1].split()) - 4))} for r in rows}
