@@ -119,6 +119,13 @@ def test_join_key_null_check_reaches_the_scan(stored):
     assert plan.count("PushedFilters: [IsNotNull(State)]") == 2
 
 
+def test_tracts_are_dealt_over_all_tasks_and_meet_their_counties_as_a_list(stored):
+    counties, tracts = stored
+    plan = physical(joins.join_on_state_and_county(tracts, counties))
+    assert "Exchange hashpartitioning(CensusTract" in plan
+    assert "Generate explode(_counties" in plan
+
+
 def test_state_aggregates_combine_on_the_map_side(stored):
     counties, tracts = stored
     for df in (aggregates.state_totals(counties), aggregates.state_tract_ratio(tracts)):

@@ -232,3 +232,14 @@ def test_salted_state_and_county_join(spark, odd):
     salted = joins.join_on_state_and_county(tracts, counties, broadcast_rows=0, salts=4)
     want = oracle(odd, reports.JOIN_ON_STATE_AND_COUNTY_SQL)
     assert as_bag(salted.collect()) == as_bag(want)
+
+
+def test_a_shuffled_key_with_many_counties_has_several_lists(spark, monkeypatch):
+    # Made-up areas: one state with 50 counties, two of them alike, and two tracts.
+    names = [("A", f"c{i}") for i in range(49)] + [("A", "c0")]
+    counties = spark.createDataFrame(names, "State string, County string")
+    tracts = spark.createDataFrame([("A", 1), ("A", None), ("B", 3)], "State string, TotalPop int")
+    monkeypatch.setattr(joins, "LIST_ROWS", 5)
+    salted = joins.join_on_state(tracts, counties, broadcast_rows=0, salts=2)
+    assert as_bag(salted.collect()) == as_bag([(*name, pop) for name in names for pop in (1, None)])
+    assert "42), 10)" in salted._jdf.queryExecution().executedPlan().toString()
