@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -73,22 +74,41 @@ def hash_bytes(text: bytes) -> int:
     return value
 
 
+def _tried(column: np.ndarray, attempt: np.ndarray) -> np.ndarray:
+    """The bin that an empty bin tries at the given attempt, from 1 on."""
+    return (mix((column * 1_000_003 + attempt).astype(np.uint64)) % np.uint64(BINS)).astype(np.int64)
+
+
+@lru_cache(maxsize=1)
+def _first_attempts() -> np.ndarray:
+    """For each bin, as a row, the attempt at which each empty bin first tries it; half a megabyte."""
+    unmet = np.iinfo(np.uint16).max
+    column = np.arange(BINS)
+    first = np.full(BINS * BINS, unmet, dtype=np.uint16)
+    start = 1
+    while first.max() == unmet:
+        attempt = np.arange(start, start + BINS)[:, None]
+        at = _tried(column, attempt) * BINS + column
+        np.minimum.at(first, at.ravel(), np.repeat(attempt.astype(np.uint16), BINS))
+        start += BINS
+    return first.reshape(BINS, BINS)
+
+
 def densified(low: np.ndarray) -> np.ndarray:
     """Fill each empty bin from a full one (optimal densification, Shrivastava 2017).
 
     An empty bin tries bins in an order of its own, the same for every text, until it meets a full
-    one, so texts with equal full bins fill their empty ones alike.
+    one, so texts with equal full bins fill their empty ones alike. A short text has few full bins and
+    would need many attempts, so the attempt that succeeds is looked up.
     """
     full = low != _EMPTY
+    first = _first_attempts()
+    attempts = np.empty(low.shape, dtype=np.uint16)
+    for k, bins in enumerate(full):
+        attempts[k] = first[bins].min(axis=0)
     row, column = np.nonzero(~full)
     out = low.copy()
-    attempt = 1
-    while len(row):
-        tried = (mix((column * 1_000_003 + attempt).astype(np.uint64)) % np.uint64(BINS)).astype(np.int64)
-        met = full[row, tried]
-        out[row[met], column[met]] = low[row[met], tried[met]]
-        row, column = row[~met], column[~met]
-        attempt += 1
+    out[row, column] = low[row, _tried(column, attempts[row, column])]
     return out
 
 

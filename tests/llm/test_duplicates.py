@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, count
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
@@ -16,6 +17,7 @@ from area_analytics.llm.decontamination import contamination, cut_contaminated,
 from area_analytics.llm import minhash
 from area_analytics.llm.minhash import fingerprints, likeness, marks, packed, smallest_hashes
 from area_analytics.llm.simhash import drop_near_duplicates, near_duplicates, near_pairs, segments, simhash
+from area_analytics.llm.words import mix
 from tests.llm.rows import corpus, table
 
 
@@ -112,6 +114,26 @@ def test_many_short_texts_are_hashed_in_parts(monkeypatch):
     assert max(sizes) <= 1000
 
 
+def test_empty_bins_are_filled_from_the_first_full_one_that_they_try(monkeypatch):
+    texts = ["", "word", "a b c d e f g", " ".join(f"w{k}" for k in range(40)), " ".join(f"w{k}" for k in range(900))]
+    sparse = []
+    monkeypatch.setattr(minhash, "densified", lambda low: sparse.append(low) or low)
+    smallest_hashes(pa.array(texts))
+    monkeypatch.undo()
+    low, calls = sparse[0], []
+    filled = minhash.densified(low)
+    assert len(minhash.densified(low[:0])) == 0
+    tried = lambda column, attempt: int(minhash.mix(np.array([column * 1_000_003 + attempt], dtype=np.uint64))[0]) % 512
+    empty = np.uint64(2**64 - 1)
+    for row, found in zip(low, filled):
+        for column in range(0, 512, 7):
+            first = next(at for at in count(1) if row[tried(column, at)] != empty)
+            assert found[column] == (row[column] if row[column] != empty else row[tried(column, first)])
+    monkeypatch.setattr(minhash, "mix", lambda values: calls.append(len(values)) or mix(values))
+    minhash.densified(low)
+    assert sum(calls) <= low.size  # no text needs one attempt after the other
+
+
 def test_likeness_is_near_the_share_of_common_shingles(spark):
     rows = [r for r in corpus() if r[0] is not None and r[1]]
     shingles = {r[0]: {tuple(r[1].split()[k : k + 5]) for k in range(max(1, len(r[1].split()) - 4))} for r in rows}
