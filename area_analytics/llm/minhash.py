op2: split long words by marking bytes instead of merging sorted lists

Symptom: Fingerprinting texts spent 306 Python CPU seconds per GB, most of the query's time.
Evidence: A profile of the hashing showed 40 % of it in np.union1d, which merges the starts of all words with those of the characters of long words.
Fix: Mark both kinds of starts in one array of flags over the text and read them off in order; words and hashes stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 648 -> 455 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7366 -> 2571 s, shuffle 6.84 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 55 -> 16 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 0.6 GB of input CPU 520 -> 379 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -57,10 +57,12 @@ def _part_long_words(words: Words) -> None:
     edges = np.zeros(len(words.data) + 1, dtype=np.int8)
     edges[words.starts[long]] += 1
     edges[words.ends[long]] -= 1
-    letters = (np.cumsum(edges[:-1], dtype=np.int8) > 0) & ((words.data & 0xC0) != 0x80)
-    starts = np.union1d(words.starts, np.flatnonzero(letters))
-    ends = words.ends[np.searchsorted(words.starts, starts, side="right") - 1]
-    words.starts, words.ends = starts, np.minimum(ends, np.append(starts[1:], len(words.data)))
+    begins = (np.cumsum(edges[:-1], dtype=np.int8) > 0) & ((words.data & 0xC0) != 0x80)
+    begins[words.starts] = True
+    starts = np.flatnonzero(begins)
+    ends = np.append(starts[1:], len(words.data))
+    ends[np.searchsorted(starts, words.ends) - 1] = words.ends
+    words.starts, words.ends = starts, ends
     words.first = np.searchsorted(starts, words.offsets)
     words.counts = np.diff(words.first)
     words.text = np.repeat(np.arange(len(words)), words.counts)

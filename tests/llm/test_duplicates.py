@@ -17,7 +17,7 @@ from area_analytics.llm.decontamination import contamination, cut_contaminated,
 from area_analytics.llm import minhash
 from area_analytics.llm.minhash import fingerprints, likeness, marks, packed, smallest_hashes
 from area_analytics.llm.simhash import drop_near_duplicates, near_duplicates, near_pairs, segments, simhash
-from area_analytics.llm.words import mix
+from area_analytics.llm.words import Words, mix
 from tests.llm.rows import corpus, table
 
 
@@ -106,6 +106,19 @@ def test_texts_without_spaces_are_compared_by_characters(spark):
     assert found[0] == 1 and found[1] > 0.9 and 0.2 < found[2] < 0.45 and found[3] < 0.1
 
 
+def test_only_long_words_are_parted_into_characters():
+    # made-up texts: long words at both ends, next to each other across texts, and with characters of several bytes
+    texts = ["x" * 40, "é" * 33 + " kurz 東京" + "\n" + "ab" * 20, "", " ", "z" * 32, "y" * 33 + "\t", "東" * 11, "end"]
+    words = Words(pa.array(texts))
+    minhash._part_long_words(words)
+    expected = [
+        [part for word in re.findall(r"[^\x20\x09-\x0D]+", text) for part in (word if len(word.encode()) > 32 else [word])]
+        for text in texts
+    ]
+    assert [[w.decode() for w in words.run(a, n)] for a, n in zip(words.first, words.counts)] == expected
+    assert words.text.tolist() == [k for k, parts in enumerate(expected) for _ in parts]
+
+
 def test_many_short_texts_are_hashed_in_parts(monkeypatch):
     texts = pa.array([f"text {k}" for k in range(2500)])
     whole, sizes = packed(smallest_hashes(texts)), []
