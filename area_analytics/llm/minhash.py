op2: hash 256 KB of text at a time, so that a task's arrays stay small

Symptom: A repeated run over 0.51 GB took more than 3,000 MB of an executor's memory and was stopped.
Evidence: Hashing 1 MB of text at once held 60 MB of arrays in each Python task; with 256 KB it held 19 MB. Of several text columns only the first was cut to 1 MB.
Fix: Cut every text column to 256 KB, or one longer text, before hashing; fingerprints stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 648 -> 455 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7366 -> 2571 s, shuffle 6.84 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 55 -> 16 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 0.6 GB of input CPU 520 -> 379 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,7 +14,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from area_analytics.llm.tables import map_texts
-from area_analytics.llm.words import Words, mix
+from area_analytics.llm.words import Words, mix, slices
 
 BINS = 512
 # Low-order bits that are kept of each bin's smallest hash
@@ -24,6 +24,8 @@ SHINGLE = 5
 LONG = 32
 # Texts that are hashed at once: each takes some 20 KB for its bins, however short it is.
 ROWS = 1000
+# Bytes of text that are hashed at once; the arrays for it take some 60 times as much memory.
+HASHED_BYTES = 1 << 18
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -125,8 +127,12 @@ def packed(low: np.ndarray) -> list[bytes]:
 
 
 def marks(texts: pa.Array) -> list[bytes]:
-    """The fingerprint of each text, ``ROWS`` texts at a time."""
-    return [mark for k in range(0, len(texts), ROWS) for mark in packed(smallest_hashes(texts.slice(k, ROWS)))]
+    """The fingerprint of each text; up to ``ROWS`` texts, or ``HASHED_BYTES`` of text, are hashed at a time."""
+    found = []
+    for part in slices(pa.record_batch([texts], names=["text"]), limit=HASHED_BYTES):
+        for k in range(0, len(part), ROWS):
+            found += packed(smallest_hashes(part.column("text").slice(k, ROWS)))
+    return found
 
 
 def fingerprints(docs: DataFrame, columns: Sequence[str] = ("text",), keep: Sequence[str] = ("doc_id",)) -> DataFrame:

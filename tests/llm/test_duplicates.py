@@ -127,6 +127,14 @@ def test_many_short_texts_are_hashed_in_parts(monkeypatch):
     assert max(sizes) <= 1000
 
 
+def test_long_texts_are_hashed_in_parts(monkeypatch):
+    texts = pa.array([" ".join(f"w{k * j}" for j in range(2000)) for k in range(60)] + ["", None, "long " * 100_000, "end"])
+    whole, sizes = packed(smallest_hashes(texts.fill_null(""))), []
+    monkeypatch.setattr(minhash, "smallest_hashes", lambda part: sizes.append((len(part), part.nbytes)) or smallest_hashes(part))
+    assert marks(texts) == whole and marks(texts[:0]) == []
+    assert all(rows == 1 or size < 300_000 for rows, size in sizes)  # only a text that is longer by itself takes more
+
+
 def test_empty_bins_are_filled_from_the_first_full_one_that_they_try(monkeypatch):
     texts = ["", "word", "a b c d e f g", " ".join(f"w{k}" for k in range(40)), " ".join(f"w{k}" for k in range(900))]
     sparse = []
