@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +23,10 @@ def merge_history(
 
     A step stores the whole history of the tracts that its batch touches, and of no others: new versions
     close the ones they replace, and late ones are fitted in between. Readers take each tract from
-    the last step that has it. Every ``compact_every``-th step stores all tracts, so that earlier steps are
-    no longer read. The result depends only on the set of rows, so batches may come in any order or twice.
-    ``step`` names the step (the next number by default); a committed step is left as it is.
+    the last step that has it, which they find in the list that each step keeps of the tracts it touched.
+    Every ``compact_every``-th step stores all tracts, so that earlier steps are no longer read. The result
+    depends only on the set of rows, so batches may come in any order or twice. ``step`` names the step (the
+    next number by default); a committed step is left as it is.
     """
     if step is None:
         previous = commits.latest(spark, folder)
@@ -32,26 +34,47 @@ def merge_history(
     if commits.is_committed(spark, folder, step):
         return
     whole = (step + 1) % compact_every == 0
+    path = f"{folder.rstrip('/')}/v={step}"
     paths = commits.since_whole(spark, folder, before=step)
     if paths:
         stored = spark.read.parquet(*paths)
         if not whole:
             touched = stored.select("CensusTract").join(batch.select("CensusTract"), "CensusTract", "left_semi").distinct()
+            write_parquet(touched.withColumn("last", F.lit(step)), _touched_path(path))
+            touched = spark.read.parquet(_touched_path(path)).select("CensusTract")
             stored = stored.join(copied_if_small(touched), "CensusTract", "left_semi")
         # Versions that several steps have are copies, which collapse with those of the batch.
         batch = stored.drop(*VALIDITY, _STEP).unionByName(batch)
-    path = f"{folder.rstrip('/')}/v={step}"
     write_parquet(with_validity(batch).withColumn(_STEP, F.lit(step)), path)
     commits.commit(spark, folder, step, path, commits.WHOLE if whole else None)
 
 
-def _last_steps(stored: DataFrame) -> DataFrame:
+def _touched_path(path: str) -> str:
+    """Where the step stored at ``path`` lists its tracts that earlier steps have too."""
+    folder, name = path.rsplit("/", 1)
+    return f"{folder}/_touched/{name}"
+
+
+def _in_several_steps(stored: DataFrame, paths: list[str]) -> DataFrame:
+    """``CensusTract, last``: the tracts that several of the steps at ``paths`` have, and the last of those steps."""
+    later = sorted(paths, key=lambda path: int(path.rsplit("=", 1)[1]))[1:]
+    try:
+        touched = stored.sparkSession.read.parquet(*map(_touched_path, later))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # Steps that were stored before they kept lists: look through all rows.
+        steps = stored.groupBy("CensusTract").agg(F.min(_STEP).alias("first"), F.max(_STEP).alias("last"))
+        return steps.where("first < last").drop("first")
+    return touched.groupBy("CensusTract").agg(F.max("last").alias("last"))
+
+
+def _last_steps(stored: DataFrame, paths: list[str]) -> DataFrame:
     """Each tract's rows of the last step that has the tract.
 
     Only tracts that several steps have are looked up. While they are few, full rows are not shuffled.
     """
-    steps = stored.groupBy("CensusTract").agg(F.min(_STEP).alias("first"), F.max(_STEP).alias("last"))
-    again = copied_if_small(steps.where("first < last").select(F.col("CensusTract").alias("again"), "last"))
+    again = copied_if_small(_in_several_steps(stored, paths).withColumnRenamed("CensusTract", "again"))
     replaced = (F.col("CensusTract") == F.col("again")) & (F.col(_STEP) < F.col("last"))
     return stored.join(again, replaced, "left_anti").drop(_STEP)
 
@@ -62,7 +85,7 @@ def stored_history(spark: SparkSession, folder: str) -> DataFrame:
     if not paths:
         raise RuntimeError(f"nothing committed under {folder}")
     stored = spark.read.parquet(*paths)
-    return _last_steps(stored) if len(paths) > 1 else stored.drop(_STEP)
+    return _last_steps(stored, paths) if len(paths) > 1 else stored.drop(_STEP)
 
 
 def tract_history(spark: SparkSession, data_dir: str) -> DataFrame:

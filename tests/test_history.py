@@ -69,6 +69,20 @@ def test_full_rows_of_a_history_are_not_shuffled_to_find_the_last_ones(spark, sc
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_stored_rows_are_read_once_and_steps_without_lists_still_count(spark, scratch, monkeypatch):
+    rows = [(1, "a", day(5)), (None, "n", day(1)), (2, "x", day(1)), (1, "b", day(7)), (None, "m", day(2)), (1, "a", day(5))]
+    for k in (0, 2, 4):
+        history.merge_history(spark, spark.createDataFrame(rows[k : k + 2], FEED), scratch)
+    expected = as_bag([
+        (1, "a", day(5), 1, day(7)), (1, "b", day(7), 2, None), (2, "x", day(1), 1, None), (None, "n", day(1), 1, None), (None, "m", day(2), 1, None),
+    ])
+    found = history.stored_history(spark, scratch)
+    assert found._jdf.queryExecution().executedPlan().toString().count(f"{scratch}/v=0") == 1
+    assert as_bag(found.collect()) == expected
+    monkeypatch.setattr(history, "_touched_path", lambda path: f"{path}-missing")
+    assert as_bag(history.stored_history(spark, scratch).collect()) == expected
+
+
 def test_readers_get_both_tables_of_one_release(spark, scratch):
     def tables(value):
         return {name: spark.createDataFrame([(value,)], "v int") for name in ("county", "tract")}
